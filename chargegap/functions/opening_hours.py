@@ -52,7 +52,8 @@ def clauses(text: Column) -> Column:
     """The statements of opening or closing times anywhere in the text, in a standard wording."""
     for wording, meaning in _WORDINGS:
         text = F.regexp_replace(text, wording, meaning)
-    return F.regexp_extract_all(text, F.lit(_CLAUSE))
+    # "Closed" without days or times is about an exception, such as holidays or high wind.
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_CLAUSE)), "closed")
 
 
 def is_closure(clause: Column) -> Column:

@@ -45,26 +45,23 @@ class CountyLocator:
     votes: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> CountyLocator:
-        """Learn from the ``labelled_points`` that aren't held out."""
+    def train(cls, examples: DataFrame, location: str) -> CountyLocator:
+        """Learn from the ``labelled_points`` that aren't held out, and save the model."""
         winner = F.min(F.struct(-F.col("count"), "known_county"))["known_county"]
-        return cls(
+        votes = (
             _at_every_resolution(holdout.training_rows(examples, "known_county"))
             .groupBy("cells_per_degree", *CELL, "known_county")
             .count()
             .groupBy("cells_per_degree", *CELL)
             .agg(winner.alias("county"))
         )
+        return cls(tables.write_table(votes, location))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> CountyLocator:
         """The model saved at ``location``."""
         return cls(tables.read_stored(spark, location, VOTES))
 
-    def save(self, location: str) -> CountyLocator:
-        """Replace the model at ``location``, and return it as saved."""
-        return CountyLocator(tables.write_table(self.votes, location))
-
     def predict(self, points: DataFrame) -> DataFrame:
         """Add ``predicted_county`` to rows with a latitude and longitude."""
         answers: list[Column] = []

@@ -35,32 +35,28 @@ class DcfcPropensity:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, penalty: float = 10.0) -> DcfcPropensity:
-        """Learn from the ``labelled_stations`` that aren't held out.
+    def train(cls, examples: DataFrame, location: str, penalty: float = 10.0) -> DcfcPropensity:
+        """Learn from the ``labelled_stations`` that aren't held out, and save the model.
 
         ``penalty`` is the ridge penalty on the summed loss, so it fades as stations are added.
         """
         training = holdout.training_rows(examples, "has_dcfc")
         size = training.count()
-        if size == 0:
-            return cls(PipelineModel([]))
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURE_SLOTS)
         regression = LogisticRegression(
-            regParam=penalty / size, standardization=False, maxIter=30, tol=1e-4
+            regParam=penalty / max(size, 1), standardization=False, maxIter=20, tol=1e-3
         )
         labelled = _with_tokens(training).withColumn("label", F.col("has_dcfc").cast("double"))
-        return cls(Pipeline(stages=[hashing, regression]).fit(labelled))
+        fitted = Pipeline(stages=[hashing, regression] if size else []).fit(labelled)
+        fitted.write().overwrite().save(location)
+        # A freshly fitted model holds on to the session, which can't be shipped to executors.
+        return cls.load(examples.sparkSession, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> DcfcPropensity:
         """The model saved at ``location``."""
         return cls(PipelineModel.read().session(spark).load(location))
 
-    def save(self, location: str) -> DcfcPropensity:
-        """Replace the model at ``location``, and return it."""
-        self.pipeline.write().overwrite().save(location)
-        return self
-
     def predict(self, stations: DataFrame) -> DataFrame:
         """Add the ``probability`` of fast ports; even odds if there was nothing to learn from."""
         if not self.pipeline.stages:

@@ -19,6 +19,8 @@ FIELDS = ("station_name", "ev_network", LEVEL2, DCFC)
 MAX_TYPES = 1_000
 
 _FEATURE_SLOTS = 2**14
+# Most slots are empty, so the usual smoothing of 1 would drown the rarer types.
+_SMOOTHING = 0.05
 
 
 def labelled_stations(stations: DataFrame) -> DataFrame:
@@ -36,30 +38,17 @@ class FacilityClassifier:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, smoothing: float = 1.0) -> FacilityClassifier:
-        """Learn from the ``labelled_stations`` that aren't held out."""
-        training = holdout.training_rows(examples, "known_type")
-        seen = collect_small(training.select("known_type").distinct(), "facility types", MAX_TYPES)
-        types = sorted(row.known_type for row in seen)
-        if not types:
-            return cls(PipelineModel([]))
-        numbering = StringIndexerModel.from_labels(types, "known_type", "label")
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURE_SLOTS)
-        prepared = hashing.transform(numbering.transform(_with_tokens(training)))
-        classifier = NaiveBayes(smoothing=smoothing).fit(prepared)
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-        return cls(PipelineModel([hashing, classifier, naming]))
+    def train(cls, examples: DataFrame, location: str) -> FacilityClassifier:
+        """Learn from the ``labelled_stations`` that aren't held out, and save the model."""
+        fitted = _fit(holdout.training_rows(examples, "known_type"))
+        fitted.write().overwrite().save(location)
+        return cls(fitted)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FacilityClassifier:
         """The model saved at ``location``."""
         return cls(PipelineModel.read().session(spark).load(location))
 
-    def save(self, location: str) -> FacilityClassifier:
-        """Replace the model at ``location``, and return it."""
-        self.pipeline.write().overwrite().save(location)
-        return self
-
     def predict(self, stations: DataFrame) -> DataFrame:
         """Add ``predicted_type``; it is null only if there was nothing to learn from."""
         if not self.pipeline.stages:
@@ -73,6 +62,18 @@ class FacilityClassifier:
         return holdout.accuracy(predictions, "known_type", "predicted_type")
 
 
+def _fit(training: DataFrame) -> PipelineModel:
+    seen = collect_small(training.select("known_type").distinct(), "facility types", MAX_TYPES)
+    types = sorted(row.known_type for row in seen)
+    if not types:
+        return PipelineModel([])
+    numbering = StringIndexerModel.from_labels(types, "known_type", "label")
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURE_SLOTS)
+    prepared = hashing.transform(numbering.transform(_with_tokens(training)))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
+    return PipelineModel([hashing, NaiveBayes(smoothing=_SMOOTHING).fit(prepared), naming])
+
+
 def _with_tokens(stations: DataFrame) -> DataFrame:
     kinds = features.categories(
         network=network_key(F.col("ev_network")),

@@ -67,7 +67,7 @@ def _stations(spark: SparkSession, location: str) -> DataFrame:
 
 def _train(kind: type[Model], examples: DataFrame, output: str) -> DataFrame:
     examples = scratch.checkpoint(examples)
-    predictions = kind.fit(examples).save(filesystem.child(output, "model")).predict(examples)
+    predictions = kind.train(examples, filesystem.child(output, "model")).predict(examples)
     report = json.dumps({"model": kind.__name__, **kind.quality(predictions)})
     filesystem.write_text(examples.sparkSession, filesystem.child(output, "report.json"), report)
     log.info("trained %s", report)

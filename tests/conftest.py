@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chargegap.session import build_session
+from tests.builders import write_data_dir
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +45,13 @@ def small_data(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
