@@ -14,6 +14,8 @@ KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 # Added to pruning bounds, so that floating-point error never discards a true answer.
 SLACK_KM = 1e-10
 
+CELL = ("cell_y", "cell_x")
+
 _AXES = ("x", "y", "z")
 
 
@@ -26,8 +28,9 @@ class BoundingBox:
     west: float = -125.0
     east: float = -114.0
 
-    def contains(self, latitude: Column, longitude: Column) -> Column:
-        """Whether the point lies inside the box."""
+    def holds_row(self) -> Column:
+        """Whether the row's latitude and longitude lie inside the box."""
+        latitude, longitude = F.col("latitude"), F.col("longitude")
         return latitude.between(self.south, self.north) & longitude.between(self.west, self.east)
 
 
@@ -39,13 +42,13 @@ def grid_cell(cells_per_degree: Column | float) -> dict[str, Column]:
     }
 
 
-def position(latitude: Column, longitude: Column) -> Column:
-    """The point as a struct of x, y and z in kilometres from the Earth's centre.
+def position() -> Column:
+    """The row's latitude and longitude as x, y and z in kilometres from the Earth's centre.
 
     Straight-line distance between positions orders points as great-circle distance does, needs
     no trigonometry per pair, and has no special cases at the poles or the date line.
     """
-    north, east = F.radians(latitude), F.radians(longitude)
+    north, east = F.radians("latitude"), F.radians("longitude")
     from_axis = F.cos(north) * EARTH_RADIUS_KM
     return F.struct(
         (from_axis * F.cos(east)).alias("x"),

@@ -7,10 +7,6 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In a shorter name one different letter more likely makes another name than a typo.
-MIN_TYPO_LENGTH = 5
-
-_WILDCARD = "?"
 _BASE_LETTERS = {
     letter: base
     for letter in map(chr, range(0xE0, 0x180))
@@ -33,36 +29,33 @@ def designators(name: Column) -> Column:
     return F.regexp_extract_all(F.lower(name), F.lit(r"(\d++|(?<![\p{L}'’])\p{L}(?![\p{L}'’]))"))
 
 
-def deletions(word: Column) -> Column:
-    """The word with any one of its characters, other than a digit, left out."""
-    return F.transform(_letter_places(word), lambda place: F.overlay(word, F.lit(""), place, 1))
-
-
-def masks(word: Column) -> Column:
-    """The word with any one of its characters, other than a digit, replaced by a wildcard."""
-    return F.transform(_letter_places(word), lambda place: F.overlay(word, F.lit(_WILDCARD), place))
-
+def slip_patterns(word: Column, place: Column) -> Column:
+    """The word's patterns at a position from 1 to its length plus 1, some of them null.
 
-def corrections(word: Column) -> Column:
-    """Patterns that equal another word, or one of its ``masks``, just if it is one slip away.
-
-    A slip is a letter that is wrong, surplus, missing, or swapped with the next.
+    Two different words have a pattern in common just if they are one slip apart: a letter is
+    wrong, left out, or swapped with the next. Digits never slip.
     """
 
-    def with_gap(place: Column) -> Column:
-        return F.overlay(word, F.lit(_WILDCARD), place, 0)
+    def letters(count: int) -> Column:
+        return F.substring(word, place, count).rlike(rf"\D{{{count}}}")
 
-    def swapped(place: Column) -> Column:
-        return F.overlay(word, F.reverse(F.substring(word, place, 2)), place)
+    wildcard = F.lit("?")
+    swapped = F.overlay(word, F.reverse(F.substring(word, place, 2)), place)
+    return F.array(
+        F.overlay(word, wildcard, place, 0),
+        F.when(letters(1), F.overlay(word, wildcard, place)),
+        F.when(letters(2), F.overlay(F.least(word, swapped), F.lit("~"), place, 0)),
+    )
 
-    gaps = F.transform(F.sequence(F.lit(1), F.length(word) + 1), with_gap)
-    return F.concat(masks(word), deletions(word), gaps, F.transform(_letter_places(word), swapped))
 
+def outer_parts(word: Column) -> Column:
+    """Four hashes of the word's ends; words at most one slip apart have one of them in common.
 
-def _letter_places(word: Column) -> Column:
-    """The positions at which a typo is looked for; none in a short word."""
-    long_enough = F.length(word) >= MIN_TYPO_LENGTH
-    return F.filter(
-        F.sequence(F.lit(1), F.length(word)),
-        lambda place: long_enough & ~F.substring(word, place, 1).between("0", "9"),
-    )
+    A slip leaves the first or the last half untouched. The halves are cut both for the word's
+    own length and for one letter less.
+    """
+    parts = []
+    for length in (F.length(word), F.length(word) - 1):
+        half = ((length - 1) / 2).cast("int")
+        parts += [F.xxhash64(length, F.left(word, half)), F.xxhash64(F.right(word, half), length)]
+    return F.array(*parts)

@@ -37,7 +37,7 @@ WHITE_SPACE = (
 )
 
 _UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-_ASCII_TITLE_CASE = r"\A(?:[A-Z][a-z]*+(?:[ .'-]|\z))++\z"
+_TIDY_NAME = r"\A[A-ZÀ-Ö][a-zà-ö]*+(?:[ .'-][A-Z][a-zà-ö]*+)*+\z"
 
 
 @cache
@@ -68,14 +68,19 @@ def network_key(network: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each letter that follows no cased letter: "o'neil 9th" gives "O'Neil 9Th".
 
-    ``initcap`` starts words at spaces only, so every uncased character borrows a space for the
-    call. Most names arrive well formed and skip that work.
+    ``initcap`` starts words at spaces only, so every uncased character borrows one for the call.
     """
     spaced = F.regexp_replace(text, f"({_UNCASED})", "$1 ")
-    recased = F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
-    return F.when(text.rlike(_ASCII_TITLE_CASE), text).otherwise(recased)
+    return F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
 
 
-def without_county_suffix(label: Column) -> Column:
-    """A stripped county label without one trailing " county" in any case."""
-    return strip(F.regexp_replace(strip(label), r"(?i) county\z", ""))
+def city_name(label: Column) -> Column:
+    """The label stripped and in title case. Most arrive that way and skip the work."""
+    return F.when(label.rlike(_TIDY_NAME), label).otherwise(title_case(strip(label)))
+
+
+def county_name(label: Column) -> Column:
+    """As ``city_name``, but without one trailing " county" in any case."""
+    bare = F.regexp_replace(strip(label), r"(?i) county\z", "")
+    is_tidy = ~label.endswith(" County") & label.rlike(_TIDY_NAME)
+    return F.when(is_tidy, label).otherwise(title_case(strip(bare)))

@@ -7,10 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegap.functions.geo import BoundingBox, grid_cell
+from chargegap.functions.geo import CELL, BoundingBox, grid_cell
 from chargegap.models import holdout
 from chargegap.operators import geography, maps
-from chargegap.operators.maps import CELL
 from chargegap.schemas import DOUBLE, LONG, TEXT, table
 from chargegap.sources import tables
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargegap.functions import spelling
 from chargegap.functions.geo import BoundingBox, grid_cell
 from chargegap.functions.metrics import station_ports
+from chargegap.operators.name_blocks import with_name_blocks
 from chargegap.sources import scratch
 
 _CELLS_PER_DEGREE = 10
@@ -30,19 +31,18 @@ def city_repairs(
     key, support = F.col("key"), F.col("support")
     standing = F.struct((-support).alias("rarity"), F.length("city").alias("length"), "city", key)
 
-    # Only the best name per pattern and area is kept, so names are never paired with each other.
-    own_patterns = F.when(support >= min_support_ratio, spelling.masks(key)).otherwise(F.array())
+    # Only the best name per block and area is kept, so names are never paired with each other.
+    blocks = scratch.checkpoint(with_name_blocks(names.where(key != ""), "key"))
     best_nearby = (
-        _with_patterns(names.join(_surroundings(usage), "city"), own_patterns)
-        .groupBy("pattern", "area")
+        blocks.join(_surroundings(usage), "city")
+        .groupBy("name_block", "area")
         .agg(F.min(standing).alias("town"))
     )
     is_format = F.col("town.key") == key
     is_typo = -F.col("town.rarity") >= min_support_ratio * support
     matches = scratch.checkpoint(
-        _with_patterns(names, spelling.corrections(key))
-        .withColumn("area", F.explode("homes"))
-        .join(best_nearby, ["pattern", "area"])
+        blocks.withColumn("area", F.explode("homes"))
+        .join(best_nearby, ["name_block", "area"])
         .where((F.col("town") < standing) & (is_format | is_typo))
         .select("city", "town")
     )
@@ -77,7 +77,7 @@ def _usage(stations: DataFrame, box: BoundingBox) -> DataFrame:
 
     Counting positions keeps a record that the feed repeats from vouching for its own typo.
     """
-    on_map = box.contains(F.col("latitude"), F.col("longitude"))
+    on_map = box.holds_row()
     cell = [F.when(on_map, at).alias(name) for name, at in grid_cell(_CELLS_PER_DEGREE).items()]
     return (
         stations.groupBy("city", "zip", "latitude", "longitude")
@@ -111,12 +111,6 @@ def _surroundings(usage: DataFrame) -> DataFrame:
     return areas.dropna().distinct()
 
 
-def _with_patterns(names: DataFrame, patterns: Column) -> DataFrame:
-    """Each name once under its key and once under each of the further patterns, hashed."""
-    exploded = names.withColumn("pattern", F.explode(F.array_append(patterns, F.col("key"))))
-    return exploded.withColumn("pattern", F.xxhash64("pattern"))
-
-
 def _zip_area() -> Column:
     return F.concat(F.lit("zip "), "zip")
 

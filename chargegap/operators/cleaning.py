@@ -63,16 +63,13 @@ def _tidying_steps() -> list[dict[str, Column]]:
     blank = F.lit("")
     present = {name: text.null_if_missing(F.col(name)) for name in STATION_COLUMNS}
     typed = present | {
-        "city": text.strip(present["city"]),
-        "county": text.without_county_suffix(present["county"]),
+        "city": text.city_name(present["city"]),
+        "county": text.county_name(present["county"]),
         "latitude": F.col("latitude").try_cast("double"),
         "longitude": F.col("longitude").try_cast("double"),
         DCFC: parse_count(F.col(DCFC)),
         LEVEL2: parse_count(F.col(LEVEL2)),
         "ev_connector_types": F.coalesce(present["ev_connector_types"], blank),
     }
-    titled = {
-        name: F.when(F.col(name) != blank, text.title_case(F.col(name)))
-        for name in ("city", "county")
-    }
-    return [typed, titled, {"region": F.coalesce("county", "city")}]
+    places = {name: F.nullif(F.col(name), blank) for name in ("city", "county")}
+    return [typed, places, {"region": F.coalesce("county", "city")}]

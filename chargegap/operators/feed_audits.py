@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chargegap.functions.json_text import json_type
-from chargegap.sources import feed
+from chargegap.schemas import VARIANT
+from chargegap.sources import feed, scratch
 
 PULL = ("snapshot_id", "pull_id")
 
@@ -60,7 +60,7 @@ def replayed_pages(pages: DataFrame) -> DataFrame:
     ``kind`` tells a retry of one offset from a server that ignores the offset.
     """
     same_page = [*PULL, "digest", "records"]
-    digests = (
+    digests = scratch.checkpoint(
         feed.page_station_ids(pages)
         .select(
             *PULL,
@@ -86,7 +86,7 @@ def replayed_pages(pages: DataFrame) -> DataFrame:
 
 def field_drift(pages: DataFrame) -> DataFrame:
     """How many station objects of each snapshot have each top-level field with each JSON type."""
-    items = feed.page_items(F.col("body"), T.VariantType())
+    items = feed.page_items(F.col("body"), VARIANT)
     members = F.col("item").try_cast("map<string, variant>")
     field = ["snapshot_id", "field_name", "json_type"]
     per_page = (

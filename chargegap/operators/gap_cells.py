@@ -8,8 +8,9 @@ from itertools import islice
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from chargegap.functions.geo import CELL
 from chargegap.operators.lookups import local_frame
-from chargegap.operators.maps import CELL, grid_cells
+from chargegap.operators.maps import grid_cells
 from chargegap.schemas import INT, LONG, table
 from chargegap.sources import scratch
 

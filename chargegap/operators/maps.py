@@ -7,19 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegap.functions.geo import BoundingBox, grid_cell
+from chargegap.functions.geo import CELL, BoundingBox, grid_cell
 from chargegap.functions.metrics import dcfc_share, port_sums, station_ports
 from chargegap.operators.ranking import ascending, top_per_group
 from chargegap.schemas import DCFC, LEVEL2, SITE_COLUMNS
 
-CELL = ("cell_y", "cell_x")
-
 _SAMPLED_COLUMNS = ("id", "latitude", "longitude", LEVEL2, DCFC)
 
 
 def inside(stations: DataFrame, box: BoundingBox = BoundingBox()) -> DataFrame:
     """The rows whose coordinates lie in the box."""
-    return stations.where(box.contains(F.col("latitude"), F.col("longitude")))
+    return stations.where(box.holds_row())
 
 
 def map_points(stations: DataFrame, box: BoundingBox = BoundingBox()) -> DataFrame:

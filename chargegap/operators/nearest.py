@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargegap.functions import geo
-from chargegap.operators.maps import CELL
+from chargegap.functions.geo import CELL
 from chargegap.operators.shortlists import is_upgrade_candidate
 from chargegap.schemas import DCFC, LEVEL2
 from chargegap.sources import filesystem, scratch
@@ -52,7 +52,7 @@ def nearest_distances(
     levels = _useful_levels(targets, leaf_size)
     here, bound = F.col("here"), F.col("bound")
     in_reach = F.col("gap") <= bound + geo.SLACK_KM
-    start = {"here": _position(), "bound": F.lit(float("inf")), **_finest_cell()}
+    start = {"here": geo.position(), "bound": F.lit(float("inf")), **_finest_cell()}
     frontier = origins.distinct().withColumns(start).withColumns(_coarser_cell(_FINEST_LEVEL))
     measures = {
         "gap": geo.box_gap_km(here, here, F.col("low"), F.col("high")),
@@ -76,10 +76,6 @@ def nearest_distances(
     )
 
 
-def _position() -> Column:
-    return geo.position(F.col("latitude"), F.col("longitude"))
-
-
 def _finest_cell() -> dict[str, Column]:
     return {
         "cell_y": F.floor((F.col("latitude") + 90) * _FINEST_CELLS_PER_DEGREE),
@@ -94,7 +90,7 @@ def _coarser_cell(levels_up: Column | int) -> dict[str, Column]:
 
 def _indexed(targets: DataFrame) -> DataFrame:
     places = targets.select("latitude", "longitude").distinct()
-    return places.withColumns({"position": _position(), **_finest_cell()}).select("position", *CELL)
+    return places.withColumns({"position": geo.position(), **_finest_cell()}).select("position", *CELL)
 
 
 def _at_levels(cells: DataFrame, own_level: int, levels: Sequence[int]) -> DataFrame:

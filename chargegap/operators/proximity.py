@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegap.functions import geo
+from chargegap.functions.geo import CELL
 from chargegap.sources import scratch
 
 MAX_COMPARISONS = 1_024
 
 _BLOCK_BITS = 3
-_SPLIT_BITS = 2
+_SPLIT = 4
 
 
 def nearby_links(
@@ -38,100 +39,105 @@ def nearby_links(
     """
     reach = geo.chord_of_arc(radius_km)
     cells_per_degree = math.sqrt(2) * geo.KM_PER_DEGREE / radius_km
-    placed = _in_cells(points, within, cells_per_degree)
-    cells = scratch.checkpoint(_describe_cells(placed))
-    shared = cells.where(F.col("size") > 1).select("cell", "leader")
-    links = [placed.join(shared, "cell").selectExpr("node AS a", "leader AS b")]
-    pairs = _neighbours(cells, cells_per_degree)
+    cells, members = _into_cells(points, within, cells_per_degree)
+    links = [members.where("node != leader").selectExpr("node AS a", "leader AS b")]
+    pairs = _neighbours(cells, within, cells_per_degree)
+    is_small = F.col("comparisons") <= max_comparisons
     while True:
-        pairs = scratch.checkpoint(_judged(pairs, reach))
-        linked, undecided = pairs.where("linked"), pairs.where("NOT linked")
-        is_small = F.col("comparisons") <= max_comparisons
-        links += [linked.select("a", "b"), _compared(undecided.where(is_small), placed, reach)]
+        pairs, _ = scratch.store(_judged(pairs, reach), "cell-pairs")
+        linked, undecided = pairs.where("linked").select("a", "b"), pairs.where("NOT linked")
+        links += [linked, _compared(undecided.where(is_small), members, reach)]
         crowded = undecided.where(~is_small)
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, links)
-        crowded = crowded.join(linked.select("a", "b"), ["a", "b"], "left_anti")
-        involved = crowded.select(F.explode(F.array("one_cell", "other_cell")).alias("cell"))
-        points, _ = scratch.store(placed.join(involved, "cell", "left_semi"), "crowded-points")
-        cells_per_degree *= 2**_SPLIT_BITS
-        placed = _in_cells(points.withColumn("parent", F.col("cell")), within, cells_per_degree)
-        pairs, _ = scratch.store(_split(crowded, _describe_cells(placed, "parent"), reach), "pairs")
-
-
-def _in_cells(points: DataFrame, within: Sequence[str], cells_per_degree: float) -> DataFrame:
-    indexes = [index.alias(name) for name, index in geo.grid_cell(cells_per_degree).items()]
-    position = geo.position(F.col("latitude"), F.col("longitude"))
-    return points.withColumns({"cell": F.struct(*within, *indexes), "position": position})
-
-
-def _describe_cells(placed: DataFrame, *carried: str) -> DataFrame:
-    position = F.col("position")
-    return placed.groupBy("cell", *carried).agg(
-        F.min("node").alias("leader"),
-        F.count("*").alias("size"),
-        *geo.extent(position, position, position),
+        crowded = crowded.join(linked, ["a", "b"], "left_anti")
+        involved = crowded.select(F.explode(F.array("one_leader", "other_leader")).alias("parent"))
+        points = members.withColumnRenamed("leader", "parent").join(involved, "parent", "left_semi")
+        points, _ = scratch.store(points, "crowded-points")
+        cells_per_degree *= _SPLIT
+        cells, members = _into_cells(points, ["parent"], cells_per_degree)
+        pairs = _split(crowded, cells)
+
+
+def _into_cells(
+    points: DataFrame, within: Sequence[str], cells_per_degree: float
+) -> tuple[DataFrame, DataFrame]:
+    """The occupied cells, each known by its least node (``leader``), and the points with theirs."""
+    cell, position = [*within, *CELL], F.col("position")
+    placed = points.withColumns({"position": geo.position(), **geo.grid_cell(cells_per_degree)})
+    cells = scratch.checkpoint(
+        placed.groupBy(cell).agg(
+            F.min("node").alias("leader"),
+            F.count("*").alias("size"),
+            *geo.extent(position, position, position),
+        )
     )
+    members = placed.join(cells.where(F.col("size") > 1), cell, "left").select(
+        "node", "latitude", "longitude", F.coalesce("leader", "node").alias("leader")
+    )
+    return cells, scratch.checkpoint(members)
 
 
-def _neighbours(cells: DataFrame, cells_per_degree: float) -> DataFrame:
+def _neighbours(cells: DataFrame, within: Sequence[str], cells_per_degree: float) -> DataFrame:
     """Each pair of cells that may hold linked points, once, as structs ``one`` and ``other``.
 
     Cells meet in blocks of 8 by 8, and a cell visits a next block only if it is near the edge.
     """
-    y, x = F.col("cell.cell_y"), F.col("cell.cell_x")
+    y, x = map(F.col, CELL)
     # The radius spans 1.41 cells from south to north, and more where the meridians converge.
     rows = 2
     poleward = F.radians(F.least((F.abs(y) + rows + 1) / cells_per_degree, F.lit(89.9)))
-    columns = F.ceil(math.sqrt(2) / F.cos(poleward))
+    columns = F.col("columns")
 
     def block(index: Column) -> Column:
         return F.shiftright(index, _BLOCK_BITS)
 
-    def block_key(block_y: Column, block_x: Column) -> Column:
-        return F.col("cell").withField("cell_y", block_y).withField("cell_x", block_x)
-
-    whole = F.struct(*cells.columns)
     visitors = (
-        cells.withColumn("block_y", F.explode(F.sequence(block(y), block(y + rows))))
+        cells.withColumn("columns", F.ceil(math.sqrt(2) / F.cos(poleward)))
+        .select(*within, y, x, columns, _described().alias("one"))
+        .withColumn("block_y", F.explode(F.sequence(block(y), block(y + rows))))
         .withColumn("block_x", F.explode(F.sequence(block(x - columns), block(x + columns))))
-        .select(block_key(F.col("block_y"), F.col("block_x")).alias("block"), whole.alias("one"))
     )
-    residents = cells.select(block_key(block(y), block(x)).alias("block"), whole.alias("other"))
+    residents = cells.select(*within, block(y), block(x), y, x, _described()).toDF(
+        *within, "block_y", "block_x", "other_y", "other_x", "other"
+    )
+    north, east = F.col("other_y") - y, F.col("other_x") - x
+    comes_later = north.between(1, rows) | ((north == 0) & (east > 0))
     return (
-        visitors.join(residents, "block")
-        .where(F.col("one.cell") < F.col("other.cell"))
+        visitors.join(residents, [*within, "block_y", "block_x"])
+        .where(comes_later & (F.abs(east) <= columns))
         .selectExpr("one.leader AS a", "other.leader AS b", "one", "other")
     )
 
 
-def _split(pairs: DataFrame, finer_cells: DataFrame, reach: float) -> DataFrame:
-    """The pairs of finer cells inside each pair that may hold linked points."""
+def _split(pairs: DataFrame, finer_cells: DataFrame) -> DataFrame:
+    """The pairs of finer cells inside each pair, still standing for the same link (a, b)."""
     for side in ("one", "other"):
-        parts = finer_cells.select(F.col("parent").alias(f"{side}_cell"), F.struct("*").alias(side))
-        pairs = pairs.join(parts, f"{side}_cell")
-    return pairs.where(_gap_km() <= reach).select("a", "b", "one", "other")
+        parts = finer_cells.select("parent", _described()).toDF(f"{side}_leader", side)
+        pairs = pairs.join(parts, f"{side}_leader")
+    return pairs
 
 
 def _judged(pairs: DataFrame, reach: float) -> DataFrame:
     """The pairs whose boxes are in reach, marked ``linked`` where two members prove it."""
-    return pairs.where(_gap_km() <= reach).select(
+    gap = geo.box_gap_km(*map(F.col, ("one.low", "one.high", "other.low", "other.high")))
+    return pairs.where(gap <= reach).select(
         "a",
         "b",
-        F.col("one.cell").alias("one_cell"),
-        F.col("other.cell").alias("other_cell"),
+        F.col("one.leader").alias("one_leader"),
+        F.col("other.leader").alias("other_leader"),
         (geo.chord_km(F.col("one.member"), F.col("other.member")) <= reach).alias("linked"),
         (F.col("one.size").cast("double") * F.col("other.size")).alias("comparisons"),
     )
 
 
-def _compared(pairs: DataFrame, placed: DataFrame, reach: float) -> DataFrame:
+def _compared(pairs: DataFrame, members: DataFrame, reach: float) -> DataFrame:
     """The links among pairs of small cells, found point by point."""
     for side in ("one", "other"):
-        members = placed.selectExpr(f"cell AS {side}_cell", f"position AS {side}")
-        pairs = pairs.join(members, f"{side}_cell")
+        positions = members.select("leader", geo.position()).toDF(f"{side}_leader", side)
+        pairs = pairs.join(positions, f"{side}_leader")
     return pairs.where(geo.chord_km(F.col("one"), F.col("other")) <= reach).select("a", "b")
 
 
-def _gap_km() -> Column:
-    return geo.box_gap_km(*map(F.col, ("one.low", "one.high", "other.low", "other.high")))
+def _described() -> Column:
+    return F.struct("leader", "size", "low", "high", "member")

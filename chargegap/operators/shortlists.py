@@ -61,7 +61,8 @@ def stations_level2_only(
 ) -> DataFrame:
     """All upgrade candidates, most Level 2 ports first."""
     candidates = stations.where(is_upgrade_candidate(min_level2_ports)).select(*SITE_COLUMNS)
-    return candidates.orderBy(F.desc(LEVEL2), *ascending(*SITE_COLUMNS))
+    # A sort reads its input twice. Shuffling the few candidates first saves the second scan.
+    return candidates.hint("rebalance").orderBy(F.desc(LEVEL2), *ascending(*SITE_COLUMNS))
 
 
 def top_stations_by_dcfc(stations: DataFrame, n: int = Thresholds.list_length) -> DataFrame:

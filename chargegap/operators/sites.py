@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegap.functions import spelling
-from chargegap.functions.geo import BoundingBox
+from chargegap.functions.geo import CELL, KM_PER_DEGREE, BoundingBox
 from chargegap.functions.metrics import BusyWeights, port_sums, station_ports
 from chargegap.operators import maps
 from chargegap.operators.components import with_components
+from chargegap.operators.name_blocks import with_name_blocks
 from chargegap.operators.proximity import nearby_links
 from chargegap.operators.ranking import ascending, top_per_group
 from chargegap.schemas import DCFC, LEVEL2
@@ -49,28 +52,35 @@ def match_entities(
     """One row per listing, with the physical station (``entity_id``) that it stands for.
 
     Two listings are one station if they lie within the radius and their names agree up to case,
-    accents, punctuation and one letter left out of either or both. Numbers and lone letters
-    must agree, since "#2" and "#3" are neighbours on a lot. Listings without a name or outside
-    the box match nothing. The listing with the most ports is primary: it names the entity and
-    alone has ``counted_ports``, so their sum counts each physical station once.
+    accents, punctuation and one typing slip. Numbers and lone letters must agree, since "#2"
+    and "#3" are neighbours on a lot. Listings without a name or outside the box match nothing.
+    The listing with the most ports is primary: it names the entity and alone has
+    ``counted_ports``, so their sum counts each physical station once.
     """
     listings = _numbered(_listings(stations))
-    links = nearby_links(_name_blocks(maps.inside(listings, box)), radius_m / 1000, ["name_block"])
-    matched = scratch.checkpoint(with_components(listings, links))
-    precedence = F.struct(-station_ports(), F.col("id").isNull(), "listing_id")
-    entities = matched.groupBy("component").agg(
-        F.min(precedence)["listing_id"].alias("entity_id"), F.count("*").alias("listings")
+    suspects = _suspects(listings, radius_m / 1000, box)
+    blocks, _ = scratch.store(
+        with_name_blocks(suspects.drop("precedence"), "letters", ["marks"]), "name-blocks"
+    )
+    links = nearby_links(blocks, radius_m / 1000, ["name_block"])
+    grouped = scratch.checkpoint(with_components(suspects.select("node", "precedence"), links))
+    entities = grouped.groupBy("component").agg(
+        F.min("precedence")["listing_id"].alias("entity_id"), F.count("*").alias("listings")
+    )
+    merged, _ = scratch.store(
+        grouped.drop("precedence").join(entities.where("listings > 1"), "component"), "entities"
     )
-    is_primary = F.col("listing_id") == F.col("entity_id")
-    return matched.join(entities, "component").select(
-        "entity_id",
+    entity_id = F.coalesce("entity_id", "listing_id")
+    is_primary = F.col("listing_id") == entity_id
+    return listings.join(merged, "node", "left").select(
+        entity_id.alias("entity_id"),
         "id",
         "station_name",
         "latitude",
         "longitude",
         F.col(LEVEL2).alias("level2_ports"),
         F.col(DCFC).alias("dcfc_ports"),
-        "listings",
+        F.coalesce("listings", F.lit(1)).alias("listings"),
         is_primary.alias("is_primary"),
         F.when(is_primary, station_ports()).otherwise(0).alias("counted_ports"),
     )
@@ -90,34 +100,32 @@ def _listings(stations: DataFrame) -> DataFrame:
     return top_per_group(rows, ["listing_id"], order, 1).drop("rank")
 
 
-def _name_blocks(listings: DataFrame) -> DataFrame:
-    """Each listing's position under every ``name_block`` that it shares with another listing.
+def _suspects(listings: DataFrame, radius_km: float, box: BoundingBox) -> DataFrame:
+    """The listings that have a neighbour with half the same name; all others match nothing.
 
-    A name belongs to its own block and to that of each name one letter shorter. Blocks are
-    worked out once per different name, and those that can't link anything are dropped.
+    This takes four keys per listing where the full comparison takes three per letter.
     """
-    name, letters = F.col("station_name"), F.col("letters")
+    name = F.col("station_name")
     named = scratch.checkpoint(
-        listings.withColumns({"letters": spelling.bare(name), "marks": spelling.designators(name)})
-        .where(letters != "")
-        .withColumn("name", F.xxhash64(letters, "marks"))
-        .select("node", "latitude", "longitude", "name", "letters", "marks")
-    )
-    memberships = scratch.checkpoint(
-        named.groupBy("name", "letters", "marks")
-        .agg((F.count("*") > 1).alias("repeats"))
-        .withColumn("form", F.explode(F.array_union(F.array(letters), spelling.deletions(letters))))
-        .select(
-            "name",
-            F.xxhash64("form", "marks").alias("name_block"),
-            (F.col("repeats") & (F.col("form") == letters)).alias("repeats"),
+        maps.inside(listings, box).select(
+            "node",
+            "latitude",
+            "longitude",
+            spelling.bare(name).alias("letters"),
+            F.xxhash64(spelling.designators(name)).alias("marks"),
+            F.struct(-station_ports(), F.col("id").isNull(), "listing_id").alias("precedence"),
         )
     )
-    shared = (
-        memberships.groupBy("name_block")
-        .agg(((F.count("*") > 1) | F.bool_or("repeats")).alias("shared"))
-        .where("shared")
+    # Two points within the radius both touch the cell that holds the spot midway between them.
+    poleward = math.radians(max(abs(box.south), abs(box.north)))
+    margin = 0.51 * radius_km / KM_PER_DEGREE / math.cos(poleward)
+    visits = named.where(F.col("letters") != "")
+    for axis, coordinate in zip(CELL, ("latitude", "longitude")):
+        low, high = (F.floor((F.col(coordinate) + by) / (16 * margin)) for by in (-margin, margin))
+        visits = visits.withColumn(axis, F.explode(F.sequence(low, high)))
+    visits = visits.withColumn("part", F.explode(spelling.outer_parts(F.col("letters")))).select(
+        "node", F.xxhash64("part", "marks", *CELL).alias("meeting")
     )
-    blocks = named.join(memberships.join(shared, "name_block", "left_semi"), "name")
-    stored, _ = scratch.store(blocks.select("node", "latitude", "longitude", "name_block"), "blocks")
-    return stored
+    meetings, _ = scratch.store(visits.groupBy("meeting").count().where("count > 1"), "meetings")
+    met = visits.join(meetings, "meeting", "left_semi").select("node").distinct()
+    return scratch.checkpoint(named.join(met, "node", "left_semi"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargegap.functions.metrics import BusyWeights, station_ports
 from chargegap.operators.geography import locate
+from chargegap.operators.lookups import broadcast_if_small
 from chargegap.operators.ranking import ascending, descending, top, top_per_group
 from chargegap.schemas import DCFC, LEVEL2, WATCHLIST_INPUT_COLUMNS, require_columns
 
@@ -49,8 +50,20 @@ def busiest(watchlist: DataFrame, n: int = TOP_STATIONS) -> DataFrame:
 
 
 def busiest_per_county(watchlist: DataFrame, n: int = 10) -> DataFrame:
-    """Each county's first ``n`` different rows of the watchlist; null is a county too."""
-    return top_per_group(watchlist.distinct(), ["county"], busy_order(), n)
+    """Each county's first ``n`` different rows of the watchlist; null is a county too.
+
+    No row below a county's ``n`` highest different scores can make its list, so a narrow first
+    pass finds that score and only the rows that reach it are shuffled to drop repeats.
+    """
+    score = F.col("likely_busy_score")
+    cutoffs = (
+        top_per_group(watchlist.select("county", score).distinct(), ["county"], [score.desc()], n)
+        .groupBy(F.col("county").alias("cutoff_county"))
+        .agg(F.min(score).alias("cutoff"))
+    )
+    reaches = F.col("county").eqNullSafe(F.col("cutoff_county")) & (score >= F.col("cutoff"))
+    contenders = watchlist.join(broadcast_if_small(cutoffs), reaches, "left_semi")
+    return top_per_group(contenders.distinct(), ["county"], busy_order(), n)
 
 
 def score_quantiles(watchlist: DataFrame, accuracy: int = 2_000) -> DataFrame:

@@ -32,7 +32,7 @@ def refresh_demand(
     released = tables.read_table(spark, releases, schemas.EV_COUNT_HISTORY, loose_header=True)
     names = tables.read_table(spark, counties, schemas.COUNTIES)
     supply = geography.county_supply(
-        tables.read_clean_stations(spark, stations, ["zip", schemas.LEVEL2, schemas.DCFC]),
+        tables.read_clean_stations(spark, stations, schemas.SUPPLY_INPUT_COLUMNS),
         tables.read_table(spark, crosswalk, schemas.ZIP_CROSSWALK),
         names,
     )

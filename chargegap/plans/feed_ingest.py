@@ -25,7 +25,7 @@ def ingest_pages(
     """
     landed = tables.read_table(spark, pages, schemas.FEED_PAGES, PAGE_COLUMNS)
     parsed = tables.write_table(
-        feed.parse_pages(landed, scope, with_documents=True),
+        feed.parse_pages(landed, scope, verbatim=True),
         publishing.output_location(output, "parsed_pages"),
     )
     records = feed.station_records(parsed)

@@ -6,6 +6,8 @@ an entry point that reads the inputs and replaces the outputs in a folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chargegap import schemas
@@ -14,13 +16,15 @@ from chargegap.operators import cleaning, shortlists, siting, summaries, watchli
 from chargegap.operators.shortlists import Thresholds
 from chargegap.plans.publishing import Written, publish
 from chargegap.sources import scratch
-from chargegap.sources.tables import read_clean_stations, read_table
+from chargegap.sources.tables import read_clean_stations, read_raw_stations, read_table
 
 
-def store_clean_stations(spark: SparkSession, raw_stations: str, output: str) -> Written:
-    """Clean the raw export, Parquet or CSV, into ``stations_clean``; absent columns are null."""
-    raw = read_table(spark, raw_stations, schemas.RAW_STATIONS, required=())
-    return publish({"stations_clean": cleaning.clean_stations(raw)}, output)["stations_clean"]
+def store_clean_stations(
+    spark: SparkSession, raw_stations: str, output: str, columns: Sequence[str] = ("*",)
+) -> Written:
+    """Clean the raw export, Parquet or CSV, and store the chosen columns as ``stations_clean``."""
+    stations = cleaning.clean_stations(read_raw_stations(spark, raw_stations))
+    return publish({"stations_clean": stations.select(*columns)}, output)["stations_clean"]
 
 
 def kpi_tables(stations: DataFrame) -> dict[str, DataFrame]:
@@ -75,7 +79,7 @@ def county_siting(
 ) -> dict[str, Written]:
     """Compare each county's ports with its EVs, and write the scores and the top counties."""
     scores = siting.score_counties(
-        read_clean_stations(spark, stations, ["zip", schemas.LEVEL2, schemas.DCFC]),
+        read_clean_stations(spark, stations, schemas.SUPPLY_INPUT_COLUMNS),
         read_table(spark, crosswalk, schemas.ZIP_CROSSWALK),
         read_table(spark, counties, schemas.COUNTIES),
         read_table(spark, ev_counts, schemas.EV_COUNTS, loose_header=True),

@@ -62,7 +62,7 @@ def read_report(spark: SparkSession, model: str) -> dict:
 
 
 def _stations(spark: SparkSession, location: str) -> DataFrame:
-    return clean_stations(tables.read_table(spark, location, schemas.RAW_STATIONS, required=()))
+    return clean_stations(tables.read_raw_stations(spark, location))
 
 
 def _train(kind: type[Model], examples: DataFrame, output: str) -> DataFrame:

@@ -18,7 +18,7 @@ from chargegap.queries.stations import (
     region_summary,
     stations_clean,
 )
-from chargegap.schemas import SITE_COLUMNS
+from chargegap.schemas import SITE_COLUMNS, WATCHLIST_INPUT_COLUMNS
 from chargegap.sources import scratch
 from chargegap.sources.tables import input_location, load_geography
 
@@ -60,7 +60,8 @@ def county_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def opportunity_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five lists of regions and stations, and describe what was written."""
     output = scratch.new_folder(spark, "opportunity-lists")
-    stations = reports.store_clean_stations(spark, input_location(data_dir, "raw_stations"), output)
+    raw = input_location(data_dir, "raw_stations")
+    stations = reports.store_clean_stations(spark, raw, output, [*SITE_COLUMNS, "region"])
     summary = summaries.port_summary(stations.table, "region")
     regions = publishing.publish({"region_summary": summary}, output)["region_summary"]
     lists = reports.opportunity_lists(spark, stations.location, regions.location, output)
@@ -70,7 +71,8 @@ def opportunity_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def busy_watchlist_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every station for likely queues, write the list and its top 25, and return the list."""
     output = scratch.new_folder(spark, "busy-watchlist")
-    stations = reports.store_clean_stations(spark, input_location(data_dir, "raw_stations"), output)
+    raw = input_location(data_dir, "raw_stations")
+    stations = reports.store_clean_stations(spark, raw, output, WATCHLIST_INPUT_COLUMNS)
     lookups = [input_location(data_dir, name) for name in ("zip_crosswalk", "counties")]
     written = reports.busy_watchlist(spark, stations.location, *lookups, output)
     return written["busy_watchlist"].table

@@ -14,6 +14,7 @@ DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 INSTANT = T.TimestampType()
+VARIANT = T.VariantType()
 
 LEVEL2 = "ev_level2_evse_num"
 DCFC = "ev_dc_fast_num"
@@ -53,8 +54,9 @@ SITE_COLUMNS = (
     "ev_network",
 )
 
-# The least a station table must hold to be scored for the watchlist.
-WATCHLIST_INPUT_COLUMNS = ("station_name", "city", "zip", LEVEL2, DCFC)
+# The least a station table must hold to give the county supply, and the watchlist.
+SUPPLY_INPUT_COLUMNS = ("zip", LEVEL2, DCFC)
+WATCHLIST_INPUT_COLUMNS = ("station_name", "city", *SUPPLY_INPUT_COLUMNS)
 
 
 def table(*bases: T.StructType, **columns: T.DataType) -> T.StructType:

@@ -70,6 +70,11 @@ def read_table(
     return conform(frame, schema)
 
 
+def read_raw_stations(spark: SparkSession, location: str) -> DataFrame:
+    """A raw station export as text; columns that it lacks are null."""
+    return read_table(spark, location, schemas.RAW_STATIONS, required=())
+
+
 def read_clean_stations(spark: SparkSession, location: str, required: Sequence[str]) -> DataFrame:
     """Stored clean stations; a count that another tool left empty or garbled is 0."""
     stations = read_table(spark, location, schemas.CLEAN_STATIONS, required)

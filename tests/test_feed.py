@@ -24,7 +24,8 @@ def test_fields_come_as_spelled(spark):
         {{"id": 2, "latitude": 35.50, "ev_connector_types": ["a", "B"], {IN_SCOPE}}},
         {{"id": "", "latitude": 3e1, "ev_connector_types": [], {IN_SCOPE}}},
         {{"x": {{"id": 4}}, "latitude": " N/A", "ev_connector_types": "[a", {IN_SCOPE}}}]}}"""
-    records = feed.station_records(feed.parse_pages(frame(spark, schemas.FEED_PAGES, [page(1, body)])))
+    pages = frame(spark, schemas.FEED_PAGES, [page(1, body)])
+    records = feed.station_records(feed.parse_pages(pages, verbatim=True))
     assert rows_of(records.select("record_no", "id", "latitude", "ev_connector_types")) == [
         (1, "2", "35.50", "a,B"),
         (2, "", "3e1", ""),
@@ -32,6 +33,14 @@ def test_fields_come_as_spelled(spark):
     ]
 
 
+def test_numeric_ids_always_keep_their_spelling(spark):
+    spellings = ["7", "1.50", "20028487.0", "-0", "2e0"]
+    rows = [page(1, f'{{"fuel_stations": [{{"id": {id}, {IN_SCOPE}}}]}}') for id in spellings]
+    pages = frame(spark, schemas.FEED_PAGES, rows)
+    assert [row.id for row in feed.parse_pages(pages).collect()] == spellings
+    assert [row.ids[0] for row in feed.page_station_ids(pages).collect()] == spellings
+
+
 def test_elements_that_are_no_objects_do_not_spoil_their_page(spark):
     good = f'{{"id": 5, "latitude": 1.50, "ev_connector_types": ["a", "b"], {IN_SCOPE}}}'
     body = f'{{"total_results": 5, "fuel_stations": [7, null, "text", [1], {good}]}}'

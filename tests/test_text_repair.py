@@ -1,10 +1,14 @@
 """City spellings and opening hours. The misspelled names are made up for the tests."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from chargegap.functions import spelling
 from chargegap.operators import access, city_repair
+from chargegap.operators.name_blocks import with_name_blocks
 from chargegap.queries import stations as station_queries
 from tests.builders import cleaned, station, tuples
 from tests.comparing import assert_same_rows, rows_of
@@ -20,6 +24,28 @@ def hours(days, start, end):
     return {(day * 24 + hour) % 168 for day in days for hour in range(start, end)}
 
 
+def slips_of(word):
+    for place, letter in enumerate(word):
+        if letter.isalpha():
+            yield from (word[:place] + other + word[place + 1 :] for other in ("", "a", "b"))
+        if word[place : place + 2].isalpha():
+            yield word[:place] + word[place : place + 2][::-1] + word[place + 2 :]
+
+
+def test_blocks_hold_exactly_the_words_one_slip_apart(spark):
+    rng = random.Random(1)
+    words = {"".join(rng.choices("aaabbb7", k=rng.randrange(5, 8))) for _ in range(300)}
+    rows = tuples(spark, "word string", [(word,) for word in words])
+    blocks = defaultdict(set)
+    for word, block in rows_of(with_name_blocks(rows, "word")):
+        blocks[word].add(block)
+    parts = dict(rows_of(rows.withColumn("parts", spelling.outer_parts(F.col("word")))))
+    for one, other in combinations(words, 2):
+        is_close = one in slips_of(other) or other in slips_of(one)
+        assert bool(blocks[one] & blocks[other]) == is_close, (one, other)
+        assert not is_close or set(parts[one]) & set(parts[other]), (one, other)
+
+
 def test_rare_spellings_yield_to_the_nearby_town(spark):
     repairs = {
         "San Fernby": ("San Fernby", "none"),
