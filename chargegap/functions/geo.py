@@ -62,10 +62,16 @@ def chord_km(one: Column, other: Column) -> Column:
     return _length(one[axis] - other[axis] for axis in _AXES)
 
 
-def arc_km(chord: Column) -> Column:
-    """The great-circle distance that a straight-line distance spans."""
-    diameter = 2 * EARTH_RADIUS_KM
-    return diameter * F.asin(F.when(chord > diameter, 1.0).otherwise(chord / diameter))
+def great_circle_km(latitude: Column, longitude: Column) -> Column:
+    """The great-circle distance from the row's own coordinates to the given ones."""
+
+    def haversine(degrees: Column) -> Column:
+        return F.sin(F.radians(degrees) / 2) ** 2
+
+    narrowing = F.cos(F.radians("latitude")) * F.cos(F.radians(latitude))
+    north, east = latitude - F.col("latitude"), longitude - F.col("longitude")
+    half_chord = F.sqrt(haversine(north) + narrowing * haversine(east))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(half_chord, F.lit(1.0)))
 
 
 def chord_of_arc(distance_km: float) -> float:

@@ -7,25 +7,32 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargegap.operators.lookups import SMALL_TABLE_ROWS, local_frame
+from chargegap.schemas import LONG, table
 from chargegap.sources import scratch
 
 
-def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def with_components(
+    nodes: DataFrame, links: DataFrame, max_remainder: int = SMALL_TABLE_ROWS
+) -> DataFrame:
     """Add to each ``node`` a ``component``, shared by all nodes that ``links`` (a, b) connect.
 
     In each pass every node takes the name of the lowest-hashing among itself and its neighbours,
     and the links are renamed to match. That shrinks the graph by a constant factor, so even a
-    long chain needs few passes, and no component is ever gathered in one task.
+    long chain needs few passes, and no component is ever gathered in one task. The last passes
+    would be all overhead, so at most ``max_remainder`` remaining links are settled in memory.
     """
     renamings = [nodes.withColumn("component", F.col("node"))]
     links, remaining = scratch.store(_without_loops_and_repeats(links), "links")
-    while remaining:
+    while remaining > max_remainder:
         renaming = _lowest_neighbours(links, seed=len(renamings))
         renamings.append(renaming)
         for end in ("a", "b"):
             renamed = links.join(renaming.withColumnRenamed("node", end), end)
             links = renamed.drop(end).withColumnRenamed("component", end)
         links, remaining = scratch.store(_without_loops_and_repeats(links), "links")
+    if remaining:
+        renamings.append(_settled(links))
     return reduce(_preceded_by, reversed(renamings))
 
 
@@ -40,6 +47,21 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return reach.groupBy("node").agg(lowest.alias("component"))
 
 
+def _settled(remainder: DataFrame) -> DataFrame:
+    """The final renaming for a counted, small set of links, by union-find."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for a, b in zip(*remainder.toArrow().to_pydict().values()):
+        parents[root(a)] = root(b)
+    rows = [(node, root(node)) for node in parents]
+    return F.broadcast(local_frame(remainder.sparkSession, rows, table(node=LONG, component=LONG)))
+
+
 def _preceded_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """The earlier renaming, carried on by the later one where that has a say."""
     onward = later.select(F.col("node").alias("component"), F.col("component").alias("_onward"))

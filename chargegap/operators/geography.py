@@ -67,7 +67,7 @@ def supply_from_zips(
 ) -> DataFrame:
     """``county_supply`` from totals per ZIP; ``per`` columns that the crosswalk has must match."""
     keys = ["zip", *[name for name in per if name in crosswalk.columns]]
-    placed = totals.join(zip_links(crosswalk, counties), keys)
+    placed = totals.join(crosswalk, keys).join(counties, "county_fips")
     return placed.groupBy(*per, "county").agg(*subtotal_sums())
 
 

@@ -7,6 +7,7 @@ Nothing is random, and the outcome is never worse than the tiles.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -23,7 +24,7 @@ HUBS = table(hub_no=INT, latitude=DOUBLE, longitude=DOUBLE, station_rows=LONG, l
 
 _COORDINATES = ["latitude", "longitude"]
 _GRID_SIDE = 160
-_GRID_PASSES = 100
+_MAX_PASSES = 100
 # Centres are kept to about a centimetre, which hides the order in which tasks add up.
 _DECIMALS = 7
 
@@ -50,11 +51,14 @@ def cluster_hubs(
 
     scale = np.array([1.0, longitude_scale])
     centres = _fit_to_grid(stations, hubs, box, scale)
-    while True:
+    for passes in itertools.count():
         centres = np.unique(centres, axis=0)
         assigned = _assign(stations, centres, longitude_scale)
         groups = _group_totals(assigned, "hub_no")
         means = groups[_COORDINATES].to_numpy()
+        if passes >= _MAX_PASSES:
+            # Positions closer than the rounding could keep the centres circling.
+            means = centres[groups["hub_no"] - 1]
         newcomers = _farthest(assigned, hubs - len(groups))
         if len(groups) == len(centres) and not newcomers:
             saving = groups["weight"] @ (((means - centres) * scale) ** 2).sum(axis=1)
@@ -121,7 +125,7 @@ def _fit_to_grid(stations: DataFrame, hubs: int, box: BoundingBox, scale: np.nda
 
     places = places * scale
     members = (cells["y"] // cells_per_tile * tiles + cells["x"] // cells_per_tile).to_numpy()
-    for _ in range(_GRID_PASSES):
+    for _ in range(_MAX_PASSES):
         centres = _weighted_means(places, weights, members)
         distances = _squared_distances(places, centres)
         while distances.shape[1] < hubs:

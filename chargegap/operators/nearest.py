@@ -68,11 +68,12 @@ def nearest_distances(
             .where(in_reach)
         )
     leaves = targets.withColumns(_coarser_cell(_FINEST_LEVEL - levels[-1]))
-    nearest = F.min(geo.chord_km(here, F.col("position")))
+    chord = geo.chord_km(here, F.col("position"))
+    nearest = [F.min_by(f"place.{name}", chord) for name in ("latitude", "longitude")]
     return (
         frontier.join(leaves, list(CELL))
         .groupBy(*keys)
-        .agg(geo.arc_km(nearest).alias("distance_km"))
+        .agg(geo.great_circle_km(*nearest).alias("distance_km"))
     )
 
 
@@ -90,7 +91,8 @@ def _coarser_cell(levels_up: Column | int) -> dict[str, Column]:
 
 def _indexed(targets: DataFrame) -> DataFrame:
     places = targets.select("latitude", "longitude").distinct()
-    return places.withColumns({"position": geo.position(), **_finest_cell()}).select("position", *CELL)
+    indexed = {"place": F.struct(*places.columns), "position": geo.position(), **_finest_cell()}
+    return places.withColumns(indexed).select(*indexed)
 
 
 def _at_levels(cells: DataFrame, own_level: int, levels: Sequence[int]) -> DataFrame:

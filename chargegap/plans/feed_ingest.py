@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from chargegap.plans import publishing
 from chargegap.sources import feed, filesystem, tables
 from chargegap.sources.feed import FeedScope
 
+log = logging.getLogger(__name__)
+
 PAGE_COLUMNS = ("page_id", "snapshot_id", "body")
 
 
@@ -40,7 +43,8 @@ def ingest_pages(
             tables.write_documents, documents, filesystem.child(output, "stations.json")
         ),
     }
-    publishing.concurrently(spark, writes)
+    saved, unreadable = publishing.concurrently(spark, writes)["tables"].values()
+    log.info("saved %d stations and set aside %d pages", saved.row_count, unreadable.row_count)
     return records
 
 

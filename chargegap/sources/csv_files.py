@@ -41,7 +41,7 @@ def overlong_records(files: DataFrame) -> DataFrame:
     """Records with more fields than their header; the header is record 0."""
     return (
         _records(_with_header(files))
-        .where(F.size("fields") > F.size("header"))
+        .where(F.size("fields") > F.col("width"))
         .select("file_id", "file_name", "record_no", "record")
     )
 
@@ -113,7 +113,8 @@ def _lacking(names: Sequence[str]) -> Column:
 def _records(files: DataFrame) -> DataFrame:
     records = F.posexplode(csv_text.split_records(F.col("content")))
     return (
-        files.select("*", records.alias("record_no", "record"))
+        files.withColumn("width", F.size("header"))
+        .select("*", records.alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         # As a generator's output the fields are split once, not again for each filter on them.
         .withColumn("fields", F.explode(F.array(csv_text.split_fields(F.col("record")))))
@@ -128,6 +129,6 @@ def _named_values(files: DataFrame, names: Sequence[str]) -> DataFrame:
     values = [F.get("fields", F.get("places", n)).alias(name) for n, name in enumerate(names)]
     return (
         _records(files.withColumn("places", places))
-        .where(F.size("fields") <= F.size("header"))
+        .where(F.size("fields") <= F.col("width"))
         .select("file_id", *values)
     )

@@ -46,11 +46,15 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan, whose rows are handed to ``process``."""
+        """The streaming part of the plan."""
+
+    @abstractmethod
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What one micro-batch boils down to; it is cached and handed to ``process``."""
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch to the tables; applying it again changes nothing."""
+        """Apply a condensed micro-batch to the tables; applying it again changes nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -88,11 +92,11 @@ class StreamJob(ABC):
         return reader.parquet(source)
 
     def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        condensed = self.condense(batch, batch_id).persist()
         try:
-            self.process(batch, batch_id)
+            self.process(condensed, batch_id)
         finally:
-            batch.unpersist()
+            condensed.unpersist()
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -119,15 +123,28 @@ def stored_rows(
     return table.read(before=batch_id, among=broadcast_if_small(batch.select(*keys).distinct()))
 
 
-def add_to_tallies(
-    table: VersionedTable, rows: DataFrame, batch_id: int, greatest: Sequence[str] = ()
-) -> None:
-    """Add rows to a keyed table of sums, or maxima for ``greatest``; only their keys are written."""
-    figures = [
-        (F.max if name in greatest else F.sum)(name).alias(name)
-        for name in table.schema.names
-        if name not in table.key
-    ]
-    earlier = stored_rows(table, rows, table.key, batch_id)
-    tallies = earlier.unionByName(rows.select(table.schema.names)).groupBy(*table.key).agg(*figures)
-    table.upsert(tallies, batch_id)
+class TallyJob(StreamJob):
+    """A job that adds up ``first_deliveries`` per key in its table ``tallies``.
+
+    Only the keys that occur in a batch are looked up and written.
+    """
+
+    output_mode = "update"
+    # The columns of which the greatest value is kept in place of the sum.
+    maxima: ClassVar[tuple[str, ...]] = ()
+    tallies: VersionedTable
+
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self._added_up(batch)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = stored_rows(self.tallies, batch, self.tallies.key, batch_id)
+        self.tallies.upsert(self._added_up(earlier.unionByName(batch)), batch_id)
+
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        figures = [
+            (F.max if name in self.maxima else F.sum)(name).alias(name)
+            for name in self.tallies.schema.names
+            if name not in self.tallies.key
+        ]
+        return rows.groupBy(*self.tallies.key).agg(*figures)

@@ -15,7 +15,7 @@ from chargegap import schemas
 from chargegap.functions.metrics import BusyWeights, SitingWeights, subtotal_sums
 from chargegap.operators import geography, history, siting, summaries, watchlist
 from chargegap.operators.history import RECENCY
-from chargegap.operators.ranking import ascending, descending, latest_per_key, top
+from chargegap.operators.ranking import ascending, descending, top
 from chargegap.schemas import BOOLEAN, DCFC, DOUBLE, INT, LEVEL2, LONG, TEXT
 from chargegap.sources.versioned import VersionedTable
 from chargegap.streaming.job import StreamJob, stored_rows
@@ -41,16 +41,15 @@ class CurrentStations(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return history.identified(history.clean_records(stream)).select(*RECENCY, *self.columns)
 
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return history.latest_records(batch)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         known = stored_rows(self.stations, batch, ["id"], batch_id).select(
             "id", F.struct(*RECENCY, *self.remembered).alias("replaced")
         )
         is_newer = F.struct(*RECENCY) > F.struct(*[f"replaced.{name}" for name in RECENCY])
-        newer = (
-            history.latest_records(batch)
-            .join(known, "id", "left")
-            .where(F.col("replaced").isNull() | is_newer)
-        )
+        newer = batch.join(known, "id", "left").where(F.col("replaced").isNull() | is_newer)
         self.publish(self.stations.upsert(newer, batch_id), batch_id)
 
     def publish(self, changes: DataFrame, batch_id: int) -> None:
@@ -183,13 +182,17 @@ class PortLosses(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return history.identified(history.clean_records(stream)).select(self.counts.schema.names)
 
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return history.snapshot_stations(batch)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         known = stored_rows(self.counts, batch, ["id"], batch_id)
-        marked = known.withColumn("known", F.lit(True)).unionByName(batch, allowMissingColumns=True)
-        newer = latest_per_key(marked, self.key, ["record_id", "known"]).where("known IS NULL")
+        stored = known.select(*self.key, F.col("record_id").alias("stored"))
+        newer = batch.join(stored, self.key, "left").where("stored IS NULL OR record_id > stored")
         changes = self.counts.upsert(newer, batch_id)
 
-        standing = history.port_losses(history.snapshot_stations(known.unionByName(changes)))
+        listings = known.join(changes, self.key, "left_anti").unionByName(changes)
+        standing = history.port_losses(listings)
         earlier = stored_rows(self.alerts, batch, ["id"], batch_id).where("standing")
         withdrawn = earlier.join(standing, self.key, "left_anti")
         corrections = standing.withColumn("standing", F.lit(True)).unionByName(

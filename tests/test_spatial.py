@@ -58,13 +58,14 @@ def points_at(spark, rows):
     )
 
 
-def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
+@pytest.mark.parametrize("max_remainder", [0, 100, 1_000])
+def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, max_remainder):
     rng = random.Random(1)
     links = [(n, n + 1) for n in range(300)] + [(400, n) for n in range(400, 500)]
     links += [(rng.randrange(500, 800), rng.randrange(500, 800)) for _ in range(150)]
-    nodes = spark.range(800).toDF("node")
+    graph = spark.range(800).toDF("node"), tuples(spark, "a long, b long", links)
     found = defaultdict(set)
-    for node, component in rows_of(with_components(nodes, tuples(spark, "a long, b long", links))):
+    for node, component in rows_of(with_components(*graph, max_remainder)):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_of(800, links)
 
@@ -188,6 +189,12 @@ def test_hubs_are_settled_repeatable_and_beat_equal_tiles(spark, request, tables
     assert rows_of(hubs.cluster_hubs(points.repartition(5))) == found
 
 
+def test_hubs_end_on_positions_a_hair_apart(spark):
+    rows = [(*place, 1, 0) for place in scatter(random.Random(6), 40, 35, -120, 0.001)]
+    sizes = [hub.station_rows for hub in hubs.cluster_hubs(points_at(spark, rows), 9).collect()]
+    assert len(sizes) == 9 and sum(sizes) == 40
+
+
 @pytest.mark.parametrize("positions", [1, 25, 90])
 def test_hubs_are_never_empty_even_on_one_lot(spark, positions):
     rng = random.Random(5)

@@ -1,16 +1,34 @@
 """Every named query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chargegap.queries.catalog import named_queries, stated_results
 from tests.comparing import assert_matches_sql
 
 
-@pytest.mark.parametrize("tables", ["medium_data", "odd_data", "empty_data"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started side by side, as small queries mostly wait on Spark."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(named_queries()[name](spark, data_dir), stated_results()[name], data_dir)
+
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+            for name, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", stated_results())
-def test_query_gives_its_stated_result(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(named_queries()[name](spark, data_dir), stated_results()[name], data_dir)
+@pytest.mark.parametrize("tables", ["medium_data", "odd_data", "empty_data"])
+def test_query_gives_its_stated_result(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", sorted(named_queries().keys() - stated_results().keys()))
