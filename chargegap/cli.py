@@ -26,7 +26,7 @@ from chargegap.plans import (
 from chargegap.plans.full_refresh import full_refresh
 from chargegap.queries.catalog import named_queries
 from chargegap.session import build_session
-from chargegap.sources import scratch, tables
+from chargegap.sources import filesystem, scratch, tables
 from chargegap.streaming import feed, stations
 from chargegap.streaming.job import StreamJob
 
@@ -73,6 +73,8 @@ _LOOKUP_SCHEMAS = {
     "ev_counts": schemas.EV_COUNTS,
 }
 
+_Result = DataFrame | dict[str, publishing.Written]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show its result."""
@@ -84,6 +86,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chargegap").setLevel(logging.INFO)
     spark = build_session(f"chargegap {options.command}", dict(options.conf))
+    if options.save and filesystem.exists(spark, options.save):
+        raise SystemExit(f"chargegap: {options.save} exists already")
     try:
         _deliver(_run(spark, options), options)
     except schemas.MissingColumnsError as error:
@@ -100,7 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE"
     )
-    common.add_argument("--save", help="write the returned rows here (.csv, .json or Parquet)")
+    common.add_argument("--save", help="a new location for the rows: .csv, .json or Parquet")
     common.add_argument("--show", type=int, default=25, help="rows to print (default: 25)")
 
     commands.add_parser("queries", help="List the named queries.")
@@ -117,9 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(
-    spark: SparkSession, options: argparse.Namespace
-) -> DataFrame | dict[str, publishing.Written]:
+def _run(spark: SparkSession, options: argparse.Namespace) -> _Result:
     if options.command == "query":
         return named_queries()[options.name](spark, options.data_dir)
     job = (JOBS | STREAMS)[options.command]
@@ -129,7 +131,7 @@ def _run(
     return result
 
 
-def _deliver(result: DataFrame | dict[str, publishing.Written], options: argparse.Namespace) -> None:
+def _deliver(result: _Result, options: argparse.Namespace) -> None:
     if not isinstance(result, DataFrame):
         result = publishing.describe(SparkSession.active(), result)
     if options.save:

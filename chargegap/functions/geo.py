@@ -28,9 +28,8 @@ class BoundingBox:
     west: float = -125.0
     east: float = -114.0
 
-    def holds_row(self) -> Column:
-        """Whether the row's latitude and longitude lie inside the box."""
-        latitude, longitude = F.col("latitude"), F.col("longitude")
+    def holds(self, latitude: Column, longitude: Column) -> Column:
+        """Whether the point lies inside the box."""
         return latitude.between(self.south, self.north) & longitude.between(self.west, self.east)
 
 

@@ -24,6 +24,11 @@ def bare(name: Column) -> Column:
     return F.regexp_replace(unaccented_lower(name), r"[^\p{L}\p{N}]+", "")
 
 
+def without_fillers(name: Column) -> Column:
+    """The name without the small words that listings add or drop at will."""
+    return F.regexp_replace(name, r"(?i)\b(?:the|and|at|of)\b", " ")
+
+
 def designators(name: Column) -> Column:
     """The numbers and lone letters of a name, which tell "Deck B #2" from "Deck C #3"."""
     return F.regexp_extract_all(F.lower(name), F.lit(r"(\d++|(?<![\p{L}'’])\p{L}(?![\p{L}'’]))"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargegap.functions import spelling
 from chargegap.functions.geo import BoundingBox, grid_cell
 from chargegap.functions.metrics import station_ports
+from chargegap.operators.lookups import broadcast_if_small
 from chargegap.operators.name_blocks import with_name_blocks
 from chargegap.sources import scratch
 
@@ -65,7 +66,7 @@ def with_repaired_cities(stations: DataFrame, repairs: DataFrame) -> DataFrame:
     """The clean stations with ``city_repairs`` applied to their city and region."""
     changes = repairs.where(F.col("repair") != "none").select("city", "repaired_city")
     return (
-        stations.join(changes, "city", "left")
+        stations.join(broadcast_if_small(changes), "city", "left")
         .withColumn("city", F.coalesce("repaired_city", "city"))
         .withColumn("region", F.coalesce("county", "city"))
         .select(stations.columns)
@@ -77,7 +78,7 @@ def _usage(stations: DataFrame, box: BoundingBox) -> DataFrame:
 
     Counting positions keeps a record that the feed repeats from vouching for its own typo.
     """
-    on_map = box.holds_row()
+    on_map = box.holds(F.col("latitude"), F.col("longitude"))
     cell = [F.when(on_map, at).alias(name) for name, at in grid_cell(_CELLS_PER_DEGREE).items()]
     return (
         stations.groupBy("city", "zip", "latitude", "longitude")

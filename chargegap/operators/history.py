@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargegap.functions.metrics import BusyWeights
+from chargegap.functions.text import network_key
 from chargegap.operators.cleaning import clean_stations
 from chargegap.operators.lookups import broadcast_if_small
 from chargegap.operators.periods import succession
@@ -91,7 +92,7 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
             {
                 "before": F.lag(F.struct(*_COMPARED_COLUMNS)).over(station),
                 "stayed": _was_listed_before(),
-                "stays": F.lead("snapshot_id").over(station).eqNullSafe(F.col("next_period")),
+                "stays": _is_listed_next(),
             }
         )
         .withColumn("differing", F.concat_ws(",", *differing))
@@ -116,6 +117,37 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     return compared.select(F.inline(F.array(now, afterwards))).where(F.col("id").isNotNull())
 
 
+def network_churn(records: DataFrame) -> DataFrame:
+    """Per snapshot and network: its stations, and how many came and went since the last one.
+
+    Stations come as ``opened`` or ``taken_over`` from another network, and go as ``closed`` or
+    ``handed_over``. All four are 0 in the first snapshot.
+    """
+    station, network = _station_timeline(), F.col("network")
+    movements = F.expr(
+        """stack(2,
+            snapshot_id, true, NOT stayed, stayed AND was_elsewhere, false, false,
+            next_period, false, false, false, NOT stays, stays AND goes_elsewhere)"""
+    )
+    counts = ("stations", "opened", "taken_over", "closed", "handed_over")
+    neighbours = {
+        "stayed": _was_listed_before(),
+        "stays": _is_listed_next(),
+        # Inside a struct, a null network compares like any other.
+        "was_elsewhere": F.lag(F.struct(network)).over(station) != F.struct(network),
+        "goes_elsewhere": F.lead(F.struct(network)).over(station) != F.struct(network),
+    }
+    return (
+        _listings_in_succession(records)
+        .withColumn("network", network_key(F.col("ev_network")))
+        .withColumns(neighbours)
+        .select(network, movements.alias("snapshot_id", *counts))
+        .where("stations OR closed OR handed_over")
+        .groupBy("snapshot_id", network)
+        .agg(*[F.count_if(name).alias(name) for name in counts])
+    )
+
+
 def upgrade_follow_up(records: DataFrame) -> DataFrame:
     """For every station ever on the upgrade shortlist: was it upgraded, is it waiting, or gone?"""
     snapshot = F.col("snapshot_id")
@@ -193,3 +225,8 @@ def _station_timeline() -> WindowSpec:
 def _was_listed_before() -> Column:
     """Whether the station didn't miss the snapshot before; true in the very first one."""
     return F.lag("snapshot_id").over(_station_timeline()).eqNullSafe(F.col("previous_period"))
+
+
+def _is_listed_next() -> Column:
+    """Whether the station doesn't miss the next snapshot; true in the very last one."""
+    return F.lead("snapshot_id").over(_station_timeline()).eqNullSafe(F.col("next_period"))

@@ -17,7 +17,7 @@ _SAMPLED_COLUMNS = ("id", "latitude", "longitude", LEVEL2, DCFC)
 
 def inside(stations: DataFrame, box: BoundingBox = BoundingBox()) -> DataFrame:
     """The rows whose coordinates lie in the box."""
-    return stations.where(box.holds_row())
+    return stations.where(box.holds(F.col("latitude"), F.col("longitude")))
 
 
 def map_points(stations: DataFrame, box: BoundingBox = BoundingBox()) -> DataFrame:

@@ -47,15 +47,15 @@ def colocated_sites(
 
 
 def match_entities(
-    stations: DataFrame, radius_m: float = 75.0, box: BoundingBox = BoundingBox()
+    stations: DataFrame, radius_m: float = 100.0, box: BoundingBox = BoundingBox()
 ) -> DataFrame:
     """One row per listing, with the physical station (``entity_id``) that it stands for.
 
     Two listings are one station if they lie within the radius and their names agree up to case,
-    accents, punctuation and one typing slip. Numbers and lone letters must agree, since "#2"
-    and "#3" are neighbours on a lot. Listings without a name or outside the box match nothing.
-    The listing with the most ports is primary: it names the entity and alone has
-    ``counted_ports``, so their sum counts each physical station once.
+    accents, punctuation, words like "the" and one typing slip. Numbers and lone letters must
+    agree, since "#2" and "#3" are neighbours on a lot. Listings without a name or outside the
+    box match nothing. The listing with the most ports is primary: it names the entity and alone
+    has ``counted_ports``, so their sum counts each physical station once.
     """
     listings = _numbered(_listings(stations))
     suspects = _suspects(listings, radius_m / 1000, box)
@@ -111,7 +111,7 @@ def _suspects(listings: DataFrame, radius_km: float, box: BoundingBox) -> DataFr
             "node",
             "latitude",
             "longitude",
-            spelling.bare(name).alias("letters"),
+            spelling.bare(spelling.without_fillers(name)).alias("letters"),
             F.xxhash64(spelling.designators(name)).alias("marks"),
             F.struct(-station_ports(), F.col("id").isNull(), "listing_id").alias("precedence"),
         )

@@ -1,7 +1,7 @@
 """Supply against demand: which counties most need new fast chargers.
 
-Everything here works on county totals. The windows span one row per row of EV counts, a number
-set by the list of counties and not by the stations.
+Stations are summed per county first. The windows here span one row per row of EV counts, a
+number set by the list of counties and not by the stations.
 """
 
 from __future__ import annotations

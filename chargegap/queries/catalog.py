@@ -14,6 +14,7 @@ from chargegap.queries import (
     files,
     maps,
     models,
+    repairs,
     shortlists,
     snapshots,
     stations,
@@ -22,7 +23,19 @@ from chargegap.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (stations, shortlists, counties, feed, files, audits, snapshots, maps, models, streams)
+_MODULES = (
+    stations,
+    shortlists,
+    counties,
+    feed,
+    files,
+    audits,
+    repairs,
+    snapshots,
+    maps,
+    models,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Query]:

@@ -11,8 +11,8 @@ from chargegap.sources.tables import input_location
 
 def station_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all station files in the 17 text columns; overlong ones are set aside."""
-    rejects = scratch.new_folder(spark, "overlong-records")
-    return intake.scan_station_files(spark, input_location(data_dir, "station_files"), rejects)
+    output = scratch.new_folder(spark, "station-files")
+    return intake.scan_station_files(spark, input_location(data_dir, "station_files"), output)
 
 
 def station_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,4 +23,4 @@ def station_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The EV counts of known counties in publishers' files; unusable files are reported."""
     inputs = [input_location(data_dir, name) for name in ("demand_files", "counties")]
-    return intake.load_demand_files(spark, *inputs, scratch.new_folder(spark, "rejected-files"))
+    return intake.load_demand_files(spark, *inputs, scratch.new_folder(spark, "demand-files"))

@@ -68,6 +68,11 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_changes(_records(spark, data_dir))
 
 
+def network_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that each network opened, closed, took over or handed over per snapshot."""
+    return history.network_churn(_records(spark, data_dir))
+
+
 def upgrade_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stations on the upgrade shortlist later received fast ports."""
     return history.upgrade_follow_up(_records(spark, data_dir))
@@ -140,7 +145,8 @@ STATION_VERSIONS_SQL = sql.using(
     f"""SELECT id, (row_number() OVER (PARTITION BY id ORDER BY min(place)))::INT AS version_no,
                min(snapshot_id) AS from_snapshot_id,
                last(later_id ORDER BY place) AS until_snapshot_id, {_TRACKED}
-        FROM (SELECT *, place - row_number() OVER (PARTITION BY id, {_TRACKED} ORDER BY place) AS run
+        FROM (SELECT *, place - row_number() OVER (PARTITION BY id, {_TRACKED} ORDER BY place)
+                  AS run
               FROM stations JOIN calendar USING (snapshot_id))
         GROUP BY id, run, {_TRACKED}""",
     stations=SNAPSHOT_STATIONS_SQL,
@@ -169,6 +175,24 @@ SNAPSHOT_CHANGES_SQL = sql.using(
     later="FROM dated WHERE earlier_id IS NOT NULL",
 )
 
+NETWORK_CHURN_SQL = sql.using(
+    """SELECT snapshot_id, network, count(*) FILTER (is_here) AS stations,
+              count(*) FILTER (is_here AND is_unmatched) AS opened,
+              count(*) FILTER (is_here AND has_switched) AS taken_over,
+              count(*) FILTER (NOT is_here AND is_unmatched) AS closed,
+              count(*) FILTER (NOT is_here AND has_switched) AS handed_over
+       FROM (SELECT *, count(*) OVER pair = 1 AND NOT is_first AS is_unmatched,
+                    count(DISTINCT [network]) OVER pair = 2 AS has_switched
+             FROM sides WINDOW pair AS (PARTITION BY snapshot_id, id))
+       GROUP BY snapshot_id, network""",
+    stations=SNAPSHOT_STATIONS_SQL,
+    dated=f"""SELECT *, nullif({sql.key("ev_network")}, '') AS network
+              FROM stations JOIN ({_CALENDAR}) USING (snapshot_id)""",
+    sides="""SELECT snapshot_id, id, network, true AS is_here, place = 1 AS is_first FROM dated
+             UNION ALL
+             SELECT later_id, id, network, false, false FROM dated WHERE later_id IS NOT NULL""",
+)
+
 UPGRADE_FOLLOW_UP_SQL = sql.using(
     """SELECT listed.*, min(snapshot_id) AS upgraded_snapshot_id,
               min_by(ev_dc_fast_num, snapshot_id) AS dcfc_ports,

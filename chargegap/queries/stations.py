@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegap.operators import access, city_repair, cleaning, sql_reports, summaries
+from chargegap.operators import access, cleaning, sql_reports, summaries
 from chargegap.plans import intake, publishing, reports
 from chargegap.queries import sql_text as sql
 from chargegap.sources import scratch
@@ -51,11 +51,6 @@ def access_hours_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.hourly_coverage(stations_clean(spark, data_dir))
 
 
-def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The town meant by each city name, so that typos don't split a place in several."""
-    return city_repair.city_repairs(stations_clean(spark, data_dir))
-
-
 def sql_county_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ports and unrounded fast share per county, by SQL over the view ``stations_ca``."""
     return sql_reports.run_sql(stations_clean(spark, data_dir), sql_reports.COUNTY_PORTS)

@@ -16,13 +16,14 @@ from tests.builders import page
 COUNTIES = {"01": "Oak", "02": "McFern", "03": "O'Lake 9th", "04": "Él Río", "05": "Nowhere"}
 SNAPSHOTS = (3, 4, 9, 10, 25)
 
-_ZIPS = ("90001", "90002", "90003", "00501", "90005", " 90001", "501", "N/A", None)
+_ZIPS = ("90001", "90002", "90003", "00501", "90005", " 90001", "501", "90002-1234", "N/A", None)
 _COUNTS = (None, None, "0", "0", "1", "2", "8", "9.0", "7.9", "-1", "-2.5", " 12 ", "+3", "2e1")
 _NOT_NUMBERS = ("", "NaN", "inf", "1e999", "2d", "1,200", "1_000", "0x10", "two", "4\n", " ")
+_GARBLED = ("-120,5", "-119.25°", "36", "36", "", None)
 _PLACES = (
     *COUNTIES.values(),
     " oak county ",
-    "OAK ",
+    "OAK\u00a0",
     "\tmcfern County County",
     "County",
     " County",
@@ -47,7 +48,7 @@ _CHOICES = {
     "state": ("CA",) * 8 + ("ca", None),
     "zip": _ZIPS + ("90001",) * 4,
     "latitude": ("32", "42", "35.5", "35.5001", " 36.25 ", "3.7e1", "0", "-120") * 9 + _NOT_NUMBERS,
-    "longitude": ("-125", "-114", "-120.01", "-120.0101", "-118.", "0", "120") * 6 + ("", None),
+    "longitude": ("-125", "-114", "-120.01", "-120.0101", "-118.", "0", "120") * 6 + _GARBLED,
     "ev_dc_fast_num": _COUNTS * 2 + _NOT_NUMBERS,
     "ev_level2_evse_num": _COUNTS * 3 + _NOT_NUMBERS,
     "ev_connector_types": ("J1772", "j1772, CCS ,J1772,", " , ", "", "N/A", None),
@@ -162,13 +163,13 @@ def _crosswalk(rng: random.Random) -> list[dict]:
 
 
 def _demand(rng: random.Random) -> dict:
-    names = (*COUNTIES.values(), *COUNTIES.values(), " OAK ", "mcfern", "Oak County", "", None)
+    names = (*COUNTIES.values(), *COUNTIES.values(), " OAK\u00a0", "mcfern", "Oak County", "", None)
     counts = ("100", "100", "2500", "812.6", "40000", "0", "-5", "n/a", "12,105", None)
     return {"county": rng.choice(names), "ev_count": rng.choice(counts)}
 
 
 def _files(rng: random.Random, columns: tuple[str, ...], make_row) -> list[dict]:
-    contents = [None, "", "﻿", "\n\r\n", ",".join(columns)]
+    contents = [None, "", "\ufeff", "\n\r\n", ",".join(columns)]
     for _ in range(25):
         header = [name for name in columns if rng.random() < 0.9]
         header += rng.sample(("ZIP", "note", " County ", columns[0], ""), rng.randrange(1, 3))
@@ -184,7 +185,7 @@ def _files(rng: random.Random, columns: tuple[str, ...], make_row) -> list[dict]
             row = make_row()
             values = [row.get(name, "x") for name in header]
             writer.writerow(rng.choice([values] * 5 + [values[:-2], [*values, "surplus"], []]))
-        content = rng.choice(("", "﻿", "\n")) + text.getvalue()
+        content = rng.choice(("", "\ufeff", "\n")) + text.getvalue()
         contents.append(rng.choice((content, content.rstrip("\r\n"))))
     return [
         {"file_id": number, "file_name": "drop.csv", "content": content}

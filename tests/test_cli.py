@@ -29,6 +29,11 @@ def test_a_query_can_be_saved(run, small_data, tmp_path):
     assert [int(row["rank"]) for row in read_csv_folder(tmp_path / "top.csv")] == [*range(1, 11)]
 
 
+def test_saving_never_replaces_what_is_there(run, small_data, tmp_path):
+    with pytest.raises(SystemExit, match="exists already"):
+        run(f"query statewide_kpis --data-dir {small_data} --save {tmp_path}")
+
+
 def test_jobs_take_locations_and_weights(run, small_data, tmp_path):
     run(f"station-kpis --raw-stations {small_data}/raw_stations.parquet --output {tmp_path}")
     run(

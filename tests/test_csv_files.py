@@ -20,7 +20,7 @@ def data_dir(request):
 
 def parsed_files(data_dir, table):
     for file in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist():
-        content = (file["content"] or "").removeprefix("﻿")
+        content = (file["content"] or "").removeprefix("\ufeff")
         header, *records = [row for row in csv.reader(io.StringIO(content)) if row] or [[]]
         yield file["file_id"], header, records
 
@@ -64,7 +64,7 @@ def test_demand_files_are_loaded_or_rejected(spark, data_dir, tmp_path):
             return 0
 
     counties = f"{data_dir}/counties.parquet"
-    codes = {row["county"].lower(): row["county_fips"] for row in pq.read_table(counties).to_pylist()}
+    codes = {county.lower(): code for code, county in rows_of(pq.read_table(counties))}
     expected, rejected = [], []
     for file_id, header, records in parsed_files(data_dir, "demand_files"):
         header = [name.strip().lower() for name in header]
@@ -75,21 +75,21 @@ def test_demand_files_are_loaded_or_rejected(spark, data_dir, tmp_path):
             if code := codes.get(row.get("county", "").strip().lower()):
                 expected.append((file_id, row["county"], code, count(row.get("ev_count"))))
 
-    report = str(tmp_path / "rejected")
-    loaded = intake.load_demand_files(spark, f"{data_dir}/demand_files.parquet", counties, report)
+    loaded = intake.load_demand_files(spark, f"{data_dir}/demand_files.parquet", counties, tmp_path)
     assert_same_rows(loaded, expected)
-    assert_same_rows(spark.read.parquet(report).drop("file_name"), rejected)
+    report = spark.read.parquet(str(tmp_path / "rejected_files.parquet"))
+    assert_same_rows(report.drop("file_name"), rejected)
 
 
 def test_a_folder_of_files_is_read_and_overlong_records_are_set_aside(spark, tmp_path):
     folder = tmp_path / "drop"
     (folder / "late").mkdir(parents=True)
-    (folder / "one.csv").write_bytes('﻿id,zip\r\n1,00501\r\n2,9,"too,many"\r\n'.encode())
+    (folder / "one.csv").write_bytes('\ufeffid,zip\r\n1,00501\r\n2,9,"too,many"\r\n'.encode())
     (folder / "late" / "two.csv").write_bytes(b'ZIP,city,id\n9,"Two\nlines",3\n\n9\n')
     (folder / "empty.csv").touch()
 
-    records = intake.scan_station_files(spark, str(folder), str(tmp_path / "rejects"))
+    records = intake.scan_station_files(spark, str(folder), str(tmp_path))
     expected = [("1", "00501", None), ("3", None, "Two\nlines"), (None, None, None)]
     assert_same_rows(records.select("id", "zip", "city"), expected)
-    (reject,) = rows_of(spark.read.parquet(str(tmp_path / "rejects")))
+    (reject,) = rows_of(spark.read.parquet(str(tmp_path / "overlong_records.parquet")))
     assert reject == (records.where("id = '1'").first().file_id, "one.csv", 2, '2,9,"too,many"')

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chargegap import schemas
 from chargegap.operators.shortlists import Thresholds
-from chargegap.plans import archive, demand_refresh, publishing, reports, station_register
+from chargegap.plans import archive, demand_refresh, intake, publishing, reports, station_register
 from chargegap.plans.full_refresh import full_refresh, is_complete
 from chargegap.queries import feed, snapshots
 from chargegap.sources import tables
@@ -86,7 +86,7 @@ def test_siting_takes_csv_inputs_with_codes_as_text_and_a_loose_demand_header(sp
         "stations": "zip,ev_level2_evse_num,ev_dc_fast_num\n00501,3.0,\n501,9,9\n",
         "crosswalk": "zip,county_fips\n00501,06001\n",
         "counties": "county_fips,county\n06001,Oak\n",
-        "demand": "﻿ EV_Count ,County\n1000, OAK\n",
+        "demand": "\ufeff EV_Count ,County\n1000, OAK\n",
     }
     for name, content in files.items():
         (tmp_path / f"{name}.csv").write_text(content)
@@ -111,6 +111,18 @@ def test_jobs_name_missing_columns_before_writing_anything(spark, small_data, tm
     assert not Path(output).exists()
 
 
+def test_dropped_rows_are_quarantined_whole_and_once(spark, tmp_path):
+    rows = [station(1), station(2, "x", latitude="N/A", longitude="west"), station(3, latitude="")]
+    raw = write_parquet(tmp_path / "raw.parquet", schemas.RAW_STATIONS, rows)
+    assert intake.quarantine_stations(spark, raw, str(tmp_path)).count() == 4
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine.parquet"))
+    assert quarantine.columns == [*schemas.STATION_COLUMNS, "reason"]
+    assert_same_rows(
+        quarantine.select("id", "latitude", "reason"),
+        [("2", "N/A", "latitude missing, longitude unreadable"), ("3", "", "latitude missing")],
+    )
+
+
 def test_a_stopped_refresh_finishes_only_the_missing_tables(spark, odd_data, tmp_path, monkeypatch):
     inputs = [f"{odd_data}/feed_pages.parquet", *lookups(odd_data), str(tmp_path)]
     write = publishing.write

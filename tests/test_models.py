@@ -81,10 +81,11 @@ def test_fast_sites_are_ranked_first_with_fair_odds(spark, medium_data, unseen_s
         (dcfc_propensity.DcfcPropensity, "has_dcfc", True),
     ],
 )
-def test_held_out_labels_change_no_prediction(spark, small_data, tmp_path, model, label, false_label):
+def test_held_out_labels_have_no_influence(spark, small_data, tmp_path, model, label, false_label):
     stations = stations_clean(spark, small_data)
+    geography = load_geography(spark, small_data)
     examples = {
-        "known_county": county_locator.labelled_points(stations, *load_geography(spark, small_data)),
+        "known_county": county_locator.labelled_points(stations, *geography),
         "known_type": facility_type.labelled_stations(stations),
         "has_dcfc": dcfc_propensity.labelled_stations(stations),
     }[label].checkpoint()

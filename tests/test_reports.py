@@ -39,8 +39,8 @@ def lookups(spark):
 
 @pytest.fixture(scope="module")
 def ev_counts(spark):
-    rows = [(" ALDER ", "1000"), ("Yew", "500"), ("Spruce", "n/a"), ("Moor", "250"), ("Abroad", "9")]
-    return tuples(spark, "county string, ev_count string", rows)
+    rows = [(" ALDER ", "1000"), ("Yew", "500"), ("Spruce", "n/a"), ("Moor", "250")]
+    return tuples(spark, "county string, ev_count string", [*rows, ("Abroad", "9999")])
 
 
 def column(frame, name):

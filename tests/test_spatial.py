@@ -130,7 +130,7 @@ def greedy_picks(points, picks):
     areas = {(y, x): {(y + dy, x + dx) for dy in steps for dx in steps} for y, x in sorted(level2)}
     unserved = {c for c in areas if level2[c] > 0 and all(dcfc[near] <= 0 for near in areas[c])}
     for number in range(1, picks + 1):
-        gains = {cell: sum(level2[near] for near in area & unserved) for cell, area in areas.items()}
+        gains = {cell: sum(level2[near] for near in areas[cell] & unserved) for cell in areas}
         best = max(gains, key=gains.get)
         if gains[best] > 0:
             yield number, *best, gains[best], len(areas[best] & unserved)
@@ -231,7 +231,7 @@ def test_relisted_stations_are_matched_and_neighbours_are_not(spark):
         listing("a1", "Fernby Plaza #2"),
         listing("a1", "Fernby Plaza #2"),
         listing("a2", " FERNBY  PLAZA, 2", 40, level2=6),
-        listing("a3", "Férby Plaza #2", 100),
+        listing("a3", "The Férby Plaza #2", 130),
         listing(None, "Fernby Plaza #2", 5),
         listing("next door", "Fernby Plaza #3", 5),
         listing("far away", "Fernby Plaza #2", 400),

@@ -39,6 +39,13 @@ def test_a_write_without_its_marker_is_not_read(spark, tmp_path):
     assert_same_rows(stored.read(), [(3, 3)])
 
 
+def test_a_writer_that_lost_its_place_is_stopped(spark, tmp_path):
+    stored = VersionedTable(spark, tmp_path, PAIRS)
+    stored.replace(pairs(spark, (1, 1)), 5)
+    with pytest.raises(ValueError, match="already past version 0"):
+        stored.replace(pairs(spark, (2, 2)), 0)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored, rows = scratch.store(spark.range(5), "numbers")
     assert rows == stored.count() == 5

@@ -10,6 +10,7 @@ from chargegap.functions import spelling
 from chargegap.operators import access, city_repair
 from chargegap.operators.name_blocks import with_name_blocks
 from chargegap.queries import stations as station_queries
+from chargegap.queries.repairs import region_summary_repaired
 from tests.builders import cleaned, station, tuples
 from tests.comparing import assert_same_rows, rows_of
 
@@ -88,6 +89,13 @@ def test_typos_put_into_real_names_are_found(spark, medium_data):
     assert all(found[name] == name for name in {*meant.values(), *found.values()})
 
 
+def test_repair_merges_regions_and_keeps_every_port(spark, small_data):
+    figures = [F.count("*"), F.sum("level2_ports"), F.sum("dcfc_ports")]
+    before = station_queries.region_summary(spark, small_data).agg(*figures).first()
+    after = region_summary_repaired(spark, small_data).agg(*figures).first()
+    assert after[0] < before[0] and after[1:] == before[1:]
+
+
 def test_opening_hours_are_read(spark):
     always = hours(WEEK, 0, 24)
     public = {
@@ -113,7 +121,8 @@ def test_opening_hours_are_read(spark):
     restricted = ["Guests only, ask at the desk", "10pm-5am, permit holders", "Private; 24/7"]
     unknown = ["During showroom hours", "Staff cars come first before noon. Use bays 1-4.", None]
     expected = {text: ("public", sorted(open_hours)) for text, open_hours in public.items()}
-    expected |= dict.fromkeys(restricted, ("restricted", [])) | dict.fromkeys(unknown, ("unknown", []))
+    expected |= dict.fromkeys(restricted, ("restricted", []))
+    expected |= dict.fromkeys(unknown, ("unknown", []))
 
     texts = tuples(spark, "access_days_time string", [(text,) for text in expected])
     assert {row[0]: row[1:] for row in rows_of(access.schedules(texts))} == expected
