@@ -108,24 +108,22 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=25, help="rows to print (default: 25)")
 
     commands.add_parser("queries", help="List the named queries.")
-    query = commands.add_parser("query", parents=[common], help="Run a named query.")
-    query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--data-dir", required=True, help="folder with the input tables")
-    for name, job in (JOBS | STREAMS).items():
-        command = commands.add_parser(
-            name, parents=[common], help=_summary(job), description=inspect.getdoc(job)
-        )
-        _add_options(command, job)
-        if name in STREAMS:
-            _add_options(command, StreamJob.run)
+    query = commands.add_parser("query", help="Run a named query on a folder of input tables.")
+    names = query.add_subparsers(required=True, metavar="NAME")
+    for group, targets in ((names, named_queries()), (commands, JOBS | STREAMS)):
+        for name, target in targets.items():
+            command = group.add_parser(
+                name, parents=[common], help=_summary(target), description=_description(target)
+            )
+            command.set_defaults(target=target)
+            _add_options(command, target)
+            if name in STREAMS:
+                _add_options(command, StreamJob.run)
     return parser
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> _Result:
-    if options.command == "query":
-        return named_queries()[options.name](spark, options.data_dir)
-    job = (JOBS | STREAMS)[options.command]
-    result = job(spark, **_arguments(spark, job, options))
+    result = options.target(spark, **_arguments(spark, options.target, options))
     if isinstance(result, StreamJob):
         return result.run(**_arguments(spark, StreamJob.run, options))
     return result
@@ -188,5 +186,9 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _description(target: Callable) -> str:
+    return inspect.getdoc(target).replace("``", "")
+
+
 def _summary(target: Callable) -> str:
-    return inspect.getdoc(target).splitlines()[0].replace("``", "")
+    return _description(target).splitlines()[0]

@@ -83,7 +83,7 @@ def minute_bounds(time_range: Column) -> tuple[Column, Column]:
     start, end = _minutes(opens), _minutes(closes)
     half_day = 12 * 60
     # In "1-5pm" the "pm" belongs to both times.
-    borrows_pm = ~opens.endswith("m") & closes.endswith("pm") & (start + half_day < end)
+    borrows_pm = opens.rlike(r"\A\d+\z") & closes.endswith("pm") & (start + half_day < end)
     start = F.when(borrows_pm, start + half_day).otherwise(start)
     return start, F.when(end <= start, end + 2 * half_day).otherwise(end)
 

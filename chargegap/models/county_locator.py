@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegap.functions.geo import CELL, BoundingBox, grid_cell
 from chargegap.models import holdout
+from chargegap.models.base import Model
 from chargegap.operators import geography, maps
 from chargegap.schemas import DOUBLE, LONG, TEXT, table
 from chargegap.sources import tables
@@ -33,7 +34,7 @@ def labelled_points(
 
 
 @dataclass(frozen=True)
-class CountyLocator:
+class CountyLocator(Model):
     """The most frequent county of every map cell, at several resolutions.
 
     A position gets the county of the finest cell around it that holds training points. That is
@@ -43,42 +44,32 @@ class CountyLocator:
 
     votes: DataFrame
 
+    label = "known_county"
+    prediction = "predicted_county"
+
     @classmethod
-    def train(cls, examples: DataFrame, location: str) -> CountyLocator:
-        """Learn from the ``labelled_points`` that aren't held out, and save the model."""
-        winner = F.min(F.struct(-F.col("count"), "known_county"))["known_county"]
+    def train(cls, training: DataFrame, location: str) -> None:
+        winner = F.min(F.struct(-F.col("count"), cls.label))[cls.label]
         votes = (
-            _at_every_resolution(holdout.training_rows(examples, "known_county"))
-            .groupBy("cells_per_degree", *CELL, "known_county")
+            training.withColumn("cells_per_degree", F.explode(F.lit(list(RESOLUTIONS))))
+            .withColumns(grid_cell(F.col("cells_per_degree")))
+            .groupBy("cells_per_degree", *CELL, cls.label)
             .count()
             .groupBy("cells_per_degree", *CELL)
             .agg(winner.alias("county"))
         )
-        return cls(tables.write_table(votes, location))
+        tables.write_table(votes, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> CountyLocator:
-        """The model saved at ``location``."""
         return cls(tables.read_stored(spark, location, VOTES))
 
-    def predict(self, points: DataFrame) -> DataFrame:
-        """Add ``predicted_county`` to rows with a latitude and longitude."""
-        answers: list[Column] = []
-        located = points
-        for level, cells_per_degree in enumerate(RESOLUTIONS):
+    def predict(self, examples: DataFrame) -> DataFrame:
+        answers = [f"_answer{level}" for level in range(len(RESOLUTIONS))]
+        located = examples
+        for answer, cells_per_degree in zip(answers, RESOLUTIONS):
             cells = self.votes.where(F.col("cells_per_degree") == cells_per_degree)
             located = located.withColumns(grid_cell(cells_per_degree)).join(
-                cells.select(*CELL, F.col("county").alias(f"_answer{level}")), list(CELL), "left"
+                cells.select(*CELL, F.col("county").alias(answer)), list(CELL), "left"
             )
-            answers.append(F.col(f"_answer{level}"))
-        return located.select(*points.columns, F.coalesce(*answers).alias("predicted_county"))
-
-    @staticmethod
-    def quality(predictions: DataFrame) -> holdout.Quality:
-        """The accuracy on the held-out points."""
-        return holdout.accuracy(predictions, "known_county", "predicted_county")
-
-
-def _at_every_resolution(points: DataFrame) -> DataFrame:
-    repeated = points.withColumn("cells_per_degree", F.explode(F.lit(list(RESOLUTIONS))))
-    return repeated.withColumns(grid_cell(F.col("cells_per_degree")))
+        return located.select(*examples.columns, F.coalesce(*answers).alias(self.prediction))

@@ -4,78 +4,69 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegap.functions.text import name_key, network_key
 from chargegap.models import features, holdout
+from chargegap.models.base import Model
 from chargegap.schemas import DCFC
 
 # Port counts and connectors would give the answer away, so they are no features.
-FIELDS = ("ev_network", "facility_type", "station_name", "access_days_time")
-
-_FEATURE_SLOTS = 2**14
+_FIELDS = ("ev_network", "facility_type", "station_name", "access_days_time")
+# The ridge penalty on the summed loss; its pull fades as stations are added.
+_PENALTY = 10.0
 
 
 def labelled_stations(stations: DataFrame) -> DataFrame:
-    """One row per id with the model's fields and whether any of its rows ``has_dcfc``."""
+    """One row per id with its features and whether any of its rows ``has_dcfc``."""
     label = F.bool_or(F.col(DCFC) > 0).alias("has_dcfc")
-    examples = features.per_station(stations, FIELDS, label)
-    return examples.withColumn("held_out", holdout.is_held_out("id"))
+    examples = DcfcPropensity.prepare(features.per_station(stations, _FIELDS, label))
+    return examples.drop(*_FIELDS).withColumn("held_out", holdout.is_held_out("id"))
 
 
 @dataclass(frozen=True)
-class DcfcPropensity:
+class DcfcPropensity(Model):
     """Logistic regression on the network, kind of host, opening hours and words of the name."""
 
-    pipeline: PipelineModel
+    regression: LogisticRegressionModel
+
+    label = "has_dcfc"
+    prediction = "probability"
+
+    @staticmethod
+    def prepare(stations: DataFrame) -> DataFrame:
+        return features.with_features(
+            stations,
+            network=network_key(F.col("ev_network")),
+            host=F.col("facility_type"),
+            hours=name_key(F.col("access_days_time")),
+        )
 
     @classmethod
-    def train(cls, examples: DataFrame, location: str, penalty: float = 10.0) -> DcfcPropensity:
-        """Learn from the ``labelled_stations`` that aren't held out, and save the model.
-
-        ``penalty`` is the ridge penalty on the summed loss, so it fades as stations are added.
-        """
-        training = holdout.training_rows(examples, "has_dcfc")
-        size = training.count()
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURE_SLOTS)
+    def train(cls, training: DataFrame, location: str) -> None:
         regression = LogisticRegression(
-            regParam=penalty / max(size, 1), standardization=False, maxIter=20, tol=1e-3
+            regParam=_PENALTY / training.count(), standardization=False, maxIter=20, tol=1e-3
         )
-        labelled = _with_tokens(training).withColumn("label", F.col("has_dcfc").cast("double"))
-        fitted = Pipeline(stages=[hashing, regression] if size else []).fit(labelled)
+        fitted = regression.fit(training.withColumn("label", F.col(cls.label).cast("double")))
         fitted.write().overwrite().save(location)
-        # A freshly fitted model holds on to the session, which can't be shipped to executors.
-        return cls.load(examples.sparkSession, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> DcfcPropensity:
-        """The model saved at ``location``."""
-        return cls(PipelineModel.read().session(spark).load(location))
-
-    def predict(self, stations: DataFrame) -> DataFrame:
-        """Add the ``probability`` of fast ports; even odds if there was nothing to learn from."""
-        if not self.pipeline.stages:
-            return stations.withColumn("probability", F.lit(0.5))
-        scored = self.pipeline.transform(_with_tokens(stations))
+        return cls(LogisticRegressionModel.read().session(spark).load(location))
+
+    def predict(self, examples: DataFrame) -> DataFrame:
         # A model that saw only stations without fast ports knows a single class.
         probability = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-        return scored.select(*stations.columns, probability.alias("probability"))
+        scored = self.regression.transform(examples)
+        return scored.select(*examples.columns, probability.alias(self.prediction))
 
-    @staticmethod
-    def quality(predictions: DataFrame) -> holdout.Quality:
-        """How well the held-out stations are ranked, and whether the probabilities add up."""
-        return holdout.ranking_quality(predictions, "has_dcfc", "probability")
-
-
-def _with_tokens(stations: DataFrame) -> DataFrame:
-    kinds = features.categories(
-        network=network_key(F.col("ev_network")),
-        host=F.col("facility_type"),
-        hours=name_key(F.col("access_days_time")),
-    )
-    return stations.withColumn("tokens", F.concat(kinds, features.words(F.col("station_name"))))
+    @classmethod
+    def guess(cls, examples: DataFrame) -> DataFrame:
+        return examples.withColumn(cls.prediction, F.lit(0.5))
+
+    @classmethod
+    def quality(cls, predictions: DataFrame) -> holdout.Quality:
+        return holdout.ranking_quality(predictions, cls.label, cls.prediction)

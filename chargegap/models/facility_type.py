@@ -6,78 +6,62 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegap.functions.text import network_key
 from chargegap.models import features, holdout
-from chargegap.operators.lookups import collect_small
+from chargegap.models.base import Model
 from chargegap.schemas import DCFC, LEVEL2
 
-FIELDS = ("station_name", "ev_network", LEVEL2, DCFC)
-MAX_TYPES = 1_000
+# The feed has a dozen types. Should free text creep in, the model learns the commonest values.
+MAX_TYPES = 128
 
-_FEATURE_SLOTS = 2**14
-# Most slots are empty, so the usual smoothing of 1 would drown the rarer types.
+_FIELDS = ("station_name", "ev_network", LEVEL2, DCFC)
+# Most feature slots are empty, so the usual smoothing of 1 would drown the rarer types.
 _SMOOTHING = 0.05
 
 
 def labelled_stations(stations: DataFrame) -> DataFrame:
-    """One row per id with the model's fields and its ``known_type``, if any row states one."""
+    """One row per id with its features and its ``known_type``, if any row states one."""
     caseless = stations.withColumn("station_name", F.lower("station_name"))
-    examples = features.per_station(caseless, FIELDS, F.min("facility_type").alias("known_type"))
+    label = F.min("facility_type").alias("known_type")
+    examples = FacilityClassifier.prepare(features.per_station(caseless, _FIELDS, label))
     held_out = F.col("known_type").isNotNull() & holdout.is_held_out("id")
-    return examples.withColumn("held_out", held_out)
+    return examples.drop(*_FIELDS).withColumn("held_out", held_out)
 
 
 @dataclass(frozen=True)
-class FacilityClassifier:
+class FacilityClassifier(Model):
     """Naive Bayes on the words of the name, the network and the ports; it trains in one pass."""
 
-    pipeline: PipelineModel
+    stages: PipelineModel
+
+    label = "known_type"
+    prediction = "predicted_type"
+
+    @staticmethod
+    def prepare(stations: DataFrame) -> DataFrame:
+        return features.with_features(
+            stations,
+            network=network_key(F.col("ev_network")),
+            fast=F.col(DCFC) > 0,
+            size=F.floor(F.log2(F.greatest(F.col(LEVEL2), F.lit(1)))),
+        )
 
     @classmethod
-    def train(cls, examples: DataFrame, location: str) -> FacilityClassifier:
-        """Learn from the ``labelled_stations`` that aren't held out, and save the model."""
-        fitted = _fit(holdout.training_rows(examples, "known_type"))
-        fitted.write().overwrite().save(location)
-        return cls(fitted)
+    def train(cls, training: DataFrame, location: str) -> None:
+        by_frequency = training.groupBy(cls.label).count().orderBy(F.desc("count"), cls.label)
+        types = [row[cls.label] for row in by_frequency.take(MAX_TYPES)]
+        numbering = StringIndexerModel.from_labels(types, cls.label, "label", handleInvalid="skip")
+        classifier = NaiveBayes(smoothing=_SMOOTHING).fit(numbering.transform(training))
+        naming = IndexToString(inputCol="prediction", outputCol=cls.prediction, labels=types)
+        PipelineModel([classifier, naming]).write().overwrite().save(location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FacilityClassifier:
-        """The model saved at ``location``."""
         return cls(PipelineModel.read().session(spark).load(location))
 
-    def predict(self, stations: DataFrame) -> DataFrame:
-        """Add ``predicted_type``; it is null only if there was nothing to learn from."""
-        if not self.pipeline.stages:
-            return stations.withColumn("predicted_type", F.lit(None).cast("string"))
-        predicted = self.pipeline.transform(_with_tokens(stations))
-        return predicted.select(*stations.columns, "predicted_type")
-
-    @staticmethod
-    def quality(predictions: DataFrame) -> holdout.Quality:
-        """The accuracy on the held-out stations."""
-        return holdout.accuracy(predictions, "known_type", "predicted_type")
-
-
-def _fit(training: DataFrame) -> PipelineModel:
-    seen = collect_small(training.select("known_type").distinct(), "facility types", MAX_TYPES)
-    types = sorted(row.known_type for row in seen)
-    if not types:
-        return PipelineModel([])
-    numbering = StringIndexerModel.from_labels(types, "known_type", "label")
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURE_SLOTS)
-    prepared = hashing.transform(numbering.transform(_with_tokens(training)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-    return PipelineModel([hashing, NaiveBayes(smoothing=_SMOOTHING).fit(prepared), naming])
-
-
-def _with_tokens(stations: DataFrame) -> DataFrame:
-    kinds = features.categories(
-        network=network_key(F.col("ev_network")),
-        fast=F.col(DCFC) > 0,
-        size=F.floor(F.log2(F.greatest(F.col(LEVEL2), F.lit(1)))),
-    )
-    return stations.withColumn("tokens", F.concat(kinds, features.words(F.col("station_name"))))
+    def predict(self, examples: DataFrame) -> DataFrame:
+        return self.stages.transform(examples).select(*examples.columns, self.prediction)

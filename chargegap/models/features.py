@@ -1,14 +1,18 @@
-"""Station fields as bags of tokens, which hashing turns into features without a vocabulary."""
+"""Stations as bags of tokens, which hashing turns into features without a vocabulary."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegap.operators.history import identified
 
+# A saved model has a weight per slot, so changing this number means training again.
+FEATURE_SLOTS = 2**14
+
 
 def per_station(stations: DataFrame, fields: Sequence[str], label: Column) -> DataFrame:
     """One row per id with the aggregate ``label`` and the ``fields`` of one of its rows.
@@ -20,12 +24,14 @@ def per_station(stations: DataFrame, fields: Sequence[str], label: Column) -> Da
     return examples.select("*", "chosen.*").drop("chosen")
 
 
-def words(text: Column) -> Column:
-    """The different runs of letters in the text, in lower case; none for null."""
-    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
-    return F.array_distinct(found)
-
+def with_features(stations: DataFrame, **categories: Column) -> DataFrame:
+    """Add a vector of ``features``: the words of the name in any case, and the categories.
 
-def categories(**values: Column) -> Column:
-    """One ``name=value`` token per field; a null value is a category of its own."""
-    return F.array(*[F.concat_ws("=", F.lit(name), value) for name, value in values.items()])
+    A null value is a category of its own.
+    """
+    name = F.lower(F.coalesce("station_name", F.lit("")))
+    words = F.array_distinct(F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0))
+    kinds = [F.concat_ws("=", F.lit(field), value) for field, value in categories.items()]
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_SLOTS)
+    tokenised = stations.withColumn("tokens", F.concat(F.array(*kinds), words))
+    return hashing.transform(tokenised).drop("tokens")

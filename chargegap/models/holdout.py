@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HELD_OUT_PERCENT = 20
 
+_PROBABILITY_STEPS = 2_000
+
 Quality = dict[str, float | None]
 
 
@@ -29,14 +30,25 @@ def accuracy(predictions: DataFrame, label: str, predicted: str) -> Quality:
 
 
 def ranking_quality(predictions: DataFrame, label: str, probability: str) -> Quality:
-    """The held-out area under the ROC curve, and mean probability beside the true share."""
-    held_out = predictions.where("held_out").withColumn(label, F.col(label).cast("double"))
-    figures = held_out.agg(
-        F.count("*").alias("held_out"),
-        F.avg(label).alias("true_share"),
-        F.avg(probability).alias("mean_probability"),
-    ).first()
-    has_both_classes = figures.true_share not in (None, 0, 1)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability, labelCol=label)
-    area = evaluator.evaluate(held_out) if has_both_classes else None
-    return figures.asDict() | {"area_under_roc": area}
+    """The held-out area under the ROC curve, and mean probability beside the true share.
+
+    The curve is drawn through fixed steps of probability, which takes one pass and no sort.
+    """
+    steps = (
+        predictions.where("held_out")
+        .groupBy(F.floor(F.col(probability) * _PROBABILITY_STEPS))
+        .agg(F.count_if(label), F.count_if(~F.col(label)), F.sum(probability))
+    )
+    positives = negatives = expected = ordered_pairs = 0
+    for _, true_cases, false_cases, probabilities in sorted(steps.collect()):
+        ordered_pairs += true_cases * (negatives + false_cases / 2)
+        positives += true_cases
+        negatives += false_cases
+        expected += probabilities
+    total, pairs = positives + negatives, positives * negatives
+    return {
+        "held_out": total,
+        "true_share": positives / total if total else None,
+        "mean_probability": expected / total if total else None,
+        "area_under_roc": ordered_pairs / pairs if pairs else None,
+    }

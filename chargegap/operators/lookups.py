@@ -12,17 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 SMALL_TABLE_ROWS = 100_000
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
     """A DataFrame of a few tuples, handed over as Arrow so that no Python worker starts."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    if not records:
+    columns = [pa.array(values) for values in zip(*rows, strict=True)]
+    if not columns:
         return empty_frame(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.table(columns, names=schema.names), schema)
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:

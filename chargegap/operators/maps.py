@@ -12,6 +12,8 @@ from chargegap.functions.metrics import dcfc_share, port_sums, station_ports
 from chargegap.operators.ranking import ascending, top_per_group
 from chargegap.schemas import DCFC, LEVEL2, SITE_COLUMNS
 
+SAMPLE_PER_CELL = 100
+
 _SAMPLED_COLUMNS = ("id", "latitude", "longitude", LEVEL2, DCFC)
 
 
@@ -36,7 +38,7 @@ def grid_cells(points: DataFrame, zoom_levels: Sequence[int] = (1, 10, 100)) ->
     )
 
 
-def sample_points(points: DataFrame, per_cell: int = 100, seed: int = 0) -> DataFrame:
+def sample_points(points: DataFrame, per_cell: int = SAMPLE_PER_CELL, seed: int = 0) -> DataFrame:
     """Up to ``per_cell`` different stations of each one-degree cell, weighted to stand for all.
 
     Sampling cell by cell keeps thinly served areas on the map. The rows with the smallest

@@ -15,6 +15,7 @@ from chargegap.operators.ranking import ascending, top_per_group
 from chargegap.operators.shortlists import is_upgrade_candidate
 from chargegap.schemas import DOUBLE, INT, LEVEL2, LONG, TEXT, table
 
+LOTS = 100
 ALLOCATION = table(
     round_no=INT, county=TEXT, siting_score=DOUBLE, added_ports=LONG, ports_after=LONG
 )
@@ -60,7 +61,7 @@ def expected_ports(fleets: DataFrame) -> DataFrame:
 
 def allocate_budget(
     fleets: DataFrame,
-    lots: int = 100,
+    lots: int = LOTS,
     lot_size: int | None = None,
     weights: SitingWeights = SitingWeights(),
 ) -> DataFrame:

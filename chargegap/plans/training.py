@@ -8,7 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chargegap import schemas
-from chargegap.models import county_locator, dcfc_propensity, facility_type
+from chargegap.models import county_locator, dcfc_propensity, facility_type, holdout
+from chargegap.models.base import Model
 from chargegap.models.county_locator import CountyLocator
 from chargegap.models.dcfc_propensity import DcfcPropensity
 from chargegap.models.facility_type import FacilityClassifier
@@ -17,8 +18,6 @@ from chargegap.sources import filesystem, scratch, tables
 
 log = logging.getLogger(__name__)
 
-Model = CountyLocator | DcfcPropensity | FacilityClassifier
-
 _MODEL_TYPES = {kind.__name__: kind for kind in (CountyLocator, DcfcPropensity, FacilityClassifier)}
 
 
@@ -31,26 +30,45 @@ def train_county_locator(
         tables.read_table(spark, crosswalk, schemas.ZIP_CROSSWALK),
         tables.read_table(spark, counties, schemas.COUNTIES),
     )
-    return _train(CountyLocator, examples, output)
+    return train(CountyLocator, examples, output)
 
 
 def train_dcfc_propensity(spark: SparkSession, raw_stations: str, output: str) -> DataFrame:
     """Learn which kinds of sites have fast ports, and return every station's probability."""
     examples = dcfc_propensity.labelled_stations(_stations(spark, raw_stations))
-    return _train(DcfcPropensity, examples, output).drop(*dcfc_propensity.FIELDS)
+    return train(DcfcPropensity, examples, output)
 
 
 def train_facility_classifier(spark: SparkSession, raw_stations: str, output: str) -> DataFrame:
     """Learn the kind of host from station names, and return every station's prediction."""
     examples = facility_type.labelled_stations(_stations(spark, raw_stations))
-    return _train(FacilityClassifier, examples, output).drop(*facility_type.FIELDS)
+    return train(FacilityClassifier, examples, output)
+
+
+def train(kind: type[Model], examples: DataFrame, output: str) -> DataFrame:
+    """Save a ``model`` and its ``report.json``, and return its predictions for all examples.
+
+    The model never sees a held-out example.
+    """
+    spark, location = examples.sparkSession, filesystem.child(output, "model")
+    examples = scratch.checkpoint(examples)
+    training = holdout.training_rows(examples, kind.label)
+    if training.isEmpty():
+        log.warning("no labelled examples, so no %s was trained", kind.__name__)
+        return kind.guess(examples).drop("features")
+    kind.train(training, location)
+    predictions = kind.load(spark, location).predict(examples).drop("features")
+    report = json.dumps({"model": kind.__name__, **kind.quality(predictions)})
+    filesystem.write_text(spark, filesystem.child(output, "report.json"), report)
+    log.info("trained %s", report)
+    return predictions
 
 
 def score_stations(spark: SparkSession, model: str, raw_stations: str) -> DataFrame:
     """Clean new stations and add the prediction of the model that a training job saved."""
     kind = _MODEL_TYPES[read_report(spark, model)["model"]]
     saved = kind.load(spark, filesystem.child(model, "model"))
-    return saved.predict(_stations(spark, raw_stations))
+    return saved.predict(kind.prepare(_stations(spark, raw_stations))).drop("features")
 
 
 def read_report(spark: SparkSession, model: str) -> dict:
@@ -63,12 +81,3 @@ def read_report(spark: SparkSession, model: str) -> dict:
 
 def _stations(spark: SparkSession, location: str) -> DataFrame:
     return clean_stations(tables.read_raw_stations(spark, location))
-
-
-def _train(kind: type[Model], examples: DataFrame, output: str) -> DataFrame:
-    examples = scratch.checkpoint(examples)
-    predictions = kind.train(examples, filesystem.child(output, "model")).predict(examples)
-    report = json.dumps({"model": kind.__name__, **kind.quality(predictions)})
-    filesystem.write_text(examples.sparkSession, filesystem.child(output, "report.json"), report)
-    log.info("trained %s", report)
-    return predictions

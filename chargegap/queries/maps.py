@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargegap.functions.geo import BoundingBox
 from chargegap.operators import gap_cells, hubs, maps, nearest, sites
 from chargegap.queries import sql_text as sql
 from chargegap.queries.stations import STATIONS_CLEAN_SQL, stations_clean
 from chargegap.schemas import SITE_COLUMNS
 
 
-def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_points(
+    spark: SparkSession, data_dir: str, *, box: BoundingBox = BoundingBox()
+) -> DataFrame:
     """The stations inside the state's bounding box."""
-    return maps.map_points(stations_clean(spark, data_dir))
+    return maps.map_points(stations_clean(spark, data_dir), box)
 
 
 def map_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +23,11 @@ def map_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.grid_cells(map_points(spark, data_dir))
 
 
-def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_point_sample(
+    spark: SparkSession, data_dir: str, *, per_cell: int = maps.SAMPLE_PER_CELL, seed: int = 0
+) -> DataFrame:
     """A weighted sample small enough to draw, which keeps thinly served areas visible."""
-    return maps.sample_points(map_points(spark, data_dir))
+    return maps.sample_points(map_points(spark, data_dir), per_cell, seed)
 
 
 def nearest_dcfc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegap.operators import shortlists, summaries, watchlist
+from chargegap.operators.shortlists import Thresholds
 from chargegap.plans import publishing, reports
 from chargegap.queries import sql_text as sql
 from chargegap.queries.stations import (
@@ -28,24 +29,36 @@ def regions_without_dcfc(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlists.regions_without_dcfc(region_summary(spark, data_dir))
 
 
-def regions_low_dcfc_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def regions_low_dcfc_share(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_ports: int = Thresholds.min_region_ports,
+    max_share: float = Thresholds.max_dcfc_share,
+) -> DataFrame:
     """The regions with at least 50 ports of which some, but at most a fifth, are fast."""
-    return shortlists.regions_low_dcfc_share(region_summary(spark, data_dir))
+    return shortlists.regions_low_dcfc_share(region_summary(spark, data_dir), min_ports, max_share)
 
 
-def stations_level2_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def stations_level2_only(
+    spark: SparkSession, data_dir: str, *, min_level2_ports: int = Thresholds.min_level2_ports
+) -> DataFrame:
     """The stations with eight or more Level 2 ports and no fast one, as sites to upgrade."""
-    return shortlists.stations_level2_only(stations_clean(spark, data_dir))
+    return shortlists.stations_level2_only(stations_clean(spark, data_dir), min_level2_ports)
 
 
-def top_stations_by_dcfc(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stations_by_dcfc(
+    spark: SparkSession, data_dir: str, *, top_n: int = Thresholds.list_length
+) -> DataFrame:
     """The 200 stations with the most fast ports."""
-    return shortlists.top_stations_by_dcfc(stations_clean(spark, data_dir))
+    return shortlists.top_stations_by_dcfc(stations_clean(spark, data_dir), top_n)
 
 
-def top_stations_by_total_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stations_by_total_ports(
+    spark: SparkSession, data_dir: str, *, top_n: int = Thresholds.list_length
+) -> DataFrame:
     """The 200 stations with the most ports of both kinds."""
-    return shortlists.top_stations_by_total_ports(stations_clean(spark, data_dir))
+    return shortlists.top_stations_by_total_ports(stations_clean(spark, data_dir), top_n)
 
 
 def county_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +91,11 @@ def busy_watchlist_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return written["busy_watchlist"].table
 
 
-def busy_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def busy_top_stations(
+    spark: SparkSession, data_dir: str, *, top_n: int = watchlist.TOP_STATIONS
+) -> DataFrame:
     """The 25 stations most likely to be busy."""
-    return watchlist.busiest(_watchlist(spark, data_dir))
+    return watchlist.busiest(_watchlist(spark, data_dir), top_n)
 
 
 def busy_top_per_county(spark: SparkSession, data_dir: str) -> DataFrame:

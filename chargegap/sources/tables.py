@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,14 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Unless the header is checked, a file with other columns is silently read by position.
-_READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}}
+_READ_OPTIONS = {
+    # Unless the header is checked, a file with other columns is silently read by position.
+    "csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False},
+    "json": {"primitivesAsString": True},
+}
 _WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "emptyValue": ""}}
 
-_FORMAT_OF_SUFFIX = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl": "json"}
+_FORMAT_OF_SUFFIX = {".parquet": "parquet", ".csv": "csv", ".json": "json", ".jsonl": "json"}
 
 
 def input_location(data_dir: str, name: str) -> str:
@@ -134,18 +138,17 @@ def replace_partitions(
             frame.drop(column).limit(0).write.parquet(folder, mode="overwrite")
 
 
-def format_of(spark: SparkSession, location: str) -> str:
-    """The format named by the location's suffix, else by that of a file in it, else Parquet."""
+def format_of(spark: SparkSession, location: str, default: str = "parquet") -> str:
+    """The format named by the location's suffix, or else by that of a file in it."""
     return (
         _format_of_name(location)
         or _format_of_name(filesystem.first_data_file(spark, location) or "")
-        or "parquet"
+        or default
     )
 
 
 def _format_of_name(location: str) -> str | None:
-    name = str(location).rstrip("/").lower().removesuffix(".gz")
-    return _FORMAT_OF_SUFFIX.get(name.rpartition(".")[2])
+    return _FORMAT_OF_SUFFIX.get(PurePosixPath(str(location).lower().removesuffix(".gz")).suffix)
 
 
 def _cast(value: Column, source: T.DataType, target: T.DataType) -> Column:

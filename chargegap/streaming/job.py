@@ -27,11 +27,13 @@ class Pace:
     """How a stream takes in files.
 
     With an ``interval`` such as "1 minute" it keeps running; without one it stops once it has
-    caught up. A micro-batch holds up to ``files_per_batch`` files, or else all that wait.
+    caught up. A backlog is cut into micro-batches of ``files_per_batch`` files if that is given,
+    and of about ``bytes_per_batch`` otherwise.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int = 64 * 2**30
 
 
 class StreamJob(ABC):
@@ -85,6 +87,8 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(self.source_schema)
         if pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
         if filesystem.is_file(self.spark, source):
             # The file source takes a folder or a pattern, but no plain file name.
             folder, slash, name = source.rpartition("/")

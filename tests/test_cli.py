@@ -25,8 +25,8 @@ def test_queries_are_listed(capsys):
 
 
 def test_a_query_can_be_saved(run, small_data, tmp_path):
-    run(f"query siting_top_counties --data-dir {small_data} --save {tmp_path}/top.csv")
-    assert [int(row["rank"]) for row in read_csv_folder(tmp_path / "top.csv")] == [*range(1, 11)]
+    run(f"query siting_top_counties --data-dir {small_data} --top-n 25 --save {tmp_path}/top.csv")
+    assert [int(row["rank"]) for row in read_csv_folder(tmp_path / "top.csv")] == [*range(1, 26)]
 
 
 def test_saving_never_replaces_what_is_there(run, small_data, tmp_path):

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from chargegap import schemas
 from chargegap.models import county_locator, dcfc_propensity, facility_type
 from chargegap.plans import training
-from chargegap.queries.stations import stations_clean
+from chargegap.queries.stations import STATIONS_CLEAN_SQL, stations_clean
 from chargegap.sources.tables import load_geography
-from tests.builders import cleaned, station, write_parquet
-from tests.comparing import assert_same_rows
+from tests.builders import station, write_parquet
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -93,7 +93,7 @@ def test_held_out_labels_have_no_influence(spark, small_data, tmp_path, model, l
         label, F.when(F.col("held_out"), false_label).otherwise(F.col(label))
     )
     honest, misled = (
-        model.train(rows, str(tmp_path / name)).predict(rows).drop(label)
+        training.train(model, rows, str(tmp_path / name)).drop(label)
         for name, rows in (("honest", examples), ("misled", falsified))
     )
     assert_same_rows(misled, honest)
@@ -101,11 +101,32 @@ def test_held_out_labels_have_no_influence(spark, small_data, tmp_path, model, l
 
 @pytest.mark.parametrize("dcfc", [0, 1])
 def test_one_kind_of_station_is_enough_to_train_on(spark, tmp_path, dcfc):
-    stations = cleaned(spark, [station(n, 2, dcfc, facility_type="PARK") for n in range(20)])
-    fast = dcfc_propensity.labelled_stations(stations)
-    scored = dcfc_propensity.DcfcPropensity.train(fast, str(tmp_path / "fast")).predict(fast)
+    rows = [station(n, 2, dcfc, facility_type="PARK") for n in range(20)]
+    raw = write_parquet(tmp_path / "raw.parquet", schemas.RAW_STATIONS, rows)
+    scored = training.train_dcfc_propensity(spark, raw, str(tmp_path / "fast"))
     assert {round(row.probability) for row in scored.collect()} == {dcfc}
-    assert dcfc_propensity.DcfcPropensity.quality(scored)["area_under_roc"] is None
-    hosts = facility_type.labelled_stations(stations)
-    typed = facility_type.FacilityClassifier.train(hosts, str(tmp_path / "hosts")).predict(hosts)
+    assert training.read_report(spark, str(tmp_path / "fast"))["area_under_roc"] is None
+    typed = training.train_facility_classifier(spark, raw, str(tmp_path / "hosts"))
     assert {row.predicted_type for row in typed.collect()} == {"PARK"}
+
+
+def test_labels_come_from_all_rows_of_a_station_or_position(spark, odd_data):
+    stations, geography = stations_clean(spark, odd_data), load_geography(spark, odd_data)
+    with_id = f"({STATIONS_CLEAN_SQL}) WHERE id IS NOT NULL"
+    stated = {
+        f"SELECT id, min(facility_type) AS known_type FROM {with_id} GROUP BY id": (
+            facility_type.labelled_stations(stations)
+        ),
+        f"SELECT id, max(ev_dc_fast_num) > 0 AS has_dcfc FROM {with_id} GROUP BY id": (
+            dcfc_propensity.labelled_stations(stations)
+        ),
+        f"""SELECT latitude, longitude,
+                   if(count(DISTINCT counties.county) = 1, max(counties.county), NULL) known_county
+            FROM ({STATIONS_CLEAN_SQL}) LEFT JOIN zip_crosswalk USING (zip)
+            LEFT JOIN counties USING (county_fips)
+            WHERE latitude BETWEEN 32 AND 42 AND longitude BETWEEN -125 AND -114 GROUP BY ALL""": (
+            county_locator.labelled_points(stations, *geography)
+        ),
+    }
+    for statement, examples in stated.items():
+        assert_matches_sql(examples.drop("features", "held_out"), statement, odd_data)

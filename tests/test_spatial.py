@@ -249,3 +249,24 @@ def test_relisted_stations_are_matched_and_neighbours_are_not(spark):
     expected = [(name, "a2", 4, 6 if name == "a2" else 0) for name in ("a1", "a2", "a3", None)]
     expected += [(row["id"], row["id"], 1, 2) for row in rows[5:]]
     assert_same_rows(matched.select("id", "entity_id", "listings", "counted_ports"), expected)
+
+
+def test_entities_are_the_chains_that_comparing_all_listings_finds(spark):
+    rng = random.Random(7)
+    # Made-up names: these words differ in 1 to 4 letters, and only 1 is a slip.
+    spellings = ["ferndale", "farndale", "farndile", "karndile", "karndilo"]
+    places = scatter(rng, 400, 41.98, -124.5, 1_500)
+    names = [(rng.randrange(5), rng.randrange(2)) for _ in places]
+    rows = [
+        station(n, station_name=f"{spellings[word]} #{number}", latitude=north, longitude=east)
+        for n, ((word, number), (north, east)) in enumerate(zip(names, places))
+    ]
+    links = [
+        (a, b)
+        for a, b in np.argwhere(distances_km(places, places) <= 0.1).tolist()
+        if abs(names[a][0] - names[b][0]) <= 1 and names[a][1] == names[b][1]
+    ]
+    found = defaultdict(set)
+    for listing in sites.match_entities(cleaned(spark, rows)).collect():
+        found[listing.entity_id].add(int(listing.id))
+    assert set(map(frozenset, found.values())) == groups_of(len(rows), links)

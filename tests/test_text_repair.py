@@ -128,6 +128,29 @@ def test_opening_hours_are_read(spark):
     assert {row[0]: row[1:] for row in rows_of(access.schedules(texts))} == expected
 
 
+def test_written_out_schedules_read_back_exactly(spark):
+    rng = random.Random(2)
+    names = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+    def clock(hour):
+        return rng.choice((f"{hour % 24:02}:00", f"{(hour - 1) % 12 + 1}{'ap'[hour // 12 % 2]}m"))
+
+    expected = {}
+    for _ in range(300):
+        clauses, open_hours = [], set()
+        for _ in range(rng.randrange(1, 4)):
+            first, start = rng.randrange(7), rng.randrange(24)
+            last, end = first + rng.randrange(7), start + rng.randrange(1, 24)
+            dash, letters = rng.choice(("-", " – ", " to ")), rng.choice((3, 9))
+            days = dash.join(names[day % 7][:letters] for day in sorted({first, last}))
+            clauses.append(f"{days} {clock(start)}{dash}{clock(end)}")
+            open_hours |= hours(range(first, last + 1), start, end)
+        expected[rng.choice(("; ", "\n", ", ")).join(clauses)] = ("public", sorted(open_hours))
+
+    texts = tuples(spark, "access_days_time string", [(text,) for text in expected])
+    assert {row[0]: row[1:] for row in rows_of(access.schedules(texts))} == expected
+
+
 def test_ports_are_open_closed_restricted_or_unknown_in_each_hour(spark):
     texts = ["24/7", "Mon 8am-9am", "Guests only", None]
     rows = [station(n, 10**n, 1, access_days_time=text, city=None) for n, text in enumerate(texts)]
