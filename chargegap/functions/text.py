@@ -30,12 +30,6 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 _UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _TIDY_NAME = r"\A[A-ZÀ-Ö][a-zà-ö]*+(?:[ .'-][A-Z][a-zà-ö]*+)*+\z"
 
@@ -52,7 +46,7 @@ def null_if_missing(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space; ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?sU)\A\s*+(.*\S)?", 1)
 
 
 def name_key(text: Column) -> Column:

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing text costs far more than opening a file, so even small inputs are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every delivery, which is more than the executors' heaps should hold.
     "spark.sql.streaming.stateStore.providerClass": (
