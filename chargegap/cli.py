@@ -39,6 +39,7 @@ JOBS = {
     "opportunity-lists": reports.opportunity_lists,
     "county-siting": reports.county_siting,
     "busy-watchlist": reports.busy_watchlist,
+    "sql": reports.query_stations,
     "scan-station-files": intake.scan_station_files,
     "check-station-files": intake.check_station_files,
     "load-demand-files": intake.load_demand_files,
@@ -152,7 +153,7 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
         elif parameter.default is parameter.empty:
-            parser.add_argument(flag, required=True, metavar="LOCATION")
+            parser.add_argument(flag, required=True)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         elif typing.get_origin(kind) is Sequence:

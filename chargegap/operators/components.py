@@ -12,6 +12,11 @@ from chargegap.schemas import LONG, table
 from chargegap.sources import scratch
 
 
+def as_nodes(frame: DataFrame) -> DataFrame:
+    """The rows with a ``node`` number, stored so that the numbers never change."""
+    return scratch.store(frame.withColumn("node", F.monotonically_increasing_id()), "nodes")
+
+
 def with_components(
     nodes: DataFrame, links: DataFrame, max_remainder: int = SMALL_TABLE_ROWS
 ) -> DataFrame:
@@ -23,22 +28,23 @@ def with_components(
     would be all overhead, so at most ``max_remainder`` remaining links are settled in memory.
     """
     renamings = [nodes.withColumn("component", F.col("node"))]
-    links, remaining = scratch.store(_without_loops_and_repeats(links), "links")
+    links, remaining = _stored_simply(links)
     while remaining > max_remainder:
         renaming = _lowest_neighbours(links, seed=len(renamings))
         renamings.append(renaming)
         for end in ("a", "b"):
             renamed = links.join(renaming.withColumnRenamed("node", end), end)
             links = renamed.drop(end).withColumnRenamed("component", end)
-        links, remaining = scratch.store(_without_loops_and_repeats(links), "links")
+        links, remaining = _stored_simply(links)
     if remaining:
         renamings.append(_settled(links))
     return reduce(_preceded_by, reversed(renamings))
 
 
-def _without_loops_and_repeats(links: DataFrame) -> DataFrame:
+def _stored_simply(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links without loops or repeats, stored, and their number."""
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where("a != b").distinct()
+    return scratch.store_and_count(ordered.where("a != b").distinct(), "links")
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:

@@ -41,7 +41,8 @@ def zip_totals(stations: DataFrame, *keys: str) -> DataFrame:
 def locate(stations: DataFrame, crosswalk: DataFrame, counties: DataFrame) -> DataFrame:
     """Each station once per crosswalk row of its ZIP, with that row's county in place of its own.
 
-    A station without a match stays, with a null county.
+    A station without a match stays, with a null county. While the two lookups are under Spark's
+    broadcast threshold no station is shuffled; beyond it, adaptive execution splits hot ZIPs.
     """
     return (
         stations.drop("county")

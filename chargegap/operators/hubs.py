@@ -43,7 +43,7 @@ def cluster_hubs(
     hub is empty, so there are fewer only if there are fewer different positions.
     """
     lacking = points.where((F.col(DCFC) == 0) & (F.col(LEVEL2) > 0))
-    stations, count = scratch.store(
+    stations, count = scratch.store_and_count(
         lacking.select(*_COORDINATES, F.col(LEVEL2).alias("weight")), "hub-stations"
     )
     if count == 0:

@@ -45,7 +45,7 @@ def nearest_distances(
     Both tables have ``latitude`` and ``longitude``. Without targets the distance is null.
     """
     keys = origins.columns
-    targets, target_count = scratch.store(_indexed(targets), "targets")
+    targets, target_count = scratch.store_and_count(_indexed(targets), "targets")
     if target_count == 0:
         return origins.distinct().withColumn("distance_km", F.lit(None).cast("double"))
 

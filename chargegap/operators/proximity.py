@@ -44,7 +44,7 @@ def nearby_links(
     pairs = _neighbours(cells, within, cells_per_degree)
     is_small = F.col("comparisons") <= max_comparisons
     while True:
-        pairs, _ = scratch.store(_judged(pairs, reach), "cell-pairs")
+        pairs = scratch.store(_judged(pairs, reach), "cell-pairs")
         linked, undecided = pairs.where("linked").select("a", "b"), pairs.where("NOT linked")
         links += [linked, _compared(undecided.where(is_small), members, reach)]
         crowded = undecided.where(~is_small)
@@ -53,7 +53,7 @@ def nearby_links(
         crowded = crowded.join(linked, ["a", "b"], "left_anti")
         involved = crowded.select(F.explode(F.array("one_leader", "other_leader")).alias("parent"))
         points = members.withColumnRenamed("leader", "parent").join(involved, "parent", "left_semi")
-        points, _ = scratch.store(points, "crowded-points")
+        points = scratch.store(points, "crowded-points")
         cells_per_degree *= _SPLIT
         cells, members = _into_cells(points, ["parent"], cells_per_degree)
         pairs = _split(crowded, cells)

@@ -1,24 +1,13 @@
-"""Merging what the feed lists separately: stations on one lot, and one station under many ids."""
+"""Merging the stations that the feed lists separately on one lot."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegap.functions import spelling
-from chargegap.functions.geo import CELL, KM_PER_DEGREE, BoundingBox
-from chargegap.functions.metrics import BusyWeights, port_sums, station_ports
-from chargegap.operators import maps
-from chargegap.operators.components import with_components
-from chargegap.operators.name_blocks import with_name_blocks
+from chargegap.functions.metrics import BusyWeights, port_sums
+from chargegap.operators.components import as_nodes, with_components
 from chargegap.operators.proximity import nearby_links
-from chargegap.operators.ranking import ascending, top_per_group
-from chargegap.schemas import DCFC, LEVEL2
-from chargegap.sources import scratch
-
-_LISTING_COLUMNS = ("station_name", "latitude", "longitude", LEVEL2, DCFC)
 
 
 def colocated_sites(
@@ -28,7 +17,7 @@ def colocated_sites(
 
     A site is placed at its southernmost station and scored on all its ports.
     """
-    spots = _numbered(
+    spots = as_nodes(
         points.distinct()
         .groupBy("latitude", "longitude")
         .agg(F.count("*").alias("stations"), *port_sums())
@@ -44,88 +33,3 @@ def colocated_sites(
         .select("anchor.*", *sums)
         .withColumn("likely_busy_score", weights.score(F.col("level2_ports"), F.col("dcfc_ports")))
     )
-
-
-def match_entities(
-    stations: DataFrame, radius_m: float = 100.0, box: BoundingBox = BoundingBox()
-) -> DataFrame:
-    """One row per listing, with the physical station (``entity_id``) that it stands for.
-
-    Two listings are one station if they lie within the radius and their names agree up to case,
-    accents, punctuation, words like "the" and one typing slip. Numbers and lone letters must
-    agree, since "#2" and "#3" are neighbours on a lot. Listings without a name or outside the
-    box match nothing. The listing with the most ports is primary: it names the entity and alone
-    has ``counted_ports``, so their sum counts each physical station once.
-    """
-    listings = _numbered(_listings(stations))
-    suspects = _suspects(listings, radius_m / 1000, box)
-    blocks, _ = scratch.store(
-        with_name_blocks(suspects.drop("precedence"), "letters", ["marks"]), "name-blocks"
-    )
-    links = nearby_links(blocks, radius_m / 1000, ["name_block"])
-    grouped = scratch.checkpoint(with_components(suspects.select("node", "precedence"), links))
-    entities = grouped.groupBy("component").agg(
-        F.min("precedence")["listing_id"].alias("entity_id"), F.count("*").alias("listings")
-    )
-    merged, _ = scratch.store(
-        grouped.drop("precedence").join(entities.where("listings > 1"), "component"), "entities"
-    )
-    entity_id = F.coalesce("entity_id", "listing_id")
-    is_primary = F.col("listing_id") == entity_id
-    return listings.join(merged, "node", "left").select(
-        entity_id.alias("entity_id"),
-        "id",
-        "station_name",
-        "latitude",
-        "longitude",
-        F.col(LEVEL2).alias("level2_ports"),
-        F.col(DCFC).alias("dcfc_ports"),
-        F.coalesce("listings", F.lit(1)).alias("listings"),
-        is_primary.alias("is_primary"),
-        F.when(is_primary, station_ports()).otherwise(0).alias("counted_ports"),
-    )
-
-
-def _numbered(frame: DataFrame) -> DataFrame:
-    """The rows with a ``node`` number, stored so that the numbers never change."""
-    stored, _ = scratch.store(frame.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    return stored
-
-
-def _listings(stations: DataFrame) -> DataFrame:
-    """Each id's row with the most ports; a row without an id is known by a hash of its values."""
-    stand_in = F.concat(F.lit("no-id-"), F.hex(F.xxhash64(*_LISTING_COLUMNS)))
-    rows = stations.select(F.coalesce("id", stand_in).alias("listing_id"), "id", *_LISTING_COLUMNS)
-    order = [station_ports().desc(), *ascending(*_LISTING_COLUMNS)]
-    return top_per_group(rows, ["listing_id"], order, 1).drop("rank")
-
-
-def _suspects(listings: DataFrame, radius_km: float, box: BoundingBox) -> DataFrame:
-    """The listings that have a neighbour with half the same name; all others match nothing.
-
-    This takes four keys per listing where the full comparison takes three per letter.
-    """
-    name = F.col("station_name")
-    named = scratch.checkpoint(
-        maps.inside(listings, box).select(
-            "node",
-            "latitude",
-            "longitude",
-            spelling.bare(spelling.without_fillers(name)).alias("letters"),
-            F.xxhash64(spelling.designators(name)).alias("marks"),
-            F.struct(-station_ports(), F.col("id").isNull(), "listing_id").alias("precedence"),
-        )
-    )
-    # Two points within the radius both touch the cell that holds the spot midway between them.
-    poleward = math.radians(max(abs(box.south), abs(box.north)))
-    margin = 0.51 * radius_km / KM_PER_DEGREE / math.cos(poleward)
-    visits = named.where(F.col("letters") != "")
-    for axis, coordinate in zip(CELL, ("latitude", "longitude")):
-        low, high = (F.floor((F.col(coordinate) + by) / (16 * margin)) for by in (-margin, margin))
-        visits = visits.withColumn(axis, F.explode(F.sequence(low, high)))
-    visits = visits.withColumn("part", F.explode(spelling.outer_parts(F.col("letters")))).select(
-        "node", F.xxhash64("part", "marks", *CELL).alias("meeting")
-    )
-    meetings, _ = scratch.store(visits.groupBy("meeting").count().where("count > 1"), "meetings")
-    met = visits.join(meetings, "meeting", "left_semi").select("node").distinct()
-    return scratch.checkpoint(named.join(met, "node", "left_semi"))

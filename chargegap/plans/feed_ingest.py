@@ -14,8 +14,6 @@ from chargegap.sources.feed import FeedScope
 
 log = logging.getLogger(__name__)
 
-PAGE_COLUMNS = ("page_id", "snapshot_id", "body")
-
 
 def ingest_pages(
     spark: SparkSession, pages: str, output: str, scope: FeedScope = FeedScope()
@@ -26,7 +24,7 @@ def ingest_pages(
     with every field of the kept stations, ``raw_stations.csv`` with the 17 station columns, and
     ``unreadable_pages.parquet``. A rerun replaces all four.
     """
-    landed = tables.read_table(spark, pages, schemas.FEED_PAGES, PAGE_COLUMNS)
+    landed = feed.read_responses(spark, pages, "snapshot_id", "page_id")
     parsed = tables.write_table(
         feed.parse_pages(landed, scope, verbatim=True),
         publishing.output_location(output, "parsed_pages"),
@@ -50,7 +48,7 @@ def ingest_pages(
 
 def record_freshness(spark: SparkSession, snapshots: str, output: str) -> DataFrame:
     """Save the readable freshness documents as JSON Lines, and return each snapshot's time."""
-    documents = tables.read_table(spark, snapshots, schemas.FEED_SNAPSHOTS, ["snapshot_id", "body"])
+    documents = feed.read_responses(spark, snapshots, "snapshot_id")
     tables.write_documents(
         feed.freshness_documents(documents), filesystem.child(output, "freshness.json")
     )

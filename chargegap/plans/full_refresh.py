@@ -15,7 +15,6 @@ from chargegap.functions.metrics import BusyWeights, SitingWeights
 from chargegap.operators import cleaning, history, shortlists, siting, watchlist
 from chargegap.operators.shortlists import Thresholds
 from chargegap.plans import publishing, reports
-from chargegap.plans.feed_ingest import PAGE_COLUMNS
 from chargegap.plans.publishing import Progress, Written
 from chargegap.sources import feed, filesystem
 from chargegap.sources.feed import FeedScope
@@ -43,7 +42,7 @@ def full_refresh(
     ``keep_repeats`` is set. Started again after a stop, with the same inputs and options, the
     job writes only the unfinished tables; in every other case it replaces them all.
     """
-    landed = read_table(spark, pages, schemas.FEED_PAGES, PAGE_COLUMNS)
+    landed = feed.read_responses(spark, pages, "snapshot_id", "page_id")
     zips = read_table(spark, crosswalk, schemas.ZIP_CROSSWALK)
     names = read_table(spark, counties, schemas.COUNTIES)
     demand = read_table(spark, ev_counts, schemas.EV_COUNTS, loose_header=True)

@@ -1,7 +1,7 @@
-"""The five reporting jobs. The first stores the tables that the other four read.
+"""The reporting jobs. ``station_kpis`` stores the tables that the others read.
 
-Each has a ``*_tables`` function that declares its outputs, which the full refresh shares, and
-an entry point that reads the inputs and replaces the outputs in a folder.
+Each entry point reads its inputs and replaces its outputs in a folder. The ``*_tables``
+functions declare outputs that the full refresh writes too.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargegap import schemas
 from chargegap.functions.metrics import BusyWeights, SitingWeights
-from chargegap.operators import cleaning, shortlists, siting, summaries, watchlist
+from chargegap.operators import cleaning, shortlists, siting, sql_reports, summaries, watchlist
 from chargegap.operators.shortlists import Thresholds
 from chargegap.plans.publishing import Written, publish
 from chargegap.sources import scratch
@@ -113,3 +113,8 @@ def busy_watchlist(
         weights,
     )
     return publish(watchlist_tables(rows, top_n), output)
+
+
+def query_stations(spark: SparkSession, stations: str, statement: str) -> DataFrame:
+    """Run a SQL statement over the stored clean stations, offered as ``stations_ca``."""
+    return sql_reports.run_sql(read_clean_stations(spark, stations, required=()), statement)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargegap.functions.geo import BoundingBox
-from chargegap.operators import gap_cells, hubs, maps, nearest, sites
+from chargegap.operators import entities, gap_cells, hubs, maps, nearest, sites
 from chargegap.queries import sql_text as sql
 from chargegap.queries.stations import STATIONS_CLEAN_SQL, stations_clean
 from chargegap.schemas import SITE_COLUMNS
@@ -42,7 +42,7 @@ def colocated_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_entity_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The physical station behind each id, so that a relisted station's ports count once."""
-    return sites.match_entities(stations_clean(spark, data_dir))
+    return entities.match_entities(stations_clean(spark, data_dir))
 
 
 def dcfc_gap_cells(spark: SparkSession, data_dir: str) -> DataFrame:

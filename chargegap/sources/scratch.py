@@ -47,17 +47,22 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Write the frame as a scratch table; return that table and its number of rows.
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """Write the frame as a scratch table, and return that table.
 
     Unlike a checkpoint, a table has a measured size. Spark picks later joins by it, and size
     estimates don't compound from one pass of a loop to the next.
     """
     spark = frame.sparkSession
     location = new_folder(spark, label)
+    frame.write.parquet(location)
+    return spark.read.schema(frame.schema).parquet(location)
+
+
+def store_and_count(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """As ``store``, with the number of rows counted in the same pass."""
     seen = Observation()
-    frame.observe(seen, F.count("*").alias("rows")).write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location), seen.get["rows"]
+    return store(frame.observe(seen, F.count("*").alias("rows")), label), seen.get["rows"]
 
 
 def release(spark: SparkSession) -> None:

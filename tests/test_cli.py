@@ -1,5 +1,7 @@
 """The command line, run in the tests' session."""
 
+import shlex
+
 import pytest
 
 from chargegap import cli
@@ -9,7 +11,7 @@ from tests.builders import read_csv_folder
 @pytest.fixture
 def run(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
-    return lambda command: cli.main(command.split())
+    return lambda command: cli.main(shlex.split(command))
 
 
 @pytest.mark.parametrize("command", [*cli.JOBS, *cli.STREAMS, "query"])
@@ -45,6 +47,13 @@ def test_jobs_take_locations_and_weights(run, small_data, tmp_path):
     assert [float(row["likely_busy_score"]) - int(row["level2_ports"]) for row in top] == [0] * 3
 
 
+def test_sql_runs_over_stored_stations(run, tmp_path):
+    (tmp_path / "stations.csv").write_text("zip,ev_dc_fast_num\n00501,2\n00501,\n")
+    statement = "SELECT zip, avg(ev_dc_fast_num) AS fast FROM stations_ca GROUP BY zip"
+    run(f"sql --stations {tmp_path}/stations.csv --statement '{statement}' --save {tmp_path}/a.csv")
+    assert read_csv_folder(tmp_path / "a.csv") == [{"zip": "00501", "fast": "1.0"}]
+
+
 def test_streams_take_their_lookups_by_location(run, small_data, tmp_path, capsys):
     run(
         f"stream-siting-scores --source {small_data}/station_history.parquet --output {tmp_path}"

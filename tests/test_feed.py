@@ -52,6 +52,36 @@ def test_elements_that_are_no_objects_do_not_spoil_their_page(spark):
     assert feed_audits.field_drift(pages).count() == 6
 
 
+def test_a_damaged_page_is_unreadable_just_if_python_cannot_read_it(spark):
+    whole = f'{{"fuel_stations": [{{"id": 1.50, "x": [{{"y": "\\""}}, -2e3], {IN_SCOPE}}}],"n":1}}'
+    cuts = [(whole[:place], whole[place:]) for place in range(len(whole) + 1)]
+    bodies = [text for head, tail in cuts for text in (head, tail, head + tail[1:])]
+    bodies += [head + stray + tail for head, tail in cuts for stray in '[]{},"0.\n']
+
+    def is_readable(body):
+        try:
+            return isinstance(json.loads(body)["fuel_stations"], list)
+        except (ValueError, KeyError, TypeError):
+            return False
+
+    pages = frame(spark, schemas.FEED_PAGES, [page(n, body) for n, body in enumerate(bodies)])
+    for verbatim in (False, True):
+        unreadable = feed.unreadable_pages(feed.parse_pages(pages, verbatim=verbatim))
+        assert_same_rows(unreadable.select("body"), [[b] for b in bodies if not is_readable(b)])
+
+
+def test_pages_can_be_json_files(spark, tmp_path):
+    bodies = {"snapshot_id=7/page-012.json": [station("a")], "download.json": [station("b")]}
+    for name, listed in bodies.items():
+        file = tmp_path / "landed" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(page(0, listed)["body"].replace(", ", ",\n"))
+    records = feed_ingest.ingest_pages(spark, str(tmp_path / "landed"), str(tmp_path / "out"))
+    assert_same_rows(
+        records.selectExpr("id", "snapshot_id", "page_id = 12"), [("a", 7, True), ("b", 0, False)]
+    )
+
+
 def test_a_server_that_ignores_the_offset_is_noticed(spark):
     listed = [station(1), station(2)]
     offsets = {1: 0, 2: 0, 3: 2}

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from chargegap.operators import gap_cells, hubs, maps, nearest, sites
+from chargegap.operators import entities, gap_cells, hubs, maps, nearest
 from chargegap.operators.components import with_components
 from chargegap.operators.proximity import nearby_links
 from chargegap.queries import maps as map_queries
@@ -245,7 +245,7 @@ def test_relisted_stations_are_matched_and_neighbours_are_not(spark):
         station("lost", station_name="Depot", latitude=0, longitude=0),
         station("lost too", station_name="Depot", latitude=0, longitude=0),
     ]
-    matched = sites.match_entities(cleaned(spark, rows))
+    matched = entities.match_entities(cleaned(spark, rows))
     expected = [(name, "a2", 4, 6 if name == "a2" else 0) for name in ("a1", "a2", "a3", None)]
     expected += [(row["id"], row["id"], 1, 2) for row in rows[5:]]
     assert_same_rows(matched.select("id", "entity_id", "listings", "counted_ports"), expected)
@@ -267,6 +267,6 @@ def test_entities_are_the_chains_that_comparing_all_listings_finds(spark):
         if abs(names[a][0] - names[b][0]) <= 1 and names[a][1] == names[b][1]
     ]
     found = defaultdict(set)
-    for listing in sites.match_entities(cleaned(spark, rows)).collect():
+    for listing in entities.match_entities(cleaned(spark, rows)).collect():
         found[listing.entity_id].add(int(listing.id))
     assert set(map(frozenset, found.values())) == groups_of(len(rows), links)

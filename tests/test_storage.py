@@ -47,7 +47,7 @@ def test_a_writer_that_lost_its_place_is_stopped(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    stored, rows = scratch.store(spark.range(5), "numbers")
+    stored, rows = scratch.store_and_count(spark.range(5), "numbers")
     assert rows == stored.count() == 5
     assert all(spark.conf.get(scratch.CHECKPOINT_SETTING) in file for file in stored.inputFiles())
 
