@@ -18,9 +18,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chargegap.operators.lookups import broadcast_if_small
-from chargegap.sources import filesystem
+from chargegap.sources import filesystem, tables
 from chargegap.sources.versioned import VersionedTable
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -62,21 +64,31 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The published table as of the last finished micro-batch."""
 
-    def start(self, source: str, pace: Pace = Pace()) -> StreamingQuery:
-        """Start reading the file or folder ``source``, going on from the job's checkpoint."""
+    def start(self, source: str, pace: Pace = Pace(), export_csv: bool = False) -> StreamingQuery:
+        """Start reading the file or folder ``source``, going on from the job's checkpoint.
+
+        With ``export_csv`` every micro-batch also replaces ``latest.csv``, a copy of the whole
+        published table for dashboard tools.
+        """
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            self._process_cached(batch, batch_id)
+            if export_csv:
+                tables.write_table(self.result(), filesystem.child(self.output, "latest.csv"))
+
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
         return (
             self.prepare(self._read(str(source), pace))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", filesystem.child(self.output, "checkpoint"))
-            .foreachBatch(self._process_cached)
+            .foreachBatch(on_batch)
             .trigger(**trigger)
             .start()
         )
 
-    def run(self, source: str, pace: Pace = Pace()) -> DataFrame:
+    def run(self, source: str, pace: Pace = Pace(), export_csv: bool = False) -> DataFrame:
         """Run until the stream ends, and return the published table."""
-        self.start(source, pace).awaitTermination()
+        self.start(source, pace, export_csv).awaitTermination()
         return self.result()
 
     def table(self, name: str, schema: T.StructType, key: Sequence[str] = ()) -> VersionedTable:
@@ -84,7 +96,8 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, filesystem.child(self.output, name), schema, key)
 
     def _read(self, source: str, pace: Pace) -> DataFrame:
-        reader = self.spark.readStream.schema(self.source_schema)
+        # By default Spark skips a file whose date is a week behind the newest.
+        reader = self.spark.readStream.schema(self.source_schema).option("maxFileAge", "36500d")
         if pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
         else:
@@ -96,6 +109,9 @@ class StreamJob(ABC):
         return reader.parquet(source)
 
     def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch has a session of its own. Without this setting even a tiny batch would be
+        # cached, and then written, in as many pieces as there are shuffle partitions.
+        batch.sparkSession.conf.set(_COALESCE_CACHED, True)
         condensed = self.condense(batch, batch_id).persist()
         try:
             self.process(condensed, batch_id)
@@ -143,7 +159,7 @@ class TallyJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = stored_rows(self.tallies, batch, self.tallies.key, batch_id)
-        self.tallies.upsert(self._added_up(earlier.unionByName(batch)), batch_id)
+        self.tallies.upsert(self._added_up(earlier.unionByName(batch)).hint("rebalance"), batch_id)
 
     def _added_up(self, rows: DataFrame) -> DataFrame:
         figures = [

@@ -1,5 +1,6 @@
 """Streams must end at the batch result, however the input is cut up, repeated or interrupted."""
 
+import os
 import random
 from functools import partial
 
@@ -12,7 +13,7 @@ from chargegap.queries import streams
 from chargegap.sources.tables import load, load_geography
 from chargegap.streaming import feed, stations
 from chargegap.streaming.job import Pace
-from tests.builders import page, record, station, write_parquet
+from tests.builders import page, read_csv_folder, record, station, write_parquet
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 STATED_RESULTS = {
@@ -110,6 +111,16 @@ def test_a_late_record_changes_and_withdraws_alerts(spark, tmp_path):
     assert rows_of(job.run(landing)) == []
 
 
+def test_a_file_with_an_old_date_counts_and_reaches_the_csv_copy(spark, tmp_path):
+    landing, job = Landing(tmp_path / "in"), stations.RegionSummary(spark, tmp_path / "out")
+    landing.land(record(1, 1, "a", 4))
+    job.run(landing, export_csv=True)
+    landing.land(record(2, 1, "b", 3))
+    os.utime(landing.folder / "2.parquet", (1, 1))
+    job.run(landing, export_csv=True)
+    assert [row["ports_total"] for row in read_csv_folder(tmp_path / "out/latest.csv")] == ["7"]
+
+
 def test_unreadable_pages_are_set_aside_once(spark, tmp_path):
     landing = Landing(tmp_path / "in", schemas.FEED_PAGES)
     job = feed.FeedIngest(spark, tmp_path / "out")
