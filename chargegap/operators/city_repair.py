@@ -21,37 +21,27 @@ def city_repairs(
 ) -> DataFrame:
     """One row per cleaned city name, with the ``repaired_city`` it stands for and the ``repair``.
 
-    A name yields to a better-attested one that is used in the same ZIP or within a map cell or
-    so (about 10 km) of where it is itself most used; similar names of distant towns stay apart.
+    A name yields to a better-attested one if most of its locations share a ZIP with that one or
+    lie within a map cell or so (about 10 km) of it; similar names of distant towns stay apart.
     The repair is 'format' if the two differ only in spacing, punctuation, accents or a trailing
     state code, 'typo' if they are one slip apart and the other has ``min_support_ratio`` times
     as many locations, and otherwise 'none'. A name is never mapped to one that itself yields.
     """
     usage = scratch.checkpoint(_usage(stations, box))
-    names = scratch.checkpoint(_names(usage))
-    key, support = F.col("key"), F.col("support")
-    standing = F.struct((-support).alias("rarity"), F.length("city").alias("length"), "city", key)
-
-    # Only the best name per block and area is kept, so names are never paired with each other.
-    blocks = scratch.checkpoint(with_name_blocks(names.where(key != ""), "key"))
-    best_nearby = (
-        blocks.join(_surroundings(usage), "city")
-        .groupBy("name_block", "area")
-        .agg(F.min(standing).alias("town"))
-    )
-    is_format = F.col("town.key") == key
-    is_typo = -F.col("town.rarity") >= min_support_ratio * support
-    matches = scratch.checkpoint(
-        blocks.withColumn("area", F.explode("homes"))
-        .join(best_nearby, ["name_block", "area"])
-        .where((F.col("town") < standing) & (is_format | is_typo))
-        .select("city", "town")
+    names = scratch.checkpoint(
+        usage.where(F.col("city").isNotNull())
+        .groupBy("city")
+        .agg(*_sums("support", "station_rows", "ports_total"))
+        .withColumn("key", spelling.bare(F.regexp_replace("city", _STATE_SUFFIX, "")))
     )
+    is_format = F.col("town.key") == F.col("key")
+    is_typo = F.col("town.support") >= min_support_ratio * F.col("support")
+    matches = scratch.checkpoint(_better_names_nearby(names, usage).where(is_format | is_typo))
     yielding = matches.select(F.col("city").alias("yields"))
     towns = (
         matches.join(yielding, F.col("town.city") == F.col("yields"), "left_anti")
         .groupBy("city")
-        .agg(F.min("town").alias("town"))
+        .agg(F.max("town").alias("town"))
     )
     return names.join(towns, "city", "left").select(
         "city",
@@ -88,36 +78,38 @@ def _usage(stations: DataFrame, box: BoundingBox) -> DataFrame:
     )
 
 
-def _names(usage: DataFrame) -> DataFrame:
-    """Per city: its totals, its comparison ``key``, and the ZIP and cell where it is most used."""
-    cell = _cell_area(F.col("cell_y"), F.col("cell_x"))
-    homes = [
-        F.max(F.when(area.isNotNull(), F.struct("support", area.alias("area"))))["area"]
-        for area in (_zip_area(), cell)
-    ]
-    key = spelling.bare(F.regexp_replace("city", _STATE_SUFFIX, ""))
+def _better_names_nearby(names: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each name with every similar, better ``town`` that is near at least half of its locations.
+
+    Only the best name per block and area is on offer, so names are never paired with each other.
+    """
+    standing = F.struct("support", (-F.length("city")).alias("brevity"), "city", "key")
+    blocks = scratch.checkpoint(with_name_blocks(names.where(F.col("key") != ""), "key"))
+    surroundings = usage.select("city", F.explode(_areas(reach=1)).alias("area"))
+    best_nearby = (
+        blocks.join(surroundings.dropna().distinct(), "city")
+        .groupBy("name_block", "area")
+        .agg(F.max(standing).alias("town"))
+    )
+    spots = usage.select("city", _areas(reach=0).alias("spot"), F.col("support").alias("at_spot"))
     return (
-        usage.where(F.col("city").isNotNull())
-        .groupBy("city")
-        .agg(F.array(*homes).alias("homes"), *_sums("support", "station_rows", "ports_total"))
-        .withColumn("key", key)
+        blocks.join(spots, "city")
+        .withColumn("area", F.explode("spot"))
+        .join(best_nearby, ["name_block", "area"])
+        .where(F.col("town") > standing)
+        .select("city", "key", "support", "town", "spot", "at_spot")
+        .distinct()
+        .groupBy("city", "key", "support", "town")
+        .agg(F.sum("at_spot").alias("nearby"))
+        .where(2 * F.col("nearby") >= F.col("support"))
     )
 
 
-def _surroundings(usage: DataFrame) -> DataFrame:
-    """Each city with every ``area`` in which it is used: its ZIPs, its cells and those around."""
-    steps = (-1, 0, 1)
-    cells = [_cell_area(F.col("cell_y") + y, F.col("cell_x") + x) for y in steps for x in steps]
-    areas = usage.select("city", F.explode(F.array(_zip_area(), *cells)).alias("area"))
-    return areas.dropna().distinct()
-
-
-def _zip_area() -> Column:
-    return F.concat(F.lit("zip "), "zip")
-
-
-def _cell_area(y: Column, x: Column) -> Column:
-    return F.concat(F.lit("cell "), y.cast("string"), F.lit(" "), x.cast("string"))
+def _areas(reach: int) -> Column:
+    """Names for a usage row's ZIP, its cell and the cells up to ``reach`` around that."""
+    steps = range(-reach, reach + 1)
+    cells = [f"concat('cell ', cell_y + {y}, ' ', cell_x + {x})" for y in steps for x in steps]
+    return F.expr(f"array(concat('zip ', zip), {', '.join(cells)})")
 
 
 def _sums(*names: str) -> list[Column]:

@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegap.functions.geo import BoundingBox
@@ -54,7 +54,7 @@ def cluster_hubs(
     for passes in itertools.count():
         centres = np.unique(centres, axis=0)
         assigned = _assign(stations, centres, longitude_scale)
-        groups = _group_totals(assigned, "hub_no")
+        groups = _group_totals(assigned, ["hub_no"], F.expr("sum(weight * distance) AS cost"))
         means = groups[_COORDINATES].to_numpy()
         if passes >= _MAX_PASSES:
             # Positions closer than the rounding could keep the centres circling.
@@ -81,21 +81,17 @@ def _assign(stations: DataFrame, centres: np.ndarray, longitude_scale: float) ->
     )
 
 
-def _group_totals(stations: DataFrame, *keys: str) -> pd.DataFrame:
-    """Rows, weight, cost and mean position per hub or per cell of the fixed grid."""
+def _group_totals(stations: DataFrame, keys: list[str], *more: Column) -> pd.DataFrame:
+    """Rows, weight and mean position per hub or per cell of the fixed grid."""
     weight = F.col("weight")
     means = []
     for name in _COORDINATES:
         mean = F.round(F.sum(weight * F.col(name)) / F.sum(weight), _DECIMALS)
         # Clamping puts the centre of a single position exactly on it.
         means.append(F.greatest(F.min(name), F.least(F.max(name), mean)).alias(name))
-    totals = stations.groupBy(*keys).agg(
-        F.count("*").alias("rows"),
-        F.sum(weight * F.col("distance")).alias("cost"),
-        *means,
-        F.sum(weight).alias("weight"),
-    )
-    return totals.toArrow().to_pandas().sort_values(list(keys))
+    sizes = [F.count("*").alias("rows"), F.sum(weight).alias("weight")]
+    totals = stations.groupBy(keys).agg(*means, *more, *sizes)
+    return totals.toArrow().to_pandas().sort_values(keys)
 
 
 def _farthest(assigned: DataFrame, n: int) -> list[tuple[float, float]]:
@@ -111,14 +107,14 @@ def _fit_to_grid(stations: DataFrame, hubs: int, box: BoundingBox, scale: np.nda
     tiles = math.isqrt(hubs)
     cells_per_tile = max(_GRID_SIDE // tiles, 1)
     side = tiles * cells_per_tile
-    gridded = stations.withColumn("distance", F.lit(0.0))
+    gridded = stations
     for index, name, low, high in (
         ("y", "latitude", box.south, box.north),
         ("x", "longitude", box.west, box.east),
     ):
         cell = F.floor((F.col(name) - low) / (high - low) * side)
         gridded = gridded.withColumn(index, F.greatest(F.lit(0), F.least(F.lit(side - 1), cell)))
-    cells = _group_totals(gridded, "y", "x")
+    cells = _group_totals(gridded, ["y", "x"])
     places, weights = cells[_COORDINATES].to_numpy(), cells["weight"].to_numpy(float)
     if len(cells) <= hubs:
         return places

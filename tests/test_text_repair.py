@@ -62,7 +62,9 @@ def test_rare_spellings_yield_to_the_nearby_town(spark):
     rows = town("San Fernby", 12) + town("Mill Camp 5", 12) + town(None, 2)
     rows += [row for name in repairs for row in town(name, 1) * 50]
     rows += town("San Bernby", 6) + town("San Kernby", 1, latitude=40.0, zip="95000")
-    repairs |= {name: (name, "none") for name in ("Mill Camp 5", "San Bernby", "San Kernby")}
+    rows += town("San Dernby", 1) + town("San Dernby", 2, latitude=38.0, zip="93000")
+    others = ("Mill Camp 5", "San Bernby", "San Kernby", "San Dernby")
+    repairs |= {name: (name, "none") for name in others}
     stations = cleaned(spark, rows)
 
     found = city_repair.city_repairs(stations)
