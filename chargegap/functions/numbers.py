@@ -24,7 +24,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """The number truncated toward zero; null if it isn't one or exceeds 64 bits."""
-    return parse_number(text).try_cast("long")
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double")).try_cast("long")
 
 
 def parse_count(text: Column) -> Column:

@@ -1,10 +1,13 @@
 """The command line, run in the tests' session."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
 from chargegap import cli
+from chargegap.queries.catalog import named_queries
 from tests.builders import read_csv_folder
 
 
@@ -26,6 +29,11 @@ def test_queries_are_listed(capsys):
     assert "The ten counties that most need new fast chargers." in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^### (\w+)$", guide, re.MULTILINE)) == set(named_queries())
+
+
 def test_a_query_can_be_saved(run, small_data, tmp_path):
     run(f"query siting_top_counties --data-dir {small_data} --top-n 25 --save {tmp_path}/top.csv")
     assert [int(row["rank"]) for row in read_csv_folder(tmp_path / "top.csv")] == [*range(1, 26)]
