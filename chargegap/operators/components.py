@@ -30,7 +30,7 @@ def with_components(
     renamings = [nodes.withColumn("component", F.col("node"))]
     links, remaining = _stored_simply(links)
     while remaining > max_remainder:
-        renaming = _lowest_neighbours(links, seed=len(renamings))
+        renaming = scratch.store(_lowest_neighbours(links, seed=len(renamings)), "renaming")
         renamings.append(renaming)
         for end in ("a", "b"):
             renamed = links.join(renaming.withColumnRenamed("node", end), end)

@@ -103,5 +103,5 @@ def _memberships(suspects: DataFrame, links: DataFrame) -> DataFrame:
     entities = grouped.groupBy("component").agg(
         F.min("precedence")["listing_id"].alias("entity_id"), F.count("*").alias("listings")
     )
-    members = grouped.drop("precedence").join(entities.where("listings > 1"), "component")
-    return scratch.store(members, "entities")
+    relisted = scratch.store(entities.where("listings > 1"), "entities")
+    return scratch.store(grouped.drop("precedence").join(relisted, "component"), "memberships")

@@ -72,13 +72,15 @@ def replayed_pages(pages: DataFrame) -> DataFrame:
         .distinct()
     )
     firsts = digests.groupBy(*same_page).agg(
+        F.count("*").alias("pages"),
         F.min("page_id").alias("first_page_id"),
         F.min_by("page_offset", "page_id").alias("first_offset"),
     )
+    replayed = scratch.store(firsts.where("pages > 1 AND records > 0"), "replayed-pages")
     is_retry = F.col("page_offset") == F.col("first_offset")
     return (
-        digests.join(firsts, same_page)
-        .where((F.col("page_id") > F.col("first_page_id")) & (F.col("records") > 0))
+        digests.join(replayed, same_page)
+        .where(F.col("page_id") > F.col("first_page_id"))
         .withColumn("kind", F.when(is_retry, "retry").otherwise("offset_ignored"))
         .select("page_id", *PULL, "first_page_id", "records", "kind")
     )

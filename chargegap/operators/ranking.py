@@ -21,6 +21,12 @@ def descending(*names: str) -> list[Column]:
     return [F.desc(name) for name in names]
 
 
+def sorted_evenly(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort a large table so that even a mass of equal rows is spread over many tasks."""
+    marked = frame.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*order, "_origin").drop("_origin")
+
+
 def ranked(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column], rank: str = "rank"
 ) -> DataFrame:

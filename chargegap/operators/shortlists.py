@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegap.functions.metrics import station_ports
-from chargegap.operators.ranking import ascending, top
+from chargegap.operators.ranking import ascending, sorted_evenly, top
 from chargegap.schemas import DCFC, LEVEL2, SITE_COLUMNS
 
 
@@ -62,7 +62,7 @@ def stations_level2_only(
     """All upgrade candidates, most Level 2 ports first."""
     candidates = stations.where(is_upgrade_candidate(min_level2_ports)).select(*SITE_COLUMNS)
     # A sort reads its input twice. Shuffling the few candidates first saves the second scan.
-    return candidates.hint("rebalance").orderBy(F.desc(LEVEL2), *ascending(*SITE_COLUMNS))
+    return sorted_evenly(candidates.hint("rebalance"), [F.desc(LEVEL2), *ascending(*SITE_COLUMNS)])
 
 
 def top_stations_by_dcfc(stations: DataFrame, n: int = Thresholds.list_length) -> DataFrame:

@@ -40,7 +40,7 @@ def busy_watchlist(
 
 
 def busy_order() -> list[Column]:
-    """Busiest first; ties go by name and place, which also spreads equal scores over tasks."""
+    """Busiest first; ties go by name and place."""
     return [*descending(*BUSY_MEASURES), *ascending(*_LABELS)]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chargegap import schemas
 from chargegap.functions.metrics import BusyWeights, SitingWeights
 from chargegap.operators import cleaning, shortlists, siting, sql_reports, summaries, watchlist
+from chargegap.operators.ranking import sorted_evenly
 from chargegap.operators.shortlists import Thresholds
 from chargegap.plans.publishing import Written, publish
 from chargegap.sources import scratch
@@ -91,7 +92,7 @@ def county_siting(
 def watchlist_tables(rows: DataFrame, top_n: int = watchlist.TOP_STATIONS) -> dict[str, DataFrame]:
     """The whole watchlist, busiest first, and its head."""
     return {
-        "busy_watchlist": rows.orderBy(*watchlist.busy_order()),
+        "busy_watchlist": sorted_evenly(rows, watchlist.busy_order()),
         "busy_top_stations": watchlist.busiest(rows, top_n),
     }
 

@@ -51,7 +51,8 @@ def store(frame: DataFrame, label: str) -> DataFrame:
     """Write the frame as a scratch table, and return that table.
 
     Unlike a checkpoint, a table has a measured size. Spark picks later joins by it, and size
-    estimates don't compound from one pass of a loop to the next.
+    estimates don't compound from one pass of a loop to the next. Storing an aggregate also lets
+    Spark split a hot key when joining it back, which it can't do straight after the aggregation.
     """
     spark = frame.sparkSession
     location = new_folder(spark, label)
