@@ -29,8 +29,16 @@ def header_record(content: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The record's values, unquoted but not trimmed."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.transform(fields, _unquote)
+    return F.transform(_fields_as_written(record), _unquote)
+
+
+def count_fields(record: Column) -> Column:
+    """The number of values in the record."""
+    return F.size(_fields_as_written(record))
+
+
+def _fields_as_written(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
 
 
 def _unquote(field: Column) -> Column:

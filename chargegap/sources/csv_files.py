@@ -41,7 +41,7 @@ def overlong_records(files: DataFrame) -> DataFrame:
     """Records with more fields than their header; the header is record 0."""
     return (
         _records(_with_header(files))
-        .where(F.size("fields") > F.col("width"))
+        .where(csv_text.count_fields(F.col("record")) > F.col("width"))
         .select("file_id", "file_name", "record_no", "record")
     )
 
@@ -50,10 +50,7 @@ def check_station_files(files: DataFrame) -> DataFrame:
     """Per file: which columns it lacks or adds, and how many records are short or long."""
     header, widths = F.col("header"), F.col("widths")
     extra = F.filter(header, lambda name: ~name.isin(*STATION_COLUMNS))
-    record_widths = F.transform(
-        csv_text.split_records(F.coalesce("content", F.lit(""))),
-        lambda record: F.size(csv_text.split_fields(record)),
-    )
+    records = csv_text.split_records(F.coalesce("content", F.lit("")))
     counts = {
         "records": F.greatest(F.size(widths) - 1, F.lit(0)),
         "short_records": F.size(F.filter(widths, lambda width: width < F.size(header))),
@@ -61,7 +58,7 @@ def check_station_files(files: DataFrame) -> DataFrame:
     }
     return (
         _with_header(files)
-        .withColumn("widths", record_widths)
+        .withColumn("widths", F.transform(records, csv_text.count_fields))
         .select(
             "file_id",
             F.array_join(_lacking(STATION_COLUMNS), ",").alias("missing_columns"),
@@ -116,8 +113,6 @@ def _records(files: DataFrame) -> DataFrame:
         files.withColumn("width", F.size("header"))
         .select("*", records.alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        # As a generator's output the fields are split once, not again for each filter on them.
-        .withColumn("fields", F.explode(F.array(csv_text.split_fields(F.col("record")))))
     )
 
 
@@ -129,6 +124,8 @@ def _named_values(files: DataFrame, names: Sequence[str]) -> DataFrame:
     values = [F.get("fields", F.get("places", n)).alias(name) for n, name in enumerate(names)]
     return (
         _records(files.withColumn("places", places))
+        # As a generator's output the fields are split once, and not again for the filter.
+        .withColumn("fields", F.explode(F.array(csv_text.split_fields(F.col("record")))))
         .where(F.size("fields") <= F.col("width"))
         .select("file_id", *values)
     )
