@@ -7,8 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegap.operators.lookups import SMALL_TABLE_ROWS, local_frame
-from chargegap.schemas import LONG, table
 from chargegap.sources import scratch
 
 
@@ -17,27 +15,22 @@ def as_nodes(frame: DataFrame) -> DataFrame:
     return scratch.store(frame.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def with_components(
-    nodes: DataFrame, links: DataFrame, max_remainder: int = SMALL_TABLE_ROWS
-) -> DataFrame:
+def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` a ``component``, shared by all nodes that ``links`` (a, b) connect.
 
-    In each pass every node takes the name of the lowest-hashing among itself and its neighbours,
-    and the links are renamed to match. That shrinks the graph by a constant factor, so even a
-    long chain needs few passes, and no component is ever gathered in one task. The last passes
-    would be all overhead, so at most ``max_remainder`` remaining links are settled in memory.
+    In each pass every node takes the name of the lowest-hashing node within two links of it, and
+    the links are renamed to match, until none is left. A star or a clique goes in one pass, a long
+    chain shrinks by a constant factor, and no component is ever gathered in one task.
     """
     renamings = [nodes.withColumn("component", F.col("node"))]
     links, remaining = _stored_simply(links)
-    while remaining > max_remainder:
-        renaming = scratch.store(_lowest_neighbours(links, seed=len(renamings)), "renaming")
+    while remaining:
+        renaming = scratch.store(_lowest_nearby(links, seed=len(renamings)), "renaming")
         renamings.append(renaming)
         for end in ("a", "b"):
             renamed = links.join(renaming.withColumnRenamed("node", end), end)
             links = renamed.drop(end).withColumnRenamed("component", end)
         links, remaining = _stored_simply(links)
-    if remaining:
-        renamings.append(_settled(links))
     return reduce(_preceded_by, reversed(renamings))
 
 
@@ -47,25 +40,12 @@ def _stored_simply(links: DataFrame) -> tuple[DataFrame, int]:
     return scratch.store_and_count(ordered.where("a != b").distinct(), "links")
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    reach = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    lowest = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
-    return reach.groupBy("node").agg(lowest.alias("component"))
-
-
-def _settled(remainder: DataFrame) -> DataFrame:
-    """The final renaming for a counted, small set of links, by union-find."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node], node = parents[parent], parent
-        return node
-
-    for a, b in zip(*remainder.toArrow().to_pydict().values()):
-        parents[root(a)] = root(b)
-    rows = [(node, root(node)) for node in parents]
-    return F.broadcast(local_frame(remainder.sparkSession, rows, table(node=LONG, component=LONG)))
+def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
+    lowest = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
+    reach = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, component)")
+    adjacent = scratch.store(reach.groupBy(F.col("node").alias("via")).agg(lowest), "adjacent")
+    onward = links.selectExpr("stack(2, a, b, b, a) AS (node, via)")
+    return onward.join(adjacent, "via").groupBy("node").agg(lowest)
 
 
 def _preceded_by(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -58,14 +58,13 @@ def points_at(spark, rows):
     )
 
 
-@pytest.mark.parametrize("max_remainder", [0, 100, 1_000])
-def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, max_remainder):
+def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
     rng = random.Random(1)
     links = [(n, n + 1) for n in range(300)] + [(400, n) for n in range(400, 500)]
     links += [(rng.randrange(500, 800), rng.randrange(500, 800)) for _ in range(150)]
     graph = spark.range(800).toDF("node"), tuples(spark, "a long, b long", links)
     found = defaultdict(set)
-    for node, component in rows_of(with_components(*graph, max_remainder)):
+    for node, component in rows_of(with_components(*graph)):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_of(800, links)
 
