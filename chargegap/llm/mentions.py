@@ -14,7 +14,7 @@ SEED_KINDS = ("email", "ip", "card", "phone")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP_ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
-_PHONE = re.compile(r"\+[ ().0-9-]+[0-9]")
+_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _REST_OF_TELLING_LINE = re.compile(r"[0-9@].*")
 # A token, or several groups of digits with single spaces between.
