@@ -25,7 +25,8 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.02
 
 _MAX_LANGUAGES = 2_000
-_LEVEL = 3
+# Lower levels take the first match that they find, which often costs more than it saves.
+_LEVEL = 6
 # Beyond a few kilobytes a text serves as its own dictionary, which would blur the margins.
 _CHUNK_BYTES = 2_048
 _NEUTRAL_BYTES = (string.punctuation + string.digits).encode()
