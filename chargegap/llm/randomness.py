@@ -49,7 +49,10 @@ def train_model(samples: DataFrame) -> RandomnessModel:
     for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
         counts[int(is_random), step] = count
     ordinary, random = (_chain(table.reshape(_STATES, _STATES)) for table in counts)
-    return RandomnessModel(tuple(np.log2(random / ordinary).ravel().tolist()))
+    bits = np.log2(random / ordinary)
+    # Rules and padding repeat one character, so a repeat never speaks for randomness.
+    np.fill_diagonal(bits, np.minimum(bits.diagonal(), 0))
+    return RandomnessModel(tuple(bits.ravel().tolist()))
 
 
 def labelled_samples(
