@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargegap.functions.text import network_key
 from chargegap.models import features, holdout
 from chargegap.models.base import Model
-from chargegap.schemas import DCFC, LEVEL2
+from chargegap.schemas import DCFC, LEVEL2, LONG, TEXT, table
+from chargegap.sources import scratch, tables
 
-# The feed has a dozen types. Should free text creep in, the model learns the commonest values.
-MAX_TYPES = 128
+# Per token, the types seen with it: their log prior, the log probability of a token that they
+# never had, and how much likelier this one is.
+_EVIDENCE = table(kind=TEXT, prior=LONG, unseen=LONG, lift=LONG)
+WEIGHTS = table(token=TEXT, evidence=T.ArrayType(_EVIDENCE))
 
 _FIELDS = ("station_name", "ev_network", LEVEL2, DCFC)
-# Most feature slots are empty, so the usual smoothing of 1 would drown the rarer types.
+# Most tokens never occur with a given type, so the usual smoothing of 1 would drown rare types.
 _SMOOTHING = 0.05
 
 
@@ -34,34 +35,73 @@ def labelled_stations(stations: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FacilityClassifier(Model):
-    """Naive Bayes on the words of the name, the network and the ports; it trains in one pass."""
+    """Naive Bayes on the words of the name, the network and the ports.
 
-    stages: PipelineModel
+    The model is a table of the token and type pairs that occur, and scoring is a join, so there may
+    be any number of either. A station chooses among the types that share a token with it; unknown
+    tokens are ignored, and with no others it gets the commonest type.
+    """
+
+    weights: DataFrame
 
     label = "known_type"
     prediction = "predicted_type"
 
     @staticmethod
     def prepare(stations: DataFrame) -> DataFrame:
-        return features.with_features(
-            stations,
+        tokens = features.tokens(
             network=network_key(F.col("ev_network")),
             fast=F.col(DCFC) > 0,
             size=F.floor(F.log2(F.greatest(F.col(LEVEL2), F.lit(1)))),
         )
+        return stations.withColumn("features", tokens)
 
     @classmethod
     def train(cls, training: DataFrame, location: str) -> None:
-        by_frequency = training.groupBy(cls.label).count().orderBy(F.desc("count"), cls.label)
-        types = [row[cls.label] for row in by_frequency.take(MAX_TYPES)]
-        numbering = StringIndexerModel.from_labels(types, cls.label, "label", handleInvalid="skip")
-        classifier = NaiveBayes(smoothing=_SMOOTHING).fit(numbering.transform(training))
-        naming = IndexToString(inputCol="prediction", outputCol=cls.prediction, labels=types)
-        PipelineModel([classifier, naming]).write().overwrite().save(location)
+        examples = training.select(F.col(cls.label).alias("kind"), "features")
+        pairs = examples.select("kind", F.explode("features").alias("token"))
+        pairs = scratch.store(pairs.groupBy("kind", "token").count(), "token-counts")
+        mass = F.sum(F.size("features")) + _SMOOTHING * pairs.select("token").distinct().count()
+        kinds = examples.groupBy("kind").agg(
+            _fixed_log(F.count("*")).alias("prior"), _fixed_log(_SMOOTHING / mass).alias("unseen")
+        )
+        weights = (
+            pairs.join(scratch.store(kinds, "facility-types"), "kind")
+            .withColumn("lift", _fixed_log(1 + F.col("count") / _SMOOTHING))
+            .groupBy("token")
+            .agg(F.collect_list(F.struct(*_EVIDENCE.names)).alias("evidence"))
+        )
+        tables.write_table(weights, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FacilityClassifier:
-        return cls(PipelineModel.read().session(spark).load(location))
+        return cls(tables.read_stored(spark, location, WEIGHTS))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        return self.stages.transform(examples).select(*examples.columns, self.prediction)
+        score = F.max("prior") + F.max(F.col("known") * F.col("unseen")) + F.sum("lift")
+        answers = (
+            examples.select("features")
+            .distinct()
+            .withColumn("token", F.explode("features"))
+            .join(self.weights, "token")
+            .groupBy("features")
+            .agg(F.count("*").alias("known"), F.flatten(F.collect_list("evidence")).alias("all"))
+            .select("features", "known", F.inline("all"))
+            .groupBy("features", "kind")
+            .agg(score.alias("score"))
+            .groupBy("features")
+            .agg(_best_kind("score").alias("_answer"))
+        )
+        commonest = self.weights.select(F.inline("evidence")).agg(_best_kind("prior")).first()[0]
+        return examples.join(scratch.store(answers, "answers"), "features", "left").select(
+            *examples.columns, F.coalesce("_answer", F.lit(commonest)).alias(self.prediction)
+        )
+
+
+def _fixed_log(value: Column) -> Column:
+    """A logarithm in millionths, so that sums don't depend on their order."""
+    return F.round(F.log(value) * 1e6).cast("long")
+
+
+def _best_kind(measure: str) -> Column:
+    return F.min(F.struct(-F.col(measure), "kind"))["kind"]

@@ -24,14 +24,15 @@ def per_station(stations: DataFrame, fields: Sequence[str], label: Column) -> Da
     return examples.select("*", "chosen.*").drop("chosen")
 
 
-def with_features(stations: DataFrame, **categories: Column) -> DataFrame:
-    """Add a vector of ``features``: the words of the name in any case, and the categories.
-
-    A null value is a category of its own.
-    """
+def tokens(**categories: Column) -> Column:
+    """The different words of the name in any case, and the categories; null is a category too."""
     name = F.lower(F.coalesce("station_name", F.lit("")))
     words = F.array_distinct(F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0))
     kinds = [F.concat_ws("=", F.lit(field), value) for field, value in categories.items()]
+    return F.concat(F.array(*kinds), words)
+
+
+def with_features(stations: DataFrame, **categories: Column) -> DataFrame:
+    """Add the ``tokens`` of each station as a hashed vector of ``features``."""
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_SLOTS)
-    tokenised = stations.withColumn("tokens", F.concat(F.array(*kinds), words))
-    return hashing.transform(tokenised).drop("tokens")
+    return hashing.transform(stations.withColumn("tokens", tokens(**categories))).drop("tokens")

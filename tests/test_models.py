@@ -1,5 +1,7 @@
 """The models: held-out quality, no leaks from held-out labels, and reuse after saving."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,11 +53,24 @@ def test_facility_types_are_learned_from_names(spark, medium_data, unseen_statio
     raw = f"{medium_data}/raw_stations.parquet"
     rows = training.train_facility_classifier(spark, raw, model).collect()
     assert_classifies(rows, "known_type", "predicted_type", training.read_report(spark, model), 0.7)
-    lower, upper, nameless = training.score_stations(spark, model, unseen_stations).collect()
+    scored = training.score_stations(spark, model, unseen_stations)
+    nameless, lower, upper = scored.orderBy("id").collect()
     assert lower.predicted_type == upper.predicted_type == "HOTEL"
     assert nameless.predicted_type is not None
 
 
+def test_hundreds_of_facility_types_are_all_learned(spark, tmp_path):
+    words = ["".join(letters) for letters in product("abcdefg", repeat=3)][:300]
+    rows = [
+        station(n, station_name=f"The {word} lot", facility_type=word.upper())
+        for n, word in enumerate(words * 10)
+    ]
+    raw = write_parquet(tmp_path / "raw.parquet", schemas.RAW_STATIONS, rows)
+    typed = training.train_facility_classifier(spark, raw, str(tmp_path / "model"))
+    assert typed.select("predicted_type").distinct().count() == 300
+    assert training.read_report(spark, str(tmp_path / "model"))["accuracy"] == 1
+
+
 def test_fast_sites_are_ranked_first_with_fair_odds(spark, medium_data, unseen_stations, tmp_path):
     model = str(tmp_path / "model")
     raw = f"{medium_data}/raw_stations.parquet"
