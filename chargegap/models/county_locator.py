@@ -65,11 +65,14 @@ class CountyLocator(Model):
         return cls(tables.read_stored(spark, location, VOTES))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        answers = [f"_answer{level}" for level in range(len(RESOLUTIONS))]
+        *grids, whole_map = RESOLUTIONS
+        commonest = self.votes.where(F.col("cells_per_degree") == whole_map).first().county
+        answers = [f"_answer{level}" for level in range(len(grids))]
         located = examples
-        for answer, cells_per_degree in zip(answers, RESOLUTIONS):
+        for answer, cells_per_degree in zip(answers, grids):
             cells = self.votes.where(F.col("cells_per_degree") == cells_per_degree)
             located = located.withColumns(grid_cell(cells_per_degree)).join(
                 cells.select(*CELL, F.col("county").alias(answer)), list(CELL), "left"
             )
-        return located.select(*examples.columns, F.coalesce(*answers).alias(self.prediction))
+        finest = F.coalesce(*answers, F.lit(commonest))
+        return located.select(*examples.columns, finest.alias(self.prediction))
