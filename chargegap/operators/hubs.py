@@ -7,7 +7,6 @@ Nothing is random, and the outcome is never worse than the tiles.
 
 from __future__ import annotations
 
-import itertools
 import math
 
 import numpy as np
@@ -24,9 +23,11 @@ HUBS = table(hub_no=INT, latitude=DOUBLE, longitude=DOUBLE, station_rows=LONG, l
 
 _COORDINATES = ["latitude", "longitude"]
 _GRID_SIDE = 160
-_MAX_PASSES = 100
-# Centres are kept to about a centimetre, which hides the order in which tasks add up.
+_GRID_PASSES = 100
+# Centres are kept to about a centimetre, which hides the order in which tasks add up. That would
+# keep a group within about a metre from ever settling, so its centre stays exact.
 _DECIMALS = 7
+_MIN_ROUNDED_SPREAD = 1e-5
 
 
 def cluster_hubs(
@@ -35,12 +36,14 @@ def cluster_hubs(
     box: BoundingBox = BoundingBox(),
     longitude_scale: float = 0.8,
     tolerance: float = 0.002,
+    max_passes: int = 100,
 ) -> DataFrame:
     """Group the map points that have only Level 2 ports around centres, weighted by those ports.
 
     A degree of longitude counts as ``longitude_scale`` degrees of latitude. Passes stop once
-    moving every centre to its members' mean would save less than ``tolerance`` of the cost. No
-    hub is empty, so there are fewer only if there are fewer different positions.
+    moving every centre to its members' mean would save less than ``tolerance`` of the cost; not
+    getting there in ``max_passes`` is an error. No hub is empty, so there are fewer only if there
+    are fewer different positions.
     """
     lacking = points.where((F.col(DCFC) == 0) & (F.col(LEVEL2) > 0))
     stations, count = scratch.store_and_count(
@@ -51,21 +54,20 @@ def cluster_hubs(
 
     scale = np.array([1.0, longitude_scale])
     centres = _fit_to_grid(stations, hubs, box, scale)
-    for passes in itertools.count():
+    for _ in range(max_passes):
         centres = np.unique(centres, axis=0)
         assigned = _assign(stations, centres, longitude_scale)
         groups = _group_totals(assigned, ["hub_no"], F.expr("sum(weight * distance) AS cost"))
-        means = groups[_COORDINATES].to_numpy()
-        if passes >= _MAX_PASSES:
-            # Positions closer than the rounding could keep the centres circling.
-            means = centres[groups["hub_no"] - 1]
+        means, weights, costs = (groups[c].to_numpy() for c in (_COORDINATES, "weight", "cost"))
+        savings = weights * (((means - centres[groups["hub_no"] - 1]) * scale) ** 2).sum(axis=1)
         newcomers = _farthest(assigned, hubs - len(groups))
-        if len(groups) == len(centres) and not newcomers:
-            saving = groups["weight"] @ (((means - centres) * scale) ** 2).sum(axis=1)
-            if saving <= tolerance * groups["cost"].sum():
-                rows = zip(groups["hub_no"], *centres.T, groups["rows"], groups["weight"])
-                return local_frame(points.sparkSession, rows, HUBS)
-        centres = np.vstack([means, *newcomers])
+        is_complete = len(groups) == len(centres) and not newcomers
+        if is_complete and savings.sum() <= tolerance * costs.sum():
+            rows = zip(groups["hub_no"], *centres.T, groups["rows"], groups["weight"])
+            return local_frame(points.sparkSession, rows, HUBS)
+        is_wide = (costs - savings) / weights > _MIN_ROUNDED_SPREAD**2
+        centres = np.vstack([np.where(is_wide[:, None], means.round(_DECIMALS), means), *newcomers])
+    raise RuntimeError(f"the hubs did not settle within {max_passes} passes")
 
 
 def _assign(stations: DataFrame, centres: np.ndarray, longitude_scale: float) -> DataFrame:
@@ -86,7 +88,7 @@ def _group_totals(stations: DataFrame, keys: list[str], *more: Column) -> pd.Dat
     weight = F.col("weight")
     means = []
     for name in _COORDINATES:
-        mean = F.round(F.sum(weight * F.col(name)) / F.sum(weight), _DECIMALS)
+        mean = F.sum(weight * F.col(name)) / F.sum(weight)
         # Clamping puts the centre of a single position exactly on it.
         means.append(F.greatest(F.min(name), F.least(F.max(name), mean)).alias(name))
     sizes = [F.count("*").alias("rows"), F.sum(weight).alias("weight")]
@@ -117,11 +119,11 @@ def _fit_to_grid(stations: DataFrame, hubs: int, box: BoundingBox, scale: np.nda
     cells = _group_totals(gridded, ["y", "x"])
     places, weights = cells[_COORDINATES].to_numpy(), cells["weight"].to_numpy(float)
     if len(cells) <= hubs:
-        return places
+        return places.round(_DECIMALS)
 
     places = places * scale
     members = (cells["y"] // cells_per_tile * tiles + cells["x"] // cells_per_tile).to_numpy()
-    for _ in range(_MAX_PASSES):
+    for _ in range(_GRID_PASSES):
         centres = _weighted_means(places, weights, members)
         distances = _squared_distances(places, centres)
         while distances.shape[1] < hubs:

@@ -192,6 +192,13 @@ def test_hubs_end_on_positions_a_hair_apart(spark):
     rows = [(*place, 1, 0) for place in scatter(random.Random(6), 40, 35, -120, 0.001)]
     sizes = [hub.station_rows for hub in hubs.cluster_hubs(points_at(spark, rows), 9).collect()]
     assert len(sizes) == 9 and sum(sizes) == 40
+    assert_good_hubs(points_at(spark, rows), rows_of(hubs.cluster_hubs(points_at(spark, rows))))
+
+
+def test_unsettled_hubs_are_never_returned(spark):
+    rows = [(*place, 1, 0) for place in scatter(random.Random(7), 200, 35, -120, 80)]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        hubs.cluster_hubs(points_at(spark, rows), max_passes=2)
 
 
 @pytest.mark.parametrize("positions", [1, 25, 90])
