@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegap.functions.json_text import json_type
-from chargegap.schemas import VARIANT
+from chargegap.functions import json_text
 from chargegap.sources import feed, scratch
 
 PULL = ("snapshot_id", "pull_id")
@@ -88,13 +87,11 @@ def replayed_pages(pages: DataFrame) -> DataFrame:
 
 def field_drift(pages: DataFrame) -> DataFrame:
     """How many station objects of each snapshot have each top-level field with each JSON type."""
-    items = feed.page_items(F.col("body"), VARIANT)
-    members = F.col("item").try_cast("map<string, variant>")
+    items = json_text.marked_objects(F.col("body"), "fuel_stations")
     field = ["snapshot_id", "field_name", "json_type"]
     per_page = (
         pages.select("snapshot_id", "page_id", F.explode(items).alias("item"))
-        .select("snapshot_id", "page_id", F.explode(members).alias("field_name", "value"))
-        .withColumn("json_type", json_type(F.col("value")))
+        .select("snapshot_id", "page_id", F.inline(json_text.member_types(F.col("item"))))
         .groupBy("page_id", *field)
         .agg(F.count("*").alias("in_all_copies"))
     )

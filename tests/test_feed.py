@@ -1,6 +1,7 @@
 """Reading feed pages. The broken pages in here are made up for the tests."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 from chargegap import schemas
@@ -70,6 +71,49 @@ def test_a_damaged_page_is_unreadable_just_if_python_cannot_read_it(spark):
         assert_same_rows(unreadable.select("body"), [[b] for b in bodies if not is_readable(b)])
 
 
+def test_repeated_keys_odd_elements_and_trailing_text_are_judged_as_python_does(spark):
+    good = f'{{"id": "a", "n": 1e999, "t": true, "q": "1", "s": "\\"{{", {IN_SCOPE}}}'
+    odd_stations = [
+        f'{{"id": "b", "x": {{"k": 1, "k": 2}}, {IN_SCOPE}}}',
+        f'{{"id": "old", "a": 1, "a": [], "id": "c", "z": null, {IN_SCOPE}}}',
+        f'{{"id": "d", "ev_connector_types": {{"k": 1, "k": 2}}, {IN_SCOPE}}}',
+        json.dumps(good),
+    ]
+    bodies = [
+        f'{{"fuel_stations": [{before}{odd}, {good}]}}'
+        for odd in odd_stations
+        for before in ("", "7, ", "[{}], {}, ")
+    ]
+    whole = f'{{"fuel_stations": [{good}]}}'
+    bodies += [f'{{"fuel_stations": {old}, {whole[1:]}' for old in ("7", f"[{odd_stations[0]}]")]
+    bodies += [json.dumps({"fuel_stations": f"[{good}]"}), f'{{"fuel_stations": {good}}}']
+    trailers = ['],"junk":[1', "]}", ',{"seal":"1"}]}', f'],"items":[{{}},{whole}', " x", ",{}"]
+    bodies += [whole + trailer for trailer in trailers]
+
+    kinds = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+    stations, fields, sizes = [], Counter(), []
+    for number, body in enumerate(bodies):
+        try:
+            listed = json.loads(body)["fuel_stations"]
+        except ValueError:
+            continue
+        if isinstance(listed, list):
+            sizes.append(len(listed))
+            objects = [(place, item) for place, item in enumerate(listed) if isinstance(item, dict)]
+            stations += [(number, place, item["id"]) for place, item in objects if item]
+            for _, item in objects:
+                fields.update((key, kinds.get(type(item[key]), "number")) for key in item)
+
+    pages = frame(spark, schemas.FEED_PAGES, [page(n, body) for n, body in enumerate(bodies)])
+    for verbatim in (False, True):
+        records = feed.station_records(feed.parse_pages(pages, verbatim=verbatim))
+        assert_same_rows(records.select("page_id", "record_no", "id"), stations)
+    audit = feed_audits.completeness(pages).first()
+    assert (audit.bad_pages, audit.records) == (len(bodies) - len(sizes), sum(sizes))
+    drift = feed_audits.field_drift(pages).select("field_name", "json_type", "objects")
+    assert_same_rows(drift, [(*field, count) for field, count in fields.items()])
+
+
 def test_pages_can_be_json_files(spark, tmp_path):
     bodies = {"snapshot_id=7/page-012.json": [station("a")], "download.json": [station("b")]}
     for name, listed in bodies.items():
