@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargegap import schemas
 from chargegap.functions.metrics import BusyWeights, SitingWeights
-from chargegap.operators import cleaning, history, shortlists, siting, watchlist
+from chargegap.operators import cleaning, history, shortlists, siting, summaries, watchlist
 from chargegap.operators.shortlists import Thresholds
 from chargegap.plans import publishing, reports
 from chargegap.plans.publishing import Progress, Written
@@ -58,11 +58,17 @@ def full_refresh(
     written = run.tables({"stations_clean": records.drop(*feed.RECORD_ORIGIN)})
 
     stations = written["stations_clean"].table
-    written |= run.tables(
-        reports.kpi_tables(stations)
-        | reports.watchlist_tables(watchlist.busy_watchlist(stations, zips, names, busy_weights))
-        | {"county_siting": siting.score_counties(stations, zips, names, demand, siting_weights)}
-    )
+    busy = watchlist.busy_watchlist(stations, zips, names, busy_weights)
+    places = summaries.place_subtotals(stations).persist()
+    try:
+        written |= run.tables(
+            {"ports_table": cleaning.expand_ports(stations)}
+            | reports.summary_tables(places)
+            | reports.watchlist_tables(busy)
+            | {"county_siting": siting.score_counties(places, zips, names, demand, siting_weights)}
+        )
+    finally:
+        places.unpersist()
     written |= run.tables(
         shortlists.opportunity_lists(stations, written["region_summary"].table, limits)
         | shortlists.county_extremes(written["county_summary"].table)

@@ -15,31 +15,51 @@ from chargegap.functions.metrics import BusyWeights, SitingWeights
 from chargegap.operators import cleaning, shortlists, siting, sql_reports, summaries, watchlist
 from chargegap.operators.ranking import sorted_evenly
 from chargegap.operators.shortlists import Thresholds
+from chargegap.plans.intake import read_export
 from chargegap.plans.publishing import Written, publish
 from chargegap.sources import scratch
-from chargegap.sources.tables import read_clean_stations, read_raw_stations, read_table
+from chargegap.sources.tables import read_clean_stations, read_table
 
 
 def store_clean_stations(
-    spark: SparkSession, raw_stations: str, output: str, columns: Sequence[str] = ("*",)
+    spark: SparkSession,
+    raw_stations: str,
+    output: str,
+    columns: Sequence[str] = ("*",),
+    single_line: bool = False,
 ) -> Written:
     """Clean the raw export, Parquet or CSV, and store the chosen columns as ``stations_clean``."""
-    stations = cleaning.clean_stations(read_raw_stations(spark, raw_stations))
+    stations = cleaning.clean_stations(read_export(spark, raw_stations, output, single_line))
     return publish({"stations_clean": stations.select(*columns)}, output)["stations_clean"]
 
 
-def kpi_tables(stations: DataFrame) -> dict[str, DataFrame]:
-    """The per-port table, and the county and region summaries with the largest first."""
-    return {"ports_table": cleaning.expand_ports(stations)} | {
+def summary_tables(stations: DataFrame) -> dict[str, DataFrame]:
+    """The county and region summaries, largest first, of stations or of their subtotals."""
+    return {
         f"{label}_summary": summaries.largest_first(summaries.port_summary(stations, label), label)
         for label in ("county", "region")
     }
 
 
-def station_kpis(spark: SparkSession, raw_stations: str, output: str) -> dict[str, Written]:
-    """From the raw export, write the clean stations, the per-port table and both summaries."""
-    stations = store_clean_stations(spark, raw_stations, output)
-    return {"stations_clean": stations} | publish(kpi_tables(stations.table), output)
+def station_kpis(
+    spark: SparkSession,
+    raw_stations: str,
+    output: str,
+    single_line: bool = False,
+    csv_copies: bool = False,
+) -> dict[str, Written]:
+    """From the raw export, write the clean stations, the per-port table and both summaries.
+
+    CSV records with too many fields are set aside in ``overlong_records.parquet``. With
+    ``single_line``, a promise that no field holds a line break, many tasks can parse one CSV file.
+    ``csv_copies`` writes the stations and ports as CSV too, for dashboard tools.
+    """
+    stations = store_clean_stations(spark, raw_stations, output, single_line=single_line)
+    ports = cleaning.expand_ports(stations.table)
+    if csv_copies:
+        publish({"stations": stations.table, "ports": ports}, output)
+    derived = {"ports_table": ports} | summary_tables(stations.table)
+    return {"stations_clean": stations} | publish(derived, output)
 
 
 def county_extremes(

@@ -11,22 +11,14 @@ from pyspark.sql import types as T
 
 from chargegap import schemas
 from chargegap.functions.numbers import parse_whole_number
-from chargegap.sources import filesystem
-
-# Doubled quotes, untrimmed values and line breaks inside quotes, as other CSV tools expect.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from chargegap.sources import csv_tables, filesystem
+
 _READ_OPTIONS = {
     # Unless the header is checked, a file with other columns is silently read by position.
-    "csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False},
+    "csv": {**csv_tables.DIALECT, "multiLine": True, "enforceSchema": False},
     "json": {"primitivesAsString": True},
 }
-_WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "emptyValue": ""}}
+_WRITE_OPTIONS = {"csv": {**csv_tables.DIALECT, "emptyValue": ""}}
 
 _FORMAT_OF_SUFFIX = {".parquet": "parquet", ".csv": "csv", ".json": "json", ".jsonl": "json"}
 
@@ -64,10 +56,14 @@ def read_table(
     """Read a Parquet, CSV or JSON Lines table of any origin and give it the shape of ``schema``.
 
     Columns are found by exact name, or in any case and padding with ``loose_header``. Lacking a
-    ``required`` column (by default any column) is an error; other absent columns are null.
+    ``required`` column (by default any column) is an error; other absent columns are null. A CSV
+    record with more fields than its header is an error too.
     """
     kind = format_of(spark, location)
-    frame = spark.read.load(str(location), kind, **_READ_OPTIONS.get(kind, {}))
+    if kind == "csv":
+        frame = csv_tables.read_csv(spark, location).all_or_error()
+    else:
+        frame = spark.read.load(str(location), kind, **_READ_OPTIONS.get(kind, {}))
     if loose_header:
         frame = frame.toDF(*[name.strip().lower() for name in frame.columns])
     schemas.require_columns(frame, schema.names if required is None else required, str(location))
