@@ -12,48 +12,105 @@ from pyspark.sql import functions as F
 DAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 HOURS_PER_WEEK = 24 * len(DAYS)
 
+_DAY = f"(?:{'|'.join(DAYS)})"
+_NAMED_DAYS = rf"\b{_DAY}(?:-{_DAY})?+\b"
+_DAY_SPAN = rf"(?:{_NAMED_DAYS}|\bdaily\b)"
+# Short forms of the days, Monday first. They count only in a span or just before a time.
+_SHORT_DAYS = ("mo?", "tu", "we?", "th", "fr?", "sa", "su")
+_ANY_DAY = f"(?:{'|'.join((*DAYS, *_SHORT_DAYS))})"
+# Times in a phrase about one of these are not the charger's own.
+_OTHER_MATTERS = (
+    "hotline|help ?(?:line|desk)|support|assistance|customer (?:service|care)|security|surveillance"
+    "|staffed|attendant|notice|advance|limit|max|maximum|within|up to"
+)
+
 # Wordings and the days or clock times that they stand for. Daylight is taken as 6 to 18 hours.
 _WORDINGS = (
-    (r"\b(?:24\s?[/x]\s?7|24\s?(?:hours?|hrs?|h)|all day|always open)\b", "0:00-24:00"),
-    (r"\b(?:dawn|sunrise)\b", "6am"),
-    (r"\b(?:dusk|sunset)\b", "6pm"),
-    (r"\b(?:12\s?)?noon\b", "12pm"),
-    (r"\b(?:12\s?)?midnight\b", "12am"),
-    (r"\b(?:daily|every ?day|7 days a week)\b", "mon-sun"),
-    (r"\bweekdays\b", "mon-fri"),
-    (r"\bweekends\b", "sat-sun"),
-    (r"\b(mon|tue|wed|thu|fri|sat|sun)(?:s|nes|rs?|ur)?(?:days?)?\b\.?", "$1"),
-    (r"(?<=\d)\s?([ap])\.?m\b\.?", "$1m"),
+    (rf"\b({_DAY})(?:s|nes|rs?|ur)?(?:days?\b|\b(?:\.(?= ?(?:[-–—,:&\d]|to |thr|and )))?)", "$1"),
+    (r"(?<=\d)\s?([ap])(?:\.m\b\.?|m\b)", "$1m"),
+    (r"(?<=\d)\.(?=[0-5]\d[ap]m)", ":"),
+    (r"\b(?:with|but)\b", ";"),
+    (rf"(?<![^,;.()\n])(?=[^,;.()\n]*?\b(?:{_OTHER_MATTERS})\b)[^,;.()\n]++", ";"),
     (r" ?(?:[-–—]|\b(?:to|through|thru|until|till)\b) ?", "-"),
+    (
+        r"\b(?:24\s?[/x]\s?7(?:/365)?|24[ -]?(?:hours?|hrs?|h)(?: (?:a|per) day)?"
+        r"|all day|always open)\b",
+        "0:00-24:00",
+    ),
+    *(
+        (rf"\b(?:{words})(?=-)|(?<=-)(?:{words})\b", clock)
+        for words, clock in (
+            ("dawn|sunrise", "6am"),
+            ("dusk|sunset", "6pm"),
+            (r"(?:12\s?)?noon", "12pm"),
+            (r"(?:12\s?)?midnight", "12am"),
+        )
+    ),
+    (r"\b(?:every ?day|(?:7|seven) days(?: (?:a|per) week)?)\b", "daily"),
+    (r"\bweekdays?\b", "mon-fri"),
+    (r"\bweekends?\b", "sat-sun"),
+    *(
+        (rf"\b{short}(?=-{_ANY_DAY}\b|:? \d)|(?<=\b{_ANY_DAY}-){short}\b", day)
+        for short, day in zip(_SHORT_DAYS, DAYS)
+    ),
+    (r"\b(?:except|excluding|not on)\b", "; closed"),
 )
 
-_DAY = f"(?:{'|'.join(DAYS)})"
-_DAY_SPAN = rf"\b{_DAY}(?:-{_DAY})?\b"
 _CLOCK = r"(?:2[0-4]|[01]?\d)(?::[0-5]\d)?+(?:[ap]m)?+"
 # The end must have minutes or am/pm, which keeps "bays 1-4" from reading as hours.
 _TIME_RANGE = rf"\b{_CLOCK}-(?=\d\d?(?::\d|[ap]m)){_CLOCK}\b"
-_AND = r" ?(?:,|&|/|and) ?"
-_DAY_LIST = rf"{_DAY_SPAN}(?:{_AND}{_DAY_SPAN})*+"
+_AND = r" ?(?:, and|,|&|/|and) ?"
 _TIME_LIST = rf"{_TIME_RANGE}(?:{_AND}{_TIME_RANGE})*+"
 _HOURS = rf"(?:\bclosed\b(?: (?:from )?{_TIME_LIST})?+|{_TIME_LIST})"
-_CLAUSE = rf"({_DAY_LIST}[ :,]*+(?:open |from )*+{_HOURS}|{_HOURS}(?:[ ,]++(?:on )?{_DAY_LIST})?)"
+_DAYS_FIRST = rf"{_DAY_SPAN}(?:{_AND}{_DAY_SPAN})*+[ :,-]*+(?:open |from )*+{_HOURS}"
+# After a comma, days that have hours of their own begin the next clause.
+_WITHOUT_HOURS = rf"(?!{_DAY_SPAN}(?: ?(?:&|/|and) ?{_DAY_SPAN})*+[ :]++(?:open |from )*+{_HOURS})"
+_HOURS_FIRST = (
+    rf"{_HOURS}(?:(?:[ :]++(?:on )?|, *+{_WITHOUT_HOURS}){_DAY_SPAN}"
+    rf"(?:{_AND}{_WITHOUT_HOURS}{_DAY_SPAN})*+)?"
+)
+_CLOSED_PART_OF_DAYS = rf"\bclosed (?:on )?{_DAY_SPAN} (?:from )?{_TIME_LIST}"
+_CLAUSE = rf"({_DAYS_FIRST}|{_CLOSED_PART_OF_DAYS}|{_HOURS_FIRST})"
+
+_MONTH = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
+_SCHEDULE_WORDS = (
+    rf"{_NAMED_DAYS}|\d(?:[ap]m|:\d\d)\b|\b(?:{_MONTH})[a-z]*+(?: \d\d?)?-(?:{_MONTH})"
+    r"|\b(?:summer|winter|season(?:al)?|overnight|nights?|evenings?|lunch|other|alternate)\b"
+    r"|\b[mtwfs][a-z]?-[mtwfs][a-z]?\b|\b(?:first|second|third|fourth|last|\d(?:st|nd|rd|th)) ;"
+)
 _NOT_PUBLIC = (
     r"\b(?:guest|employee|staff|resident|tenant|member|fleet|customer|patron)s?(?: use)? only\b"
-    r"|\bpermit (?:holders?|required|only)\b|\bprivate\b|\bnot open to the public\b"
+    r"|\bpermit (?:holders?|required|only)\b|\bnot (?:open |available )?(?:to (?:the )?)?public\b"
+    r"|\b(?:no|closed to(?: the)?) public\b"
 )
 
 
 def is_restricted(text: Column) -> Column:
-    """Whether the text reserves the station for some group."""
-    return text.rlike(_NOT_PUBLIC)
+    """Whether the text reserves the station for some group; private ground may admit the public."""
+    admits_public = text.rlike(r"\bpublic\b(?! holiday)")
+    return text.rlike(_NOT_PUBLIC) | (text.rlike(r"\bprivate\b") & ~admits_public)
 
 
-def clauses(text: Column) -> Column:
-    """The statements of opening or closing times anywhere in the text, in a standard wording."""
+def standardised(text: Column) -> Column:
+    """The text in the one wording that ``clauses`` reads."""
     for wording, meaning in _WORDINGS:
         text = F.regexp_replace(text, wording, meaning)
+    return text
+
+
+def clauses(standard: Column) -> Column:
+    """The statements of opening or closing times anywhere in a ``standardised`` text.
+
+    Null if the rest of the text also speaks of days, times or seasons, as it might overrule them.
+    """
     # "Closed" without days or times is about an exception, such as holidays or high wind.
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_CLAUSE)), "closed")
+    found = F.array_remove(F.regexp_extract_all(standard, F.lit(_CLAUSE)), "closed")
+    return F.when(~F.regexp_replace(standard, _CLAUSE, ";").rlike(_SCHEDULE_WORDS), found)
+
+
+def is_general(clause: Column) -> Column:
+    """Whether the clause is about all days alike, and so yields to one that names some."""
+    return ~clause.rlike(_NAMED_DAYS)
 
 
 def is_closure(clause: Column) -> Column:
@@ -63,7 +120,7 @@ def is_closure(clause: Column) -> Column:
 
 def day_spans(clause: Column) -> Column:
     """The clause's days or spans of days; the whole week if it names none."""
-    return _found_or(clause, _DAY_SPAN, "mon-sun")
+    return _found_or(clause, _NAMED_DAYS, "mon-sun")
 
 
 def time_ranges(clause: Column) -> Column:
@@ -82,10 +139,16 @@ def minute_bounds(time_range: Column) -> tuple[Column, Column]:
     opens, closes = _ends(time_range)
     start, end = _minutes(opens), _minutes(closes)
     half_day = 12 * 60
-    # In "1-5pm" the "pm" belongs to both times.
-    borrows_pm = opens.rlike(r"\A\d+\z") & closes.endswith("pm") & (start + half_day < end)
+    # In "1-5pm" the "pm" belongs to both times, and "9:00-5:00" ends in the afternoon.
+    borrows_pm = _is_ambiguous(opens) & closes.endswith("pm") & (start + half_day < end)
     start = F.when(borrows_pm, start + half_day).otherwise(start)
-    return start, F.when(end <= start, end + 2 * half_day).otherwise(end)
+    ends_pm = _is_ambiguous(closes) & (start < half_day + 60) & (start < end + half_day)
+    return start, end + half_day * F.when(start < end, 0).when(ends_pm, 1).otherwise(2)
+
+
+def _is_ambiguous(clock: Column) -> Column:
+    """Whether a time has neither am/pm nor the four digits of the 24-hour clock."""
+    return clock.rlike(r"\A(?:[1-9](?::\d\d)?|1[01])\z")
 
 
 def _minutes(clock: Column) -> Column:

@@ -17,8 +17,9 @@ def schedules(stations: DataFrame) -> DataFrame:
     """Per different opening-hours text: its ``access`` and its ``open_hours`` of the week.
 
     Access is 'restricted' if the text reserves the station for some group, 'public' if it gives
-    opening times, and 'unknown' otherwise. An hour is open if a stated range covers all of it
-    and no closure touches it. Only public stations have open hours.
+    opening times that are understood in full, and 'unknown' otherwise. An hour is open if a stated
+    range covers all of it and no closure touches it; hours for named days replace daily ones. Only
+    public stations have open hours.
     """
     text, clause, closure, hour = F.lower(_TEXT), F.col("clause"), F.col("closure"), F.col("hour")
     start, end = (minutes / 60 for minutes in opening_hours.minute_bounds(F.col("time_range")))
@@ -32,16 +33,20 @@ def schedules(stations: DataFrame) -> DataFrame:
         .when(F.bool_or(~closure), "public")
         .otherwise("unknown")
     )
-    open_hours = F.array_except(
-        F.collect_set(F.when(~closure & ~F.col("restricted"), hour)),
-        F.collect_set(F.when(closure, hour)),
+    opens, general, weekday = ~closure & ~F.col("restricted"), F.col("general"), F.col("day") % 7
+    stated_hour = F.struct(general, weekday.alias("weekday"), hour)
+    standing = F.filter(
+        "stated", lambda own: ~own.general | ~F.array_contains("named_days", own.weekday)
     )
+    open_hours = F.sort_array(F.array_except(standing["hour"], "closed"))
     return (
         stations.select(_TEXT)
         .distinct()
         .withColumn("restricted", opening_hours.is_restricted(text))
-        .withColumn("clause", F.explode_outer(F.array_distinct(opening_hours.clauses(text))))
+        .withColumn("clause", opening_hours.standardised(text))
+        .withColumn("clause", F.explode_outer(F.array_distinct(opening_hours.clauses(clause))))
         .withColumn("closure", opening_hours.is_closure(clause))
+        .withColumn("general", opening_hours.is_general(clause))
         .withColumn("time_range", F.explode(opening_hours.time_ranges(clause)))
         .withColumns(bounds)
         .withColumn("day_span", F.explode(opening_hours.day_spans(clause)))
@@ -49,8 +54,13 @@ def schedules(stations: DataFrame) -> DataFrame:
         .withColumn("hour", F.explode_outer(F.when(clause.isNotNull(), hours)))
         .withColumn("hour", ((F.col("day") * 24 + hour) % HOURS_PER_WEEK).cast("int"))
         .groupBy(_TEXT, "restricted")
-        .agg(access.alias("access"), F.sort_array(open_hours).alias("open_hours"))
-        .drop("restricted")
+        .agg(
+            access.alias("access"),
+            F.collect_set(F.when(opens & hour.isNotNull(), stated_hour)).alias("stated"),
+            F.collect_set(F.when(opens & ~general, weekday)).alias("named_days"),
+            F.collect_set(F.when(closure, hour)).alias("closed"),
+        )
+        .select(_TEXT, "access", open_hours.alias("open_hours"))
     )
 
 

@@ -130,6 +130,49 @@ def test_opening_hours_are_read(spark):
     assert {row[0]: row[1:] for row in rows_of(access.schedules(texts))} == expected
 
 
+def test_everyday_wordings_give_their_hours_or_stay_unknown(spark):
+    weekly_hours = {
+        "Closed Sun, Mon-Sat 8am-6pm": 60,
+        "8am-5pm M-F": 45,
+        "Mon-Fri 9:00-5:00": 40,
+        "8am-6pm daily, 24 hour hotline": 70,
+        "Mon-Fri 8am-6pm, closed Sat, Sun 10am-4pm": 56,
+        "24 hours daily; private lot open to the public": 168,
+        "7am-9pm M-Th, 7am-5pm Fri": 66,
+        "Mo-Fr 08:00-18:00, Sa 09:00-13:00": 54,
+        "Open 24 hours a day, 7 days a week": 168,
+        "24-hour access with 4 hour limit": 168,
+        "Daily 6am-10pm except Sundays": 96,
+        "8am-6pm daily, Sun 10am-4pm": 66,
+        "9am-5pm; closed Sat, Sun": 40,
+        "Mon. - Fri.: 8.30am - 5 p.m.": 40,
+        "Weekdays 8am-6pm. Weekends closed.": 50,
+        "Mon, Wed, and Fri 1:00-5pm": 12,
+        "22:00-6:00": 56,
+        "10:00-02:00": 112,
+        "24/7; closed Tue 2am-4am": 166,
+        "Closed Sundays. 8am-6pm": 60,
+    }
+    partly_understood = [
+        "Mon-Fri 8am-6pm; Sat by appointment",
+        "Mon-Fri 8am-6pm, Thursdays until 9pm",
+        "6am-10pm May to September",
+        "24 hours in summer",
+        "8am-5pm, closed for lunch",
+        "First Saturday 9am-1pm",
+        "8am-5pm T-S",
+        "Call the 24/7 helpline",
+        "Parking for up to 24 hours",
+    ]
+    expected = {text: ("public", total) for text, total in weekly_hours.items()}
+    expected |= dict.fromkeys(partly_understood, ("unknown", 0))
+    expected["Private lot, not open to the public; 24/7"] = ("restricted", 0)
+
+    texts = tuples(spark, "access_days_time string", [(text,) for text in expected])
+    found = rows_of(access.schedules(texts))
+    assert {text: (kind, len(open_hours)) for text, kind, open_hours in found} == expected
+
+
 def test_written_out_schedules_read_back_exactly(spark):
     rng = random.Random(2)
     names = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
