@@ -43,16 +43,24 @@ def tidy(raw: DataFrame) -> DataFrame:
 def expand_ports(stations: DataFrame) -> DataFrame:
     """One row per physical port; a count of 0 or less gives none.
 
-    Counts are expanded chunk by chunk, so that even an absurd one never builds a large array.
+    Counts are expanded where they are read. Only an absurd one is cut into chunks, which are dealt
+    out to many tasks.
     """
     levels = F.stack(F.lit(2), F.lit(LEVEL2_LABEL), LEVEL2, F.lit(DCFC_LABEL), DCFC)
-    chunk = F.lit(_PORTS_PER_CHUNK)
-    chunk_size = F.least(F.col("ports") - F.col("done"), chunk).cast("int")
+    counts = ["id", *_PORT_PLACE_COLUMNS, levels.alias("label", "ports")]
+    chunk, ports = F.lit(_PORTS_PER_CHUNK), F.col("ports")
+    further_chunks = (
+        stations.where((F.col(LEVEL2) > chunk) | (F.col(DCFC) > chunk))
+        .select(counts)
+        .where(ports > chunk)
+        .withColumn("ports", F.explode(F.sequence(ports - chunk, F.lit(1), -chunk)))
+        .repartition(stations.sparkSession.sparkContext.defaultParallelism, "id", "ports")
+    )
     return (
-        stations.select("id", *_PORT_PLACE_COLUMNS, levels.alias("label", "ports"))
-        .where(F.col("ports") > 0)
-        .withColumn("done", F.explode(F.sequence(F.lit(0), F.col("ports") - 1, chunk)))
-        .withColumn("level", F.explode(F.array_repeat("label", chunk_size)))
+        stations.select(counts)
+        .where(ports > 0)
+        .unionByName(further_chunks)
+        .withColumn("level", F.explode(F.array_repeat("label", F.least(ports, chunk).cast("int"))))
         .select(F.col("id").alias("station_id"), "level", *_PORT_PLACE_COLUMNS)
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SMALL_TABLE_ROWS = 100_000
+SMALL_TABLE_BYTES = 32 << 20
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
@@ -33,7 +34,7 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """The frame evaluated and marked for broadcast if it is small, else left to be shuffled."""
     rows = frame.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
+    if rows.num_rows > max_rows or rows.nbytes > SMALL_TABLE_BYTES:
         return frame
     if rows.num_rows == 0:
         return empty_frame(frame.sparkSession, frame.schema)

@@ -49,7 +49,7 @@ def top_per_group(
     configured ``n``. Beyond that, a first pass over salted groups does the same.
     """
     if n > int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*frame.columns), _SALTS))
+        salted = frame.withColumn("_salt", F.spark_partition_id() % _SALTS)
         shortlisted = ranked(salted, [*keys, "_salt"], order, rank).where(F.col(rank) <= n)
         frame = shortlisted.drop(rank, "_salt")
     return ranked(frame, keys, order, rank).where(F.col(rank) <= n)
