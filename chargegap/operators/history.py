@@ -21,6 +21,7 @@ from chargegap.operators.ranking import latest_per_key
 from chargegap.operators.shortlists import is_upgrade_candidate
 from chargegap.operators.watchlist import busy_figures
 from chargegap.schemas import CLEAN_RECORDS, CLEAN_STATIONS, DCFC, LEVEL2, STATION_COLUMNS
+from chargegap.sources import scratch
 
 RECENCY = ("snapshot_id", "record_id")
 TRACKED_COLUMNS = ("station_name", "ev_network", "zip", LEVEL2, DCFC)
@@ -45,7 +46,13 @@ def latest_records(records: DataFrame, recency: Sequence[str] = RECENCY) -> Data
 
 def one_row_per_station(records: DataFrame, recency: Sequence[str] = RECENCY) -> DataFrame:
     """The newest record of each id, and every record without one, as nothing shows it repeats."""
-    return latest_records(records, recency).unionByName(records.where(F.col("id").isNull()))
+    has_id = F.col("id").isNotNull()
+    # Records without an id scatter over many groups, and all tie for first place there.
+    group = F.when(~has_id, F.xxhash64(*recency))
+    keyed = records.withColumns({"_group": group, "_row": F.monotonically_increasing_id()})
+    newest_first = [F.when(has_id, F.col(name)).desc() for name in (*recency, "_row")]
+    place = F.rank().over(Window.partitionBy("id", "_group").orderBy(*newest_first))
+    return keyed.withColumn("_place", place).where("_place = 1").select(records.columns)
 
 
 def port_counts(records: DataFrame, weights: BusyWeights = BusyWeights()) -> DataFrame:
@@ -69,7 +76,7 @@ def station_versions(records: DataFrame) -> DataFrame:
     values = F.struct(*TRACKED_COLUMNS)
     goes_on = _was_listed_before() & (F.lag(values).over(station) == values)
     return (
-        _listings_in_succession(records)
+        _listings_in_succession(records, TRACKED_COLUMNS)
         .withColumn("starts", F.when(goes_on, 0).otherwise(1))
         .withColumn("version_no", F.sum("starts").over(station).cast("int"))
         .groupBy("id", "version_no", *TRACKED_COLUMNS)
@@ -87,7 +94,7 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     before, level2, dcfc = F.col("before"), F.col(LEVEL2), F.col(DCFC)
     differing = [F.when(~before[name].eqNullSafe(F.col(name)), name) for name in _COMPARED_COLUMNS]
     compared = (
-        _listings_in_succession(records)
+        _listings_in_succession(records, _COMPARED_COLUMNS)
         .withColumns(
             {
                 "before": F.lag(F.struct(*_COMPARED_COLUMNS)).over(station),
@@ -138,7 +145,7 @@ def network_churn(records: DataFrame) -> DataFrame:
         "goes_elsewhere": F.lead(F.struct(network)).over(station) != F.struct(network),
     }
     return (
-        _listings_in_succession(records)
+        _listings_in_succession(records, ["ev_network"])
         .withColumn("network", network_key(F.col("ev_network")))
         .withColumns(neighbours)
         .select(network, movements.alias("snapshot_id", *counts))
@@ -159,7 +166,7 @@ def upgrade_follow_up(records: DataFrame) -> DataFrame:
         .otherwise("gone")
     )
     return (
-        _listings_in_succession(records)
+        _listings_in_succession(records, [LEVEL2, DCFC])
         .withColumn("listed_snapshot_id", F.min(listed).over(Window.partitionBy("id")))
         .where(F.col("listed_snapshot_id").isNotNull())
         .groupBy("id", "listed_snapshot_id")
@@ -186,12 +193,15 @@ def port_losses(listings: DataFrame) -> DataFrame:
     ).where("level2_after < level2_before OR dcfc_after < dcfc_before")
 
 
-def merge_into_register(register: DataFrame, records: DataFrame) -> DataFrame:
+def merge_into_register(
+    register: DataFrame, records: DataFrame, newest_id: int | None = None
+) -> DataFrame:
     """The register of all stations ever listed, after taking in more records.
 
     Each station has its newest values, the first and last snapshot that listed it, and whether
     the newest snapshot still does. Only least and greatest values are kept, so merging again
-    or in another order gives the same register.
+    or in another order gives the same register. A caller that knows the newest snapshot of both
+    tables saves a scan by giving it as ``newest_id``.
     """
     snapshot = F.col("snapshot_id")
     arrivals = identified(records).withColumns(
@@ -199,7 +209,7 @@ def merge_into_register(register: DataFrame, records: DataFrame) -> DataFrame:
     )
     rows = register.drop("is_open").unionByName(arrivals.drop("snapshot_id"))
     values = [name for name in CLEAN_STATIONS.names if name != "id"]
-    newest_snapshot = rows.agg(F.max("last_snapshot_id")).scalar()
+    newest = rows.agg(F.max("last_snapshot_id")).scalar() if newest_id is None else newest_id
     return (
         rows.groupBy("id")
         .agg(
@@ -207,15 +217,16 @@ def merge_into_register(register: DataFrame, records: DataFrame) -> DataFrame:
             F.max(F.struct("last_snapshot_id", "record_id", *values)).alias("newest"),
         )
         .select("id", "first_snapshot_id", "newest.*")
-        .withColumn("is_open", F.col("last_snapshot_id") == newest_snapshot)
+        .withColumn("is_open", F.col("last_snapshot_id") == newest)
         .select(register.columns)
     )
 
 
-def _listings_in_succession(records: DataFrame) -> DataFrame:
+def _listings_in_succession(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``snapshot_stations`` with the snapshots that come before and after each row's own."""
-    snapshots = broadcast_if_small(succession(identified(records), "snapshot_id"))
-    return snapshot_stations(records).join(snapshots, "snapshot_id")
+    needed = records.select(*RECENCY, "id", *columns)
+    listings = scratch.store(snapshot_stations(needed), "listings")
+    return listings.join(broadcast_if_small(succession(listings, "snapshot_id")), "snapshot_id")
 
 
 def _station_timeline() -> WindowSpec:
