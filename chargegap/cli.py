@@ -49,6 +49,7 @@ JOBS = {
     "backfill-regions": archive.backfill_region_summaries,
     "sketch-stations": archive.store_station_sketches,
     "merge-snapshots": station_register.merge_snapshots,
+    "superseded-versions": station_register.superseded_versions,
     "refresh-demand": demand_refresh.refresh_demand,
     "train-county-locator": training.train_county_locator,
     "train-dcfc-propensity": training.train_dcfc_propensity,

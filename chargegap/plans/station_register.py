@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargegap import schemas
 from chargegap.operators import history
+from chargegap.operators.lookups import local_frame
 from chargegap.plans.archive import read_records
-from chargegap.schemas import BOOLEAN, CLEAN_STATIONS, LONG
+from chargegap.schemas import BOOLEAN, CLEAN_STATIONS, LONG, TEXT
 from chargegap.sources.versioned import VersionedTable
 
 # ``record_id`` is stored to settle records of one snapshot that arrive in different merges.
@@ -28,17 +29,26 @@ def merge_snapshots(
     return merge_records(read_records(spark, station_history, snapshot_ids), table)
 
 
-def merge_records(records: DataFrame, table: str) -> DataFrame:
+def merge_records(records: DataFrame, table: str, newest_id: int | None = None) -> DataFrame:
     """Merge cleaned records into the register and return it as stored.
 
     A snapshot touches nearly every station, so each merge writes a whole new version. The
     earlier one stays readable until that is finished.
     """
     register = VersionedTable(records.sparkSession, table, REGISTER)
-    merged = history.merge_into_register(register.read(), records)
+    merged = history.merge_into_register(register.read(), records, newest_id)
     return register.replace(merged, register.next_version()).drop("record_id")
 
 
+def superseded_versions(spark: SparkSession, table: str) -> DataFrame:
+    """List the folders of the register or of a stream's table that are safe to delete.
+
+    A run removes only versions that it wrote itself; this finds those that earlier runs left.
+    """
+    folders = VersionedTable(spark, table, schemas.table()).superseded_folders()
+    return local_frame(spark, [[folder] for folder in folders], schemas.table(folder=TEXT))
+
+
 def read_register(spark: SparkSession, table: str) -> DataFrame:
     """The register as of its last finished merge."""
     return VersionedTable(spark, table, REGISTER).read().drop("record_id")

@@ -41,9 +41,11 @@ def station_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the station register from the earlier snapshots, merge in the newest, and return it."""
     table = scratch.new_folder(spark, "station-register")
     records = history.identified(_records(spark, data_dir))
-    is_newest = F.col("snapshot_id") == records.agg(F.max("snapshot_id")).first()[0]
-    station_register.merge_records(records.where(~is_newest), table)
-    return station_register.merge_records(records.where(is_newest), table)
+    last_two = records.select("snapshot_id").distinct().orderBy(F.desc("snapshot_id")).take(2)
+    newest, previous, *_ = [row.snapshot_id for row in last_two] + [None, None]
+    is_newest = F.col("snapshot_id") == newest
+    station_register.merge_records(records.where(~is_newest), table, previous)
+    return station_register.merge_records(records.where(is_newest), table, newest)
 
 
 def snapshot_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:

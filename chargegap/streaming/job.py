@@ -18,10 +18,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chargegap.operators.lookups import broadcast_if_small
+from chargegap.session import temporary_settings
 from chargegap.sources import filesystem, tables
 from chargegap.sources.versioned import VersionedTable
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# The monitors remember every delivery, which is more than the executors' heaps should hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -77,14 +85,15 @@ class StreamJob(ABC):
                 tables.write_table(self.result(), filesystem.child(self.output, "latest.csv"))
 
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(self._read(str(source), pace))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", filesystem.child(self.output, "checkpoint"))
             .foreachBatch(on_batch)
             .trigger(**trigger)
-            .start()
         )
+        with temporary_settings(self.spark, _STATE_ON_DISK):
+            return writer.start()
 
     def run(self, source: str, pace: Pace = Pace(), export_csv: bool = False) -> DataFrame:
         """Run until the stream ends, and return the published table."""
@@ -159,7 +168,7 @@ class TallyJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = stored_rows(self.tallies, batch, self.tallies.key, batch_id)
-        self.tallies.upsert(self._added_up(earlier.unionByName(batch)).hint("rebalance"), batch_id)
+        self.tallies.upsert(self._added_up(earlier.unionByName(batch)), batch_id, batch.count())
 
     def _added_up(self, rows: DataFrame) -> DataFrame:
         figures = [

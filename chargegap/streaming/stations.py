@@ -50,7 +50,7 @@ class CurrentStations(StreamJob):
         )
         is_newer = F.struct(*RECENCY) > F.struct(*[f"replaced.{name}" for name in RECENCY])
         newer = batch.join(known, "id", "left").where(F.col("replaced").isNull() | is_newer)
-        self.publish(self.stations.upsert(newer, batch_id), batch_id)
+        self.publish(self.stations.upsert(newer, batch_id, batch.count()), batch_id)
 
     def publish(self, changes: DataFrame, batch_id: int) -> None:
         """Update whatever is derived from the stations that this batch inserted or replaced."""
@@ -189,7 +189,7 @@ class PortLosses(StreamJob):
         known = stored_rows(self.counts, batch, ["id"], batch_id)
         stored = known.select(*self.key, F.col("record_id").alias("stored"))
         newer = batch.join(stored, self.key, "left").where("stored IS NULL OR record_id > stored")
-        changes = self.counts.upsert(newer, batch_id)
+        changes = self.counts.upsert(newer, batch_id, batch.count())
 
         listings = known.join(changes, self.key, "left_anti").unionByName(changes)
         standing = history.port_losses(listings)
@@ -198,7 +198,7 @@ class PortLosses(StreamJob):
         corrections = standing.withColumn("standing", F.lit(True)).unionByName(
             withdrawn.withColumn("standing", F.lit(False))
         )
-        self.alerts.upsert(corrections, batch_id)
+        self.alerts.upsert(corrections, batch_id, at_most=known.count() + changes.count())
 
     def result(self) -> DataFrame:
         return self.alerts.read().where("standing").drop("standing")

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from chargegap.operators.lookups import broadcast_if_small, collect_small
+from chargegap.plans.station_register import superseded_versions
 from chargegap.schemas import LONG, table
 from chargegap.sources import filesystem, scratch
 from chargegap.sources.versioned import VersionedTable
@@ -28,6 +29,18 @@ def test_upserts_are_folded_and_only_this_writers_old_folders_go(spark, tmp_path
     assert_same_rows(stored.read(before=6), [(99, 0), (0, 3), (1, 4), (2, 5)])
     assert_same_rows(stored.read(among=pairs(spark, (1, 0)).select("key")), [(1, 7)])
     assert {int(folder.stem) for folder in tmp_path.iterdir()} == {0, 4, 5, 6, 7}
+    spare = ("0.changes", "4.full", "5.changes", "6.changes")
+    listed = superseded_versions(spark, tmp_path)
+    assert_same_rows(listed, [[f"{tmp_path}/000000000{name}"] for name in spare])
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    stored = VersionedTable(spark, tmp_path, PAIRS, ["key"], bucket_rows=100)
+    stored.upsert(spark.range(3_000).selectExpr("id AS key", "0L AS value"), 0)
+    stored.upsert(spark.range(300).selectExpr("id AS key", "1L AS value"), 1)
+    found = stored.read(among=tuples(spark, "key int", [(7,), (2_500,), (9_999,)]))
+    assert_same_rows(found, [(7, 1), (2_500, 0)])
+    assert len(found.inputFiles()) <= 6 and len(stored.read().inputFiles()) == 36
 
 
 def test_a_write_without_its_marker_is_not_read(spark, tmp_path):

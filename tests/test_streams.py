@@ -74,6 +74,29 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, odd_data, tmp_path,
     assert_matches_sql(new_job().run(landing), STATED_RESULTS[job_type], odd_data)
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    landing, job = Landing(tmp_path / "in"), stations.RegionSummary(spark, tmp_path / "out")
+    job.stations.bucket_rows = 50
+    landing.land(*[record(n, 1, n, 1) for n in range(700)])
+    job.run(landing)
+    files = list((tmp_path / "out" / "stations").rglob("*.parquet"))
+    others = [file for file in files if "7" not in pq.read_table(file)["id"].to_pylist()]
+    assert (len(files), len(others)) == (16, 15)
+    for file in others:
+        file.write_text("made unreadable for the test")
+    landing.land(record(900, 2, 7, 5))
+    assert_same_rows(job.run(landing), [("Oak", 704, 0, 704, 0.0)])
+
+
+def test_monitors_keep_their_state_in_rocksdb_in_any_session(spark, tmp_path):
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    landing = Landing(tmp_path / "in")
+    landing.land(record(1, 1, "a", 4))
+    query = feed.FetchQuality(spark, tmp_path / "out").start(landing)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_a_station_that_moves_takes_its_ports_along(spark, tmp_path):
     landing, job = Landing(tmp_path / "in"), stations.RegionSummary(spark, tmp_path / "out")
     landing.land(record(5, 2, "a", 4, city="Old"), record(6, 2, "b", 0, city=None))
