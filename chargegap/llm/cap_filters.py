@@ -1,8 +1,9 @@
 """Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven, SODA 2016).
 
-A filter is a direction, and a vector passes it if their cosine exceeds the cap height. The directions
-are all concatenations of one random word per block of coordinates. That gives millions of filters,
-yet those that a vector passes can be listed from its products with the few words of each block.
+A filter is a direction, and a vector passes it if their cosine exceeds the cap height. The
+directions are all concatenations of one random word per block of coordinates. That gives millions
+of filters, yet those that a vector passes can be listed from its products with the few words of
+each block.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ class ProductCode:
         return np.ascontiguousarray(blocks.transpose(1, 0, 2)) @ self._books
 
     def decode(self, vectors: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a unit vector's row and a direction's number whose cosine reaches the height.
+        """The rows of unit vectors, paired with each direction whose cosine reaches the height.
 
         Directions grow block by block, for as long as the best words of the remaining blocks could
         still lift them over the height.

@@ -42,9 +42,9 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
 class Branching:
     """How paths grow so that sets of a given Jaccard similarity keep sharing some.
 
-    In one step a path splits into ``children``. Each child samples ``tokens`` tokens of the set with
-    hash functions of its own, and two sets stay together only if they sample the same ones. At the
-    threshold, at least one child is expected to do so.
+    In one step a path splits into ``children``. Each child samples ``tokens`` tokens of the set
+    with hash functions of its own, and two sets stay together only if they sample the same ones. At
+    the threshold, at least one child is expected to do so.
     """
 
     def __init__(self, threshold: float) -> None:

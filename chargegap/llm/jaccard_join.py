@@ -14,7 +14,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegap.llm.batches import run_starts, slices
@@ -22,6 +22,7 @@ from chargegap.llm.chosen_paths import Branching, shingle_sets
 from chargegap.llm.frames import Shielded, document_key, keyed_texts, store_phase
 from chargegap.llm.linking import Tiling, link_classes, shared_buckets
 from chargegap.operators.components import as_nodes
+from chargegap.operators.ranking import top_per_group
 
 _MATRIX_CELLS = 1 << 21
 
@@ -31,8 +32,8 @@ class Similarity:
     """What counts as a near copy, and how hard to look for one.
 
     ``recall`` is the chance of finding a pair exactly at the threshold that must survive all
-    ``max_steps`` splits. Closer pairs, and those that soon reach a bucket of at most ``small_bucket``
-    sets, are found far more surely. No pair below the threshold is ever linked.
+    ``max_steps`` splits. Closer pairs, and those that soon reach a bucket of at most
+    ``small_bucket`` sets, are found far more surely. No pair below the threshold is ever linked.
     """
 
     threshold: float = 0.8
@@ -69,9 +70,9 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     result = keyed.join(kept.where("NOT repeated").hint("shuffle_hash"), "key", "left_semi")
     repeated = kept.where("repeated")
     if not repeated.isEmpty():
-        first = Window.partitionBy("key").orderBy(F.to_json(F.struct(*rows.frame.columns)))
-        numbered = keyed.join(repeated, "key", "left_semi").withColumn("n", F.row_number().over(first))
-        result = result.unionByName(numbered.where("n = 1").drop("n"))
+        by_values = [F.to_json(F.struct(*rows.frame.columns))]
+        repeats = keyed.join(repeated, "key", "left_semi")
+        result = result.unionByName(top_per_group(repeats, ["key"], by_values, 1).drop("rank"))
     return rows.restore(result)
 
 

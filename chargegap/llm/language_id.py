@@ -48,9 +48,10 @@ def train_dictionaries(
     )
     counted = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
     languages = collect_small(counted, "languages", _MAX_LANGUAGES)
+    sizes = local_frame(docs.sparkSession, languages, counted.schema)
     middle = F.greatest(F.lit(1), ((F.length("text") - excerpt_chars) / 2).cast("int"))
     sample = (
-        labelled.join(F.broadcast(local_frame(docs.sparkSession, languages, counted.schema)), "lang")
+        labelled.join(F.broadcast(sizes), "lang")
         .withColumn("place", F.col("draw") * F.col("texts"))
         .where(F.col("place") < excerpts_per_language)
         .select("place", "lang", F.substring("text", middle, excerpt_chars).alias("excerpt"))

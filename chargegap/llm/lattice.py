@@ -118,7 +118,8 @@ class Lattice:
     ) -> Iterator[_Edges]:
         """Set ``reached[p]`` to the log probability of the word's bytes before ``p``.
 
-        Position 0 stands for the start of every word. A walk is a piece begun but not yet ruled out.
+        Position 0 stands for the start of every word. A walk is a piece begun but not yet ruled
+        out.
         """
         is_last = np.zeros(len(data) + 1, bool)
         is_last[bounds] = True

@@ -2,8 +2,8 @@
 
 Similar nodes share many buckets, and verifying bucket by bucket would ship and compare them again
 and again. Instead each node settles in its largest bucket, its home, and visits the higher-ranking
-homes of the nodes that it shares a bucket with. So each candidate pair meets exactly once. A home is
-compared in tiles of bounded size, and a tile reports only each node's number of links and a
+homes of the nodes that it shares a bucket with. So each candidate pair meets exactly once. A home
+is compared in tiles of bounded size, and a tile reports only each node's number of links and a
 spanning forest.
 """
 

@@ -49,9 +49,10 @@ def train_model(
     """Count the tokens of every whole ``text``, and adapt the vocabulary's scores to them.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per row. A
-    piece's probability becomes ``corpus_share`` of its expected frequency under the forward-backward
-    recursion, plus the rest of its existing one; with 0 the existing scores alone count. Null texts
-    are empty, repeated rows count each time, and an empty table leaves the scores as they are.
+    piece's probability becomes ``corpus_share`` of its expected frequency under the
+    forward-backward recursion, plus the rest of its existing one; with 0 the existing scores alone
+    count. Null texts are empty, repeated rows count each time, and an empty table leaves the scores
+    as they are.
 
     At most ``max_common_words`` counts travel to the tasks, so that no frequent word is a join key.
     The others are joined, and no result depends on the number.
@@ -72,10 +73,11 @@ def train_model(
         if sum(row.words for row in octaves if row.octave >= low.octave) > max_common_words
     ]
     is_common = F.col("count") >= 2 ** (max(too_many, default=-1) + 1)
+    is_short = F.length("word") <= _MAX_COMMON_WORD_BYTES
     return CorpusModel(
         vocabulary=_adapted(vocabulary, counts, corpus_share) if octaves else vocabulary,
         word_counts=counts,
-        common_words=counts.where(is_common & (F.length("word") <= _MAX_COMMON_WORD_BYTES)).toArrow(),
+        common_words=counts.where(is_common & is_short).toArrow(),
         documents=sum(row.ends for row in octaves),
         tokens=sum(row.tokens for row in octaves),
         distinct_tokens=sum(row.words for row in octaves),
@@ -86,8 +88,8 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two log10 scores.
 
     ``score`` is the probability of the whole text, summed over all its segmentations into pieces.
-    No piece spans two words, so the words' lattices multiply. ``base_score`` gives a token of count c
-    the probability (c + 0.5) / (tokens + 0.5 * (distinct tokens + 1)).
+    No piece spans two words, so the words' lattices multiply. ``base_score`` gives a token of count
+    c the probability (c + 0.5) / (tokens + 0.5 * (distinct tokens + 1)).
 
     A null or empty text is just the end token. Rows with null or repeated ids each get their own
     result. Other columns are ignored; an empty table gives no rows.
@@ -107,11 +109,12 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
         )
     )
     unseen = math.log10(_SMOOTHING / (model.tokens + _SMOOTHING * (model.distinct_tokens + 1)))
+    base_score = F.col("n_tokens") * unseen + F.col("lift") + F.zeroifnull("rare_lift")
     return scored.join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
-        (F.col("n_tokens") * unseen + F.col("lift") + F.zeroifnull("rare_lift")).alias("base_score"),
+        base_score.alias("base_score"),
         "score",
     )
 

@@ -1,8 +1,8 @@
 """Finding personal data by bootstrapping from its contexts.
 
-E-mail addresses, IP addresses, card and phone numbers of fixed forms are the seeds. The words around
-any identifier are its patterns. Spark scores the graph of patterns and identifiers in turns: a
-pattern is as reliable as its identifiers, and an unknown identifier as its best pattern. Reliable
+E-mail addresses, IP addresses, card and phone numbers of fixed forms are the seeds. The words
+around any identifier are its patterns. Spark scores the graph of patterns and identifiers in turns:
+a pattern is as reliable as its identifiers, and an unknown identifier as its best pattern. Reliable
 patterns then mark identifiers that no fixed form matches, such as a phone number in local notation.
 """
 

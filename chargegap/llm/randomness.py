@@ -61,8 +61,8 @@ def labelled_samples(
     """Samples for ``train_model`` where nobody has labelled any by hand.
 
     Ordinary identifiers are put together, in the usual styles, from the words of a bounded sample:
-    ``excerpt_chars`` of at most ``max_documents`` texts, chosen by hash. Random strings are ``keys``
-    digests, each written in the alphabets that credentials commonly use.
+    ``excerpt_chars`` of at most ``max_documents`` texts, chosen by hash. Random strings are
+    ``keys`` digests, each written in the alphabets that credentials commonly use.
     """
     sample = (
         pick(docs, doc_id=TEXT, text=TEXT)

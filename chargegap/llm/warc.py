@@ -183,7 +183,7 @@ def _page_record(page: dict, date: str) -> bytes:
 
 def _record_row(path: str, record: Record) -> dict:
     headers, payload = record.headers, record.payload()
-    declared_digest = headers.get("warc-payload-digest", "").rpartition(":")[2] or None
+    declared = headers.get("warc-payload-digest", "").rpartition(":")[2] or None
     return {
         "path": path,
         "offset": record.start,
@@ -193,7 +193,7 @@ def _record_row(path: str, record: Record) -> dict:
         "url": headers.get("warc-target-uri"),
         "page_id": int(headers["warc-page-id"]) if "warc-page-id" in headers else None,
         "refers_to_record": headers.get("warc-refers-to"),
-        "payload_digest": declared_digest if headers["warc-type"] == "revisit" else _digest(payload),
+        "payload_digest": declared if headers["warc-type"] == "revisit" else _digest(payload),
         "payload": payload,
     }
 

@@ -48,7 +48,8 @@ def test_the_mix_holds_the_planned_copies_however_it_is_partitioned(spark):
     recipe = Recipe({"web": 1, "books": 3, None: 1, "absent": 5}, max_epochs=3)
     docs = with_columns(tuples(spark, COLUMNS, rows), "epoch", "threshold")
     plan = plan_mix(docs.repartition(5), [1.0], recipe).collect()
-    assert {row.source: row.target for row in plan} == {"web": 300, "books": 900, "spam": 0, None: 300}
+    targets = {row.source: row.target for row in plan}
+    assert targets == {"web": 300, "books": 900, "spam": 0, None: 300}
     assert_same_rows(
         mix_sources(docs, 1.0, recipe),
         [(*rows[row.doc_id], epoch + 1, "extra") for row in plan for epoch in range(row.copies)],

@@ -71,7 +71,8 @@ def test_reports_digest_what_the_operators_find(spark, planted):
     assert secrets[103][1:5] == (1, 0, 1, hashlib.sha256(base.encode()).hexdigest())
     assert secrets[105][1:] == (0, 0, 0, EMPTY_DIGEST, "")
 
-    leaks = {row.doc_id: row[1:] for row in queries.benchmark_contamination(spark, planted).collect()}
+    report = queries.benchmark_contamination(spark, planted)
+    leaks = {row.doc_id: row[1:] for row in report.collect()}
     assert leaks[102] == (90, 30, 2, hashlib.sha256(b"10,9").hexdigest(), True)
     assert leaks[105] == (0, 0, 0, EMPTY_DIGEST, False)
 

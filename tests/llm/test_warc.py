@@ -75,7 +75,8 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
         responses += [(page_id, payload)] * (page_id == largest)
     records = warc.read_warc(spark, str(folder), split_bytes=60_000)
     assert_same_rows(warc.page_index(records), expected)
-    assert_same_rows(records.where("record_type = 'response'").select("page_id", "payload"), responses)
+    stored = records.where("record_type = 'response'")
+    assert_same_rows(stored.select("page_id", "payload"), responses)
     assert all(gzip.open(file).read(10) == b"WARC/1.1\r\n" for file in folder.iterdir())
     with pytest.raises(FileExistsError):
         warc.write_warc(pages, str(folder))
