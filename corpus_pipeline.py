@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from chargegap.llm import (
     secret_scan,
 )
 from chargegap.llm.frames import DOCUMENTS, load
+from chargegap.session import build_session
 from chargegap.sources import scratch
 from chargegap.sources.tables import conform
 
@@ -70,3 +73,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch.store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the mix of a data folder to a new location."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new location for the mix, as Parquet")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    try:
+        run(spark, options.data_dir).write.parquet(options.output)
+    finally:
+        scratch.release(spark)
+
+
+if __name__ == "__main__":
+    main()
