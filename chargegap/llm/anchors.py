@@ -24,6 +24,7 @@ class Fragments(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     anchor: np.ndarray
+    periodic: np.ndarray  # whether the anchor recurs within the fragment, as its windows then may
 
     def take(self, chosen: np.ndarray) -> Fragments:
         """The fragments at some positions, or under a mask."""
@@ -32,7 +33,7 @@ class Fragments(NamedTuple):
 
 def cut_fragments(data: np.ndarray, bounds: np.ndarray, window: int) -> Fragments:
     """The fragments of the texts that lie between ``bounds``, with offsets into ``data``."""
-    changes, minima = _minimum_changes(data, window)
+    changes, minima, echoes = _minimum_changes(data, window)
     starts = np.sort(np.append(changes, bounds[bounds <= len(data) - window]))
     text = np.searchsorted(bounds, starts, "right") - 1
     stops = np.minimum(np.append(starts[1:], len(data)), bounds[text + 1] - window + 1)
@@ -43,31 +44,42 @@ def cut_fragments(data: np.ndarray, bounds: np.ndarray, window: int) -> Fragment
     starts = starts[run] + window * ranges(np.zeros_like(pieces), pieces)
     ends = np.minimum(starts + window, stops[run]) + window - 1
     anchors = scramble(minima[np.searchsorted(changes, starts, "right") - 1])
-    return Fragments(text[run], starts, ends, anchors.view(np.int64))
+    periodic = np.searchsorted(echoes, starts) < np.searchsorted(echoes, ends - window)
+    return Fragments(text[run], starts, ends, anchors.view(np.int64), periodic)
 
 
-def _minimum_changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose least hash differs from that of the window before, and those hashes."""
-    positions, minima = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    for base in range(0, len(data) - window + 1, _CHUNK_WINDOWS):
-        overlap = min(base, 1)
-        least = _least_hashes(data[base - overlap : base + _CHUNK_WINDOWS + window - 1], window)
-        changes = run_starts(least)[overlap:]
-        positions.append(changes + (base - overlap))
-        minima.append(least[changes])
-    return np.concatenate(positions), np.concatenate(minima)
-
+def _minimum_changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows whose least hash is not that of the one before, those hashes, and the echoes.
 
-def _least_hashes(data: np.ndarray, window: int) -> np.ndarray:
+    An echo is a window that begins with its least substring, which the next window holds again.
+    """
     gram = 1 << (max(1, window // 3).bit_length() - 1)
-    width = min(gram, 8)
+    parts = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for base in range(0, len(data) - window + 1, _CHUNK_WINDOWS):
+        first = max(base - 1, 0)
+        hashes = _substring_hashes(data[first : base + _CHUNK_WINDOWS + window - 1], gram)
+        least = _sliding_minima(hashes, window - gram + 1)
+        changes = run_starts(least)[base - first :]
+        leading = np.flatnonzero(hashes[: len(least) - 1] == least[1:])
+        parts.append((changes + first, least[changes], leading + first))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every substring of a length that is a power of two."""
+    width = min(length, 8)
     loads = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1)
     hashes = loads.astype(np.uint64) * _MULTIPLIER
-    while width < gram:
+    while width < length:
         hashes = (hashes[:-width] ^ (hashes[:-width] >> 29)) * _MULTIPLIER + hashes[width:]
         width *= 2
-    while width < window:
-        step = min(width - gram + 1, window - width)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-        width += step
     return hashes
+
+
+def _sliding_minima(values: np.ndarray, length: int) -> np.ndarray:
+    width = 1
+    while width < length:
+        step = min(width, length - width)
+        values = np.minimum(values[:-step], values[step:])
+        width += step
+    return values

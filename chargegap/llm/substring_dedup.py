@@ -119,6 +119,7 @@ def _sightings(
 
     An anchor that repeats within a batch sends that shard a single sighting with the whole weight.
     All its sightings also go, weightless, to some other shard, where they still find each other.
+    A periodic fragment weighs double, since it can repeat itself.
     """
     for batch in slices(batches, "text", _BATCH_TEXT_BYTES):
         found = cut_fragments(*flat_bytes(batch["text"]), window)
@@ -128,12 +129,13 @@ def _sightings(
         seen = np.zeros(len(found.text), _SIGHTING)
         seen["anchor"], seen["key"] = found.anchor, batch["key"].to_numpy()[found.text]
         seen["fragment"] = np.arange(len(seen)) - firsts[found.text]
-        seen = seen.take(np.argsort(found.anchor))
+        by_anchor = np.argsort(found.anchor)
+        seen = seen.take(by_anchor)
 
         starts = run_starts(seen["anchor"])
         counts = np.diff(starts, append=len(seen))
         tallies, repeated = seen.take(starts), np.repeat(counts > 1, counts)
-        tallies["weight"] = counts
+        tallies["weight"] = counts + found.periodic[by_anchor[starts]]
         salted = np.repeat(tallies["anchor"] ^ tallies["key"], counts)[repeated]
         targets = np.append(tallies["anchor"], salted) % shards
         order = np.argsort(targets)
@@ -193,9 +195,8 @@ def _routed_fragments(
             starts = ranges(earliest.start[first:last], counts[first:last])
             routes = [xxhash.xxh3_64_intdigest(source.data[at : at + window]) for at in starts]
             routes = np.array(routes, np.uint64).view(np.int64)
-            singles, copies = source.combined(
-                Fragments(windows.text, starts, starts + window, routes)
-            )
+            windows = windows._replace(start=starts, end=starts + window, anchor=routes)
+            singles, copies = source.combined(windows)
             yield source.rows(singles)
             yield source.rows(copies, known_repeat=True)
 
