@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,24 +46,3 @@ def documents(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> Dat
 def with_columns(frame: DataFrame, *names: str) -> DataFrame:
     """The frame in a few partitions, with an extra column of each name."""
     return frame.coalesce(3).select("*", *(F.lit("extra").alias(name) for name in names))
-
-
-def lower_words(text: str | None, pattern: str = r"[^ \t-\r]+") -> list[str]:
-    """The matches of a pattern, after lower-casing A-Z."""
-    return re.findall(pattern, (text or "").encode().lower().decode())
-
-
-def linked_rows(ids: Sequence[int | None], linked) -> list[tuple]:
-    """Each row's id, least reachable id and number of links, by testing every pair of rows."""
-    rows = range(len(ids))
-    neighbours = [[b for b in rows if a != b and linked(a, b)] for a in rows]
-    names = {}
-    for start in (row for row in rows if row not in names):
-        reached, pending = {start}, [start]
-        while pending:
-            fresh = set(neighbours[pending.pop()]) - reached
-            reached |= fresh
-            pending += fresh
-        name = min((ids[row] for row in reached if ids[row] is not None), default=None)
-        names |= dict.fromkeys(reached, name)
-    return [(ids[row], names[row], len(neighbours[row])) for row in rows]

@@ -7,25 +7,12 @@ import pytest
 from chargegap.llm.decontamination import drop_contaminated, find_contamination
 from tests.builders import tuples
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, lower_words, prose, with_columns, with_odd_rows
+from tests.llm.brute_force import benchmark_hits
+from tests.llm.corpora import documents, prose, with_columns, with_odd_rows
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEMS = "item_id long, text string"
 
 
-def by_brute_force(text, items):
-    words, hit, found = lower_words(text, WORD), set(), set()
-    for item_id, item in items:
-        own = lower_words(item, WORD)
-        length = min(10, len(own))
-        windows = {tuple(own[at : at + length]) for at in range(len(own) - length + 1)} - {()}
-        for at in range(len(words) - length + 1):
-            if tuple(words[at : at + length]) in windows:
-                hit.update(range(at, at + length))
-                found.add(item_id)
-    return len(words), sorted(hit), sorted(map(str, found - {None}))
-
-
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 1_500])
 def test_hits_equal_brute_force(spark, shard_bytes):
     rng = random.Random(1)
@@ -46,7 +33,7 @@ def test_hits_equal_brute_force(spark, shard_bytes):
     benchmark = with_columns(tuples(spark, ITEMS, items), "TEXT")
 
     found = find_contamination(docs, benchmark, shard_bytes=shard_bytes).collect()
-    expected = {text: by_brute_force(text, items) for _, text in rows}
+    expected = {text: benchmark_hits(text, items) for _, text in rows}
     assert len(found) == len(rows) and sum(bool(row.hit_words) for row in found) > 50
     for row in found:
         assert (row.n_words, row.hit_words, row.item_ids) == expected[row.text], row.text

@@ -10,7 +10,8 @@ from chargegap.llm.embedding_dedup import Closeness, embedding_classes
 from chargegap.llm.linking import Tiling
 from tests.builders import tuples
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import linked_rows, with_columns
+from tests.llm.brute_force import linked_rows
+from tests.llm.corpora import with_columns
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
 

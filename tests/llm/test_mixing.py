@@ -8,7 +8,8 @@ import pytest
 from chargegap.llm.mixing import Recipe, mix_sources, plan_mix
 from tests.builders import tuples
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, lower_words, with_columns
+from tests.llm.brute_force import lower_words
+from tests.llm.corpora import ODD_TEXTS, with_columns
 
 COLUMNS = "doc_id long, text string, source string"
 

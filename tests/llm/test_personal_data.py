@@ -1,40 +1,17 @@
 """Personal data. Every address, card and phone number here is made up for the tests."""
 
 import random
-import re
 
 from chargegap.llm.mentions import SEED_KINDS, find_mentions
 from chargegap.llm.personal_data import Bootstrap, find_personal_data, learn_patterns
 from tests.comparing import assert_same_rows
+from tests.llm.brute_force import seed_spans
 from tests.llm.corpora import documents, prose, with_odd_rows
 
 PARTS = ["a", "b.c", "@", "_", ".", "-", " ", "\n", "+", "(", ")", "1", "25", "256", "007", "😀"]
 PARTS += ["1.2.3", "4111 1111 1111 1111", "30569309025904", "+1 (555) 010-0000", "x@y.example"]
 
 
-def seed_spans(text):
-    def digits(value):
-        return [int(digit) for digit in re.findall("[0-9]", value)]
-
-    def passes_luhn(value):
-        doubled = [digit * (1 + n % 2) for n, digit in enumerate(reversed(digits(value)))]
-        return sum(digit - 9 * (digit > 9) for digit in doubled) % 10 == 0
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(v)),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
-    }
-    found = [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in rules.items()
-        for match in re.finditer(pattern, text or "")
-        if is_valid(match[0])
-    ]
-    return sorted(found, key=lambda span: span[1])
-
-
 def jumbles(count):
     rng = random.Random(1)
     return ["".join(rng.choices(PARTS, k=rng.randrange(40))) for _ in range(count)]

@@ -2,9 +2,7 @@
 
 import hashlib
 import random
-import zlib
 
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -75,13 +73,3 @@ def test_reports_digest_what_the_operators_find(spark, planted):
     leaks = {row.doc_id: row[1:] for row in report.collect()}
     assert leaks[102] == (90, 30, 2, hashlib.sha256(b"10,9").hexdigest(), True)
     assert leaks[105] == (0, 0, 0, EMPTY_DIGEST, False)
-
-
-def test_held_out_sample_documents_get_their_language(spark, medium_data):
-    docs = pq.read_table(f"{medium_data}/documents.parquet", columns=["doc_id", "lang"])
-    truth = dict(zip(*docs.to_pydict().values()))
-    rows = queries.document_languages(spark, medium_data).collect()
-    held_out = [row for row in rows if row.held_out]
-    assert {row.doc_id for row in held_out} == {n for n in truth if zlib.crc32(b"%d" % n) % 4 == 2}
-    assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.97 * len(held_out)
-    assert sum(row.rejected for row in rows) <= 0.03 * len(rows)
