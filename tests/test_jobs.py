@@ -165,7 +165,7 @@ def test_a_stopped_refresh_starts_over_on_new_input(spark, odd_data, tmp_path, m
     inputs = [str(tmp_path / "pages"), *lookups(odd_data), str(tmp_path / "out")]
     land(1)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(reports, "kpi_tables", stop)
+        patch.setattr(reports, "summary_tables", stop)
         full_refresh(spark, *inputs)
     land(2)
     assert full_refresh(spark, *inputs)["stations_clean"].row_count == 2

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from chargegap.queries.catalog import named_queries
+from chargegap.sources import scratch
 
 # Queries that build their whole plan lazily, so that it shows all of their work.
 LAZY_QUERIES = [
@@ -64,11 +65,18 @@ def test_top_lists_are_cut_inside_each_task(plan_of, name):
     assert "TakeOrderedAndProject" in plan and not re.search(r"\bExchange", plan)
 
 
-@pytest.mark.parametrize("name", ["one_row_per_station", "station_versions", "map_point_sample"])
+@pytest.mark.parametrize("name", ["one_row_per_station", "map_point_sample"])
 def test_hot_groups_are_cut_down_before_their_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
 
 
+def test_timelines_scan_the_history_once_and_cut_hot_groups_first(plan_of, monkeypatch):
+    monkeypatch.setattr(scratch, "store", lambda frame, label: frame)
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of("station_versions"))
+    monkeypatch.undo()
+    assert large_scans(plan_of("station_versions")) == []
+
+
 def test_siting_reads_five_station_columns(plan_of):
     (scan,) = large_scans(plan_of("siting_top_counties"))
     read = re.findall(r"(\w+):string", scan.split("ReadSchema")[1])
