@@ -38,6 +38,11 @@ def document_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id.cast("long"), or_empty(text))
 
 
+def uniform_draw(*columns: str) -> Column:
+    """A number from 0 to 1 that the values fix, for sampling that every run repeats."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
 def or_empty(text: Column) -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(text.cast("string"), F.lit(""))
@@ -48,6 +53,20 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
+def most_frequent(frame: DataFrame, count: str, max_rows: int) -> DataFrame:
+    """The rows whose positive ``count`` reaches the least power of two that leaves ``max_rows``.
+
+    Unlike a sort and a limit, this doesn't gather ``max_rows`` from every partition.
+    """
+    octaves = frame.groupBy(F.length(F.bin(count)).alias("digits")).agg(F.count("*"))
+    rows = 0
+    for digits, more in sorted(octaves.collect(), reverse=True):
+        rows += more
+        if rows > max_rows:
+            return frame.where(F.col(count) >= 2**digits)
+    return frame
+
+
 def store_phase(frame: DataFrame, label: str) -> DataFrame:
     """Write a phase's result to the shared folder, and let Spark free the phase's shuffle files."""
     with temporary_settings(frame.sparkSession, {_SHUFFLE_CLEANUP: "true"}):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegap.llm.batches import text_cuts
-from chargegap.llm.frames import Shielded, or_empty, pick
+from chargegap.llm.frames import Shielded, or_empty, pick, uniform_draw
 from chargegap.operators.lookups import collect_small, local_frame
 from chargegap.schemas import TEXT
 
@@ -44,7 +44,7 @@ def train_dictionaries(
     labelled = (
         pick(docs, lang=TEXT, text=TEXT)
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
+        .withColumn("draw", uniform_draw("text"))
     )
     counted = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
     languages = collect_small(counted, "languages", _MAX_LANGUAGES)

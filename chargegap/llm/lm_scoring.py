@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegap.llm.batches import slices
-from chargegap.llm.frames import pick, store_phase
+from chargegap.llm.frames import most_frequent, pick, store_phase
 from chargegap.llm.lattice import END, Lattice, Vocabulary
 from chargegap.llm.words import split_words
 from chargegap.schemas import LONG, TEXT
@@ -61,27 +61,16 @@ def train_model(
         raise ValueError("the corpus share must be at least 0 and below 1")
     counts = pick(docs, text=TEXT).mapInArrow(_counted_words, "word binary, count long")
     counts = store_phase(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    octaves = counts.groupBy(F.floor(F.log2("count")).alias("octave")).agg(
-        F.count("*").alias("words"),
-        F.sum("count").alias("tokens"),
-        F.sum(F.when(F.col("word") == F.lit(END), F.col("count")).otherwise(0)).alias("ends"),
-    )
-    octaves = octaves.collect()
-    too_many = [
-        low.octave
-        for low in octaves
-        if sum(row.words for row in octaves if row.octave >= low.octave) > max_common_words
-    ]
-    is_common = F.col("count") >= 2 ** (max(too_many, default=-1) + 1)
-    is_short = F.length("word") <= _MAX_COMMON_WORD_BYTES
-    return CorpusModel(
-        vocabulary=_adapted(vocabulary, counts, corpus_share) if octaves else vocabulary,
-        word_counts=counts,
-        common_words=counts.where(is_common & is_short).toArrow(),
-        documents=sum(row.ends for row in octaves),
-        tokens=sum(row.tokens for row in octaves),
-        distinct_tokens=sum(row.words for row in octaves),
-    )
+    documents, tokens, distinct_tokens = counts.agg(
+        F.zeroifnull(F.sum(F.when(F.col("word") == F.lit(END), F.col("count")))),
+        F.zeroifnull(F.sum("count")),
+        F.count("*"),
+    ).first()
+    short_words = counts.where(F.length("word") <= _MAX_COMMON_WORD_BYTES)
+    common_words = most_frequent(short_words, "count", max_common_words).toArrow()
+    if tokens and corpus_share:
+        vocabulary = _adapted(vocabulary, counts, corpus_share)
+    return CorpusModel(vocabulary, counts, common_words, documents, tokens, distinct_tokens)
 
 
 def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:

@@ -36,7 +36,7 @@ from chargegap.llm.batches import (
     slices,
     whole_groups,
 )
-from chargegap.llm.frames import keyed_texts, store_phase
+from chargegap.llm.frames import keyed_texts, most_frequent, store_phase
 from chargegap.llm.suffix_array import suffix_array
 
 WINDOW_BYTES = 100
@@ -79,8 +79,8 @@ def remove_repeats(
         .mapInArrow(partial(_shared, crowd), "key long, fragment int, anchor long, crowd long"),
         "shared-fragments",
     )
-    crowds = shared.where("crowd IS NOT NULL").orderBy(F.desc("crowd"), "anchor")
-    crowded = crowds.select("anchor").limit(_MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy()
+    crowds = most_frequent(shared.where("crowd IS NOT NULL"), "crowd", _MAX_CROWDED_ANCHORS)
+    crowded = crowds.select("anchor").toArrow()["anchor"].to_numpy()
     wanted = shared.groupBy("key").agg(F.collect_set("fragment").alias("fragments"))
     repeats = store_phase(
         texts.select("place", "key", "text")
