@@ -13,9 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
-from chargegap.llm.batches import flat_bytes, text_cuts
+from chargegap.llm.batches import excerpts, flat_bytes, ranges, text_cuts
 from chargegap.llm.words import WHITE_SPACE
 
 # Words are spelled with a leading space and hold no white space, so this is never part of one.
@@ -24,7 +25,9 @@ END = b"\n"
 _DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 _END_PROBABILITY = 1 / 500
 _ZIPF_OFFSET = 10
-_SLICE_BYTES = 1 << 16
+_SLICE_BYTES = 1 << 17
+_BLOCK_BYTES = 1_024
+_RUN_UP_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -92,21 +95,19 @@ class Lattice:
     def log10_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The log10 of each word's probability, summed over its segmentations."""
         likelihoods = np.zeros(len(words))
-        for first, last in text_cuts(words, _SLICE_BYTES):
-            data, bounds = flat_bytes(words[first:last])
+        for data, bounds, owners, signs in _signed_parts(words):
             reached = np.zeros(len(data) + 1)
             for _ in self._forward(data, bounds, reached):
                 pass
-            likelihoods[first:last] = reached[bounds[1:]]
+            np.add.at(likelihoods, owners, signs * reached[bounds[1:]])
         return likelihoods / np.log(10)
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used on average, if the words occur ``counts`` times."""
         used = np.zeros(len(self._log_weights))
-        for first, last in text_cuts(words, _SLICE_BYTES):
-            data, bounds = flat_bytes(words[first:last])
+        for data, bounds, owners, signs in _signed_parts(words):
             passing = np.zeros(len(data) + 1)
-            passing[bounds[1:]] = counts[first:last]
+            passing[bounds[1:]] = signs * counts[owners]
             for edges in reversed(list(self._forward(data, bounds, np.zeros(len(data) + 1)))):
                 flow = passing[edges.target] * edges.share
                 np.add.at(passing, edges.origin, flow)
@@ -144,3 +145,23 @@ class Lattice:
             fronts = fronts.compress(~is_last[fronts])
             at, origin = np.append(at[alive], fronts), np.append(origin[alive], fronts)
             node = np.append(node[alive], np.full(len(fronts), self._root))
+
+
+def _signed_parts(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of short strings, with their words and signs, whose log-likelihoods add up to those.
+
+    The recursion takes a step per byte, so a very long word is worked on in blocks side by side. A
+    block adds its likelihood after a run-up, less that of the run-up alone. The recursion forgets
+    its start so fast that this shows only in long repetitions of one piece.
+    """
+    data, bounds = flat_bytes(words)
+    further = (np.diff(bounds) - 1) // _BLOCK_BYTES
+    continued = np.repeat(np.arange(len(words)), further)
+    starts = bounds[continued] + _BLOCK_BYTES * ranges(np.ones_like(further), further)
+    ends = np.minimum(starts + _BLOCK_BYTES, bounds[continued + 1])
+    blocks, run_ups = (excerpts(data, starts - _RUN_UP_BYTES, stop) for stop in (ends, starts))
+    parts = pa.concat_arrays([pc.binary_slice(words, 0, _BLOCK_BYTES), blocks, run_ups])
+    owners = np.concatenate([np.arange(len(words)), continued, continued])
+    signs = np.repeat([1, -1], [len(words) + len(blocks), len(run_ups)])
+    for first, last in text_cuts(parts, _SLICE_BYTES):
+        yield *flat_bytes(parts[first:last]), owners[first:last], signs[first:last]
