@@ -86,9 +86,10 @@ class Shielded:
 
     def restore(self, derived: DataFrame, /, **outputs: Column) -> DataFrame:
         """The caller's columns of ``derived``; ``outputs`` replace their namesakes or follow."""
+        added = {name: value for name, value in outputs.items() if name not in self._names}
         own = [
             outputs.get(name, F.col(f"_{place}")).alias(name)
             for place, name in enumerate(self._names)
+            if name.lower() not in added
         ]
-        added = [value.alias(name) for name, value in outputs.items() if name not in self._names]
-        return derived.select(*own, *added)
+        return derived.select(*own, *(value.alias(name) for name, value in added.items()))

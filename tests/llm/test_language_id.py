@@ -28,8 +28,9 @@ def test_held_out_texts_of_any_length_are_identified(spark, dictionaries):
     rng = random.Random(2)
     truth = [(language, words) for language in SYLLABLES for words in [15] * 20 + [300, 50_000]]
     texts = [prose(rng, words, language) for language, words in truth]
-    docs = documents(spark, [(None, text) for text in texts], "score", "verdict")
+    docs = documents(spark, [(None, text) for text in texts], "score", "Rejected", "verdict")
     identified = language_id.identify_language(docs, dictionaries).collect()
+    assert [*identified[0].asDict()][2:] == ["score", "verdict", "lang_pred", "rejected"]
     assert [row.lang_pred for row in identified] == [language for language, _ in truth]
     assert all(0 < row.score < 1 and not row.rejected for row in identified)
 
