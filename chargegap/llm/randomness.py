@@ -22,6 +22,7 @@ _STATES = len(_ALPHABET) + 1
 _CLASS_OF_STATE = np.repeat(np.arange(5), [1, *map(len, _CHARACTER_CLASSES)])
 # Share of each probability left to character classes, so that unfamiliar words don't look random.
 _BACKOFF = 0.5
+_STRETCH_STEPS = 1_024
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,11 @@ class RandomnessModel:
         """The log-likelihood ratio of a string in bits; above 0 it is more likely random."""
         listed = ",".join(f"{bits:.2f}" for bits in self.step_bits)
         table = F.split(F.lit(listed), ",").cast("array<double>")
-        return F.aggregate(_steps(value), F.lit(0.0), lambda total, step: total + table[step])
+
+        def with_stretch(so_far: Column, stretch: Column) -> Column:
+            return F.aggregate(_steps(stretch), so_far, lambda total, step: total + table[step])
+
+        return F.aggregate(_stretches(value), F.lit(0.0), with_stretch)
 
 
 def train_model(samples: DataFrame) -> RandomnessModel:
@@ -43,8 +48,12 @@ def train_model(samples: DataFrame) -> RandomnessModel:
     Rows with a null are ignored, and repeated rows count each time. A label without samples gets a
     uniform chain. Only the two tables of step counts are collected.
     """
-    steps = pick(samples, value=TEXT, is_random=BOOLEAN).dropna()
-    steps = steps.select("is_random", F.explode(_steps(F.col("value"))).alias("step"))
+    steps = (
+        pick(samples, value=TEXT, is_random=BOOLEAN)
+        .dropna()
+        .withColumn("stretch", F.explode(_stretches(F.col("value"))))
+        .withColumn("step", F.explode(_steps(F.col("stretch"))))
+    )
     counts = np.zeros((2, _STATES**2))
     for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
         counts[int(is_random), step] = count
@@ -109,11 +118,19 @@ def _keys(number: Column) -> Column:
     )
 
 
-def _steps(value: Column) -> Column:
-    """The number of each step from state to state that spells the string."""
-    states = F.transform(F.regexp_extract_all(value, F.lit("(?s)."), 0), _state)
-    before = F.slice(F.array_prepend(states, 0), 1, F.length(value))
-    return F.zip_with(before, states, lambda source, target: source * _STATES + target)
+def _stretches(value: Column) -> Column:
+    """The string after a start mark, in parts that overlap by a character and keep arrays small."""
+    overlapping = f"(?s)(?=(.{{2,{_STRETCH_STEPS + 1}}})).{{1,{_STRETCH_STEPS}}}"
+    return F.regexp_extract_all(F.concat(F.lit(" "), value), F.lit(overlapping))
+
+
+def _steps(stretch: Column) -> Column:
+    """The number of each step from state to state between neighbouring characters."""
+
+    def step(pair: Column) -> Column:
+        return _state(F.left(pair, F.lit(1))) * _STATES + _state(F.right(pair, F.lit(1)))
+
+    return F.transform(F.regexp_extract_all(stretch, F.lit("(?s)(?=(..)).")), step)
 
 
 def _state(character: Column) -> Column:
