@@ -1,4 +1,8 @@
-"""From raw documents to a training mix in five stages, each of which is stored as Parquet."""
+"""From raw documents to a training mix in five stages, each of which is stored as Parquet.
+
+Every stage takes the five columns of the documents by exact name and drops any others, so none can
+clash. Nulls are allowed in all five, and an empty table gives an empty table.
+"""
 
 from __future__ import annotations
 
@@ -25,24 +29,34 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop documents without letters and those that no language compresses clearly best.
 
     The dictionaries come from the documents' own labels, so without any label nothing stays.
+    Null and empty texts go, as do ties between two languages. Repeated rows share their fate.
     """
     docs = conform(docs, DOCUMENTS)
     return language_id.drop_rejected(docs, language_id.train_dictionaries(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of exact or near copies; blank texts are no copies."""
+    """Keep the least id of each group of exact or near copies.
+
+    Repeated rows stay once, and a null id yields to any other. Null and blank texts all stay.
+    """
     return jaccard_join.drop_near_copies(conform(docs, DOCUMENTS))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words of a benchmark item; null and empty texts stay."""
+    """Drop documents that repeat ten words of a benchmark item anywhere in their text.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     benchmark = load(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(conform(docs, DOCUMENTS), benchmark)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder for each secret and ``n_chars`` counted anew."""
+    """Keep every row, with a placeholder for each secret and ``n_chars`` counted anew.
+
+    A null text stays null, and has a null ``n_chars``.
+    """
     docs = conform(docs, DOCUMENTS)
     model = randomness.train_model(randomness.labelled_samples(docs))
     redacted = secret_scan.redact_secrets(docs, model)
@@ -50,7 +64,10 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights; adds ``epoch``."""
+    """Repeat or leave out documents until the sources have their weights; adds ``epoch``.
+
+    Null is a source like any other, null and empty texts weigh nothing, and repeated rows tie.
+    """
     return mixing.mix_sources(conform(docs, DOCUMENTS))
 
 
@@ -77,7 +94,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def main() -> None:
     """Write the mix of a data folder to a new location."""
-    parser = argparse.ArgumentParser(description=__doc__)
+    parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new location for the mix, as Parquet")
     options = parser.parse_args()
