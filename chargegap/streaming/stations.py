@@ -117,8 +117,13 @@ class SitingScores(CurrentStations):
 
 
 class BusyWatchlist(CurrentStations):
-    """Keep the list of the likely busiest stations current."""
+    """Keep the list of the likely busiest stations current.
 
+    The table ``leaders`` holds the list and a ``reserve`` of runners-up, and every other station
+    ranks below them. All stations are read only when the reserve runs out or the weights change.
+    """
+
+    reserve = 1_000
     labels = ("id", "station_name", "city", "zip")
     columns = (*labels, LEVEL2, DCFC)
 
@@ -132,7 +137,6 @@ class BusyWatchlist(CurrentStations):
         super().__init__(spark, output)
         self.top_n = top_n
         self.weights = weights
-        self._has_ranked_all = False
         schema = schemas.table(
             _RANK,
             schemas.pick(schemas.CLEAN_STATIONS, *self.labels),
@@ -142,22 +146,36 @@ class BusyWatchlist(CurrentStations):
             likely_busy_score=DOUBLE,
         )
         self.busiest = self.table("busiest", schema)
+        self.leaders = self.table("leaders", schemas.table(schema, weights=TEXT))
 
     def publish(self, changes: DataFrame, batch_id: int) -> None:
-        listed, changed = self.busiest.read(before=batch_id).drop("rank"), self._scored(changes)
-        # An unchanged station can enter the list only if a listed one falls, or if the job was
-        # restarted with other weights or another length. Only then are all stations read.
-        if self._has_ranked_all and not _any_fell(listed, changed):
-            contenders = listed.join(changed, "id", "left_anti").unionByName(changed)
-        else:
-            contenders = self._scored(self.stations.read(before=batch_id + 1))
         order = [*descending(*watchlist.BUSY_MEASURES), *ascending("id")]
-        self.busiest.replace(top(contenders, order, self.top_n), batch_id)
-        self._has_ranked_all = True
+
+        def stored_leaders(contenders: DataFrame) -> DataFrame:
+            leaders = top(contenders, order, self.top_n + self.reserve)
+            weights = F.lit(repr(self.weights))
+            return self.leaders.replace(leaders.withColumn("weights", weights), batch_id)
+
+        leaders = stored_leaders(self._certain_leaders(self._scored(changes), batch_id))
+        if batch_id and leaders.count() < self.top_n:
+            leaders = stored_leaders(self._scored(self.stations.read(before=batch_id + 1)))
+        self.busiest.replace(leaders.where(F.col("rank") <= self.top_n), batch_id)
 
     def result(self) -> DataFrame:
         return self.busiest.read()
 
+    def _certain_leaders(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """The stations that rank at least as high as the last of the earlier leaders did."""
+        if batch_id == 0:
+            return changed
+        earlier = self.leaders.read(before=batch_id).where(F.col("weights") == repr(self.weights))
+        if (last := earlier.orderBy(F.desc("rank")).first()) is None:
+            return changed.limit(0)
+        measures = F.struct(*watchlist.BUSY_MEASURES)
+        bar = F.struct(*[F.lit(last[name]).alias(name) for name in watchlist.BUSY_MEASURES])
+        high = changed.where((measures > bar) | ((measures == bar) & (F.col("id") <= last.id)))
+        return earlier.join(changed, "id", "left_anti").select(changed.columns).unionByName(high)
+
     def _scored(self, stations: DataFrame) -> DataFrame:
         return stations.select(*self.labels, *watchlist.busy_figures(self.weights))
 
@@ -226,9 +244,3 @@ def _moved_totals(table: VersionedTable, changes: DataFrame, key: str, batch_id:
         .agg(F.sum("stations").alias("stations"), *subtotal_sums())
         .where(F.col("stations") > 0)
     )
-
-
-def _any_fell(listed: DataFrame, changed: DataFrame) -> bool:
-    measures = F.struct(*watchlist.BUSY_MEASURES)
-    before = listed.select("id", measures.alias("before"))
-    return not changed.join(before, "id").where(measures < F.col("before")).isEmpty()

@@ -3,12 +3,14 @@
 import os
 import random
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chargegap import schemas
+from chargegap.functions.metrics import BusyWeights
 from chargegap.queries import streams
 from chargegap.sources.tables import load, load_geography
 from chargegap.streaming import feed, stations
@@ -74,18 +76,36 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, odd_data, tmp_path,
     assert_matches_sql(new_job().run(landing), STATED_RESULTS[job_type], odd_data)
 
 
-def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path):
-    landing, job = Landing(tmp_path / "in"), stations.RegionSummary(spark, tmp_path / "out")
-    job.stations.bucket_rows = 50
-    landing.land(*[record(n, 1, n, 1) for n in range(700)])
+@pytest.mark.parametrize(
+    ("job_type", "first_row"),
+    [
+        (stations.RegionSummary, ("Oak", 1_399, 0, 1_399, 0.0)),
+        (stations.BusyWatchlist, (1, "1", "Lot 1", "Oak", "90001", 2, 0, 2, 0.5)),
+        (stations.PortLosses, ("0", 2, 1, 2, 1, 0, 0)),
+    ],
+)
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path, job_type, first_row):
+    landing, job = Landing(tmp_path / "in"), job_type(spark, tmp_path / "out")
+    large = job.counts if job_type is stations.PortLosses else job.stations
+    large.bucket_rows = 50
+    landing.land(*[record(n, 1, n, 2) for n in range(700)])
     job.run(landing)
-    files = list((tmp_path / "out" / "stations").rglob("*.parquet"))
-    others = [file for file in files if "7" not in pq.read_table(file)["id"].to_pylist()]
+    files = list(Path(large.location).rglob("*.parquet"))
+    others = [file for file in files if "0" not in pq.read_table(file)["id"].to_pylist()]
     assert (len(files), len(others)) == (16, 15)
     for file in others:
         file.write_text("made unreadable for the test")
-    landing.land(record(900, 2, 7, 5))
-    assert_same_rows(job.run(landing), [("Oak", 704, 0, 704, 0.0)])
+    landing.land(record(900, 2, 0, 1))
+    assert min(rows_of(job_type(spark, tmp_path / "out").run(landing))) == first_row
+
+
+def test_other_weights_rank_all_stations_again(spark, tmp_path):
+    landing, output = Landing(tmp_path / "in"), tmp_path / "out"
+    for weights, busiest in ((BusyWeights(), "fast"), (BusyWeights(dcfc_weight=0.0), "slow")):
+        landing.land(record(1, 1, "fast", 1, 9), record(2, 1, "slow", 9))
+        job = stations.BusyWatchlist(spark, output, 1, weights)
+        job.reserve = 0
+        assert [row.id for row in job.run(landing).collect()] == [busiest]
 
 
 def test_monitors_keep_their_state_in_rocksdb_in_any_session(spark, tmp_path):
@@ -105,9 +125,11 @@ def test_a_station_that_moves_takes_its_ports_along(spark, tmp_path):
     assert_same_rows(job.run(landing), [("New", 3, 1, 4, 0.25), (None, 0, 0, 0, 0.0)])
 
 
-def test_a_station_seen_long_ago_replaces_one_that_loses_ports(spark, tmp_path):
+@pytest.mark.parametrize("reserve", [0, 1])
+def test_a_station_seen_long_ago_replaces_one_that_loses_ports(spark, tmp_path, reserve):
     landing = Landing(tmp_path / "in")
     job = stations.BusyWatchlist(spark, tmp_path / "out", top_n=2)
+    job.reserve = reserve
     query = job.start(landing, Pace(interval="100 milliseconds"))
 
     def listed_after(*rows):
@@ -120,6 +142,7 @@ def test_a_station_seen_long_ago_replaces_one_that_loses_ports(spark, tmp_path):
         assert listed_after(*first) == ["a", "b"]
         assert listed_after(record(4, 2, "d", 20), record(5, 2, "a", 10)) == ["d", "a"]
         assert listed_after(record(6, 3, "d", 1)) == ["a", "b"]
+        assert listed_after(record(7, 3, "a", 2)) == ["b", "c"]
     finally:
         query.stop()
 
