@@ -1,9 +1,11 @@
 """The report queries on the sample tables, against plain Python."""
 
+import base64
 import hashlib
 import math
 import zlib
 from collections import Counter
+from itertools import cycle
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,3 +87,33 @@ def test_baseline_scores_learn_from_four_fifths(spark, medium_data, texts):
         known = sum(token in counts for token in own)
         expected.append((doc_id, remainder(doc_id, 5) == 1, len(own), known, total, base))
     assert_same_rows(queries.document_likelihoods(spark, medium_data).drop("score"), expected)
+
+
+def test_the_mix_shares_its_budget_by_weight_below_the_caps(spark, medium_data, docs):
+    sizes = Counter()
+    for source, text in rows_of(docs.select(["source", "text"])):
+        sizes[source] += len(brute_force.lower_words(text))
+    weights, capped = dict(zip(sorted(sizes), cycle((3, 1, 2)))), {}
+    while True:
+        free = {source: weight for source, weight in weights.items() if source not in capped}
+        level = (1.5 * sizes.total() - sum(capped.values())) / sum(free.values())
+        if not (over := {s: 2 * sizes[s] for s in free if free[s] * level > 2 * sizes[s]}):
+            break
+        capped |= over
+
+    mix = queries.source_mix(spark, medium_data).toPandas()
+    assert len(mix) == len(docs) and (mix.taken <= 2 * mix["size"]).all()
+    for source, own in mix.groupby("source"):
+        target = capped.get(source, weights[source] * level)
+        assert {*own.source_size} == {sizes[source]} and own.target.max() == pytest.approx(target)
+        assert abs(own.taken.sum() - target) <= own["size"].max() / 2
+
+
+def test_every_page_comes_back_from_the_archives(spark, medium_data):
+    pages = rows_of(pq.read_table(f"{medium_data}/pages.parquet", columns=["page_id", "html"]))
+    expected = [
+        (n, len(html.encode()), base64.b32encode(hashlib.sha1(html.encode()).digest()).decode())
+        for n, html in pages
+    ]
+    index = queries.archived_pages(spark, medium_data)
+    assert_same_rows(index.drop("record_type", "refers_to"), expected)
