@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargegap.llm.frames import pick
+from chargegap.llm.frames import pick, uniform_draw
 from chargegap.schemas import BOOLEAN, TEXT
 
 _CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
@@ -76,8 +76,10 @@ def labelled_samples(
     sample = (
         pick(docs, doc_id=TEXT, text=TEXT)
         .where("text != ''")
-        .select(F.xxhash64("doc_id", "text"), F.left("text", F.lit(excerpt_chars)))
+        .select(uniform_draw("doc_id", "text"), F.left("text", F.lit(excerpt_chars)))
         .toDF("draw", "excerpt")
+        # Otherwise every task would send its own first rows to the one that picks the sample.
+        .where(F.col("draw") * docs.count() < 2 * max_documents)
         .orderBy("draw", "excerpt")
         .limit(max_documents)
     )
