@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,21 +79,21 @@ class FacilityClassifier(Model):
 
     def predict(self, examples: DataFrame) -> DataFrame:
         score = F.max("prior") + F.max(F.col("known") * F.col("unseen")) + F.sum("lift")
+        bagged = examples.withColumn("_bag", F.xxhash64("features"))
         answers = (
-            examples.select("features")
-            .distinct()
-            .withColumn("token", F.explode("features"))
+            bagged.select("_bag", "features")
+            .dropDuplicates(["_bag"])
+            .select("_bag", F.explode("features").alias("token"))
             .join(self.weights, "token")
-            .groupBy("features")
-            .agg(F.count("*").alias("known"), F.flatten(F.collect_list("evidence")).alias("all"))
-            .select("features", "known", F.inline("all"))
-            .groupBy("features", "kind")
+            .withColumn("known", F.count("*").over(Window.partitionBy("_bag")))
+            .select("_bag", "known", F.inline("evidence"))
+            .groupBy("_bag", "kind")
             .agg(score.alias("score"))
-            .groupBy("features")
+            .groupBy("_bag")
             .agg(_best_kind("score").alias("_answer"))
         )
         commonest = self.weights.select(F.inline("evidence")).agg(_best_kind("prior")).first()[0]
-        return examples.join(scratch.store(answers, "answers"), "features", "left").select(
+        return bagged.join(scratch.store(answers, "answers"), "_bag", "left").select(
             *examples.columns, F.coalesce("_answer", F.lit(commonest)).alias(self.prediction)
         )
 
