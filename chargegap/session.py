@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +23,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+# Per session and setting, the value that each open ``temporary_settings`` block found.
+_originals: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+
 
 def build_session(
     name: str = "chargegap", settings: Mapping[str, str] | None = None
@@ -38,15 +44,28 @@ def build_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings to the session for the length of a block.
+
+    Blocks of several threads may overlap; the last to end restores what the first one found.
+    """
+    with _lock:
+        for key, value in settings.items():
+            _originals[spark, key].append(spark.conf.get(key, None))
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            for key in settings:
+                _restore_if_last(spark, key)
+
+
+def _restore_if_last(spark: SparkSession, key: str) -> None:
+    original = _originals[spark, key].pop()
+    if _originals[spark, key]:
+        return
+    del _originals[spark, key]
+    if original is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, original)

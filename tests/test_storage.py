@@ -8,6 +8,7 @@ import pytest
 from chargegap.operators.lookups import broadcast_if_small, collect_small
 from chargegap.plans.station_register import superseded_versions
 from chargegap.schemas import LONG, table
+from chargegap.session import temporary_settings
 from chargegap.sources import filesystem, scratch
 from chargegap.sources.versioned import VersionedTable
 from tests.builders import tuples
@@ -82,6 +83,15 @@ def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
     assert list(Path(tmp_path).iterdir()) == [tmp_path / "theirs"]
 
 
+def test_overlapping_temporary_settings_end_with_the_last_block(spark):
+    first, second = (temporary_settings(spark, {"chargegap.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("chargegap.example") == "on"
+    assert spark.conf.get("chargegap.example", None) is None
+
+
 def test_size_checks_never_cut_a_table_short(spark):
     numbers = spark.range(11)
     assert broadcast_if_small(numbers, max_rows=10) is numbers
