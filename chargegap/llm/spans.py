@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
+_CHUNK_CHARS = 256
+
 
 def matches(
     text: Column, kind: str, pattern: str, accept: Callable[[Column], Column] | None = None
@@ -60,17 +62,29 @@ def as_text(spans: Column) -> Column:
 def redact(text: Column, spans: Column, placeholder: str) -> Column:
     """The text with one placeholder for each run of overlapping spans, given in order of start."""
 
-    def rewritten(reach: Column) -> Column:
+    def rewritten(prepared: Column) -> Column:
+        chunks, reach = prepared["chunks"], prepared["reach"]
+
         def piece(span: Column, place: Column) -> Column:
             covered = F.coalesce(F.get(reach, place - 1), F.lit(0))
-            gap = F.substr(text, covered + 1, span["start"] - covered)
+            gap = _excerpt(chunks, covered, span["start"])
             return F.when(span["start"] >= covered, F.concat(gap, F.lit(placeholder)))
 
         rest = F.substr(text, F.element_at(reach, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    reach = _running(spans["end"], F.greatest)
-    return F.when(F.size(spans) > 0, _bound(reach, rewritten)).otherwise(text)
+    prepared = F.struct(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0).alias("chunks"),
+        _running(spans["end"], F.greatest).alias("reach"),
+    )
+    return F.when(F.size(spans) > 0, _bound(prepared, rewritten)).otherwise(text)
+
+
+def _excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    """Part of a text held in equal chunks; ``substr`` would count from its start for every span."""
+    first, last = ((offset / _CHUNK_CHARS).cast("int") for offset in (start, end))
+    around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+    return F.substr(around, start % _CHUNK_CHARS + 1, end - start)
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
