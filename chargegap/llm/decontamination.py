@@ -1,14 +1,15 @@
 """Finding benchmark passages in documents by Wu-Manber multi-pattern search.
 
 The symbols are words, and the patterns are the benchmark items' windows. The search tables travel
-to the documents, so no text is shuffled. A benchmark too large for one set of tables is searched
-in shards, with one pass over the documents for each.
+to the documents. A benchmark too large for one set of tables is searched in shards: each further
+shard reads the documents once more and stores only its hits, which are joined back at the end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ SHARD_BYTES = 4 << 20
 
 _BLOCK_WORDS = 3
 _LANE_WORDS = 64
+_HIT_LISTS = ("hit_words", "item_ids")
 
 
 def find_contamination(
@@ -47,8 +49,7 @@ def find_contamination(
     """
     rows = Shielded(docs, "text")
     searched = _searched(rows, benchmark, window_words, shard_bytes)
-    names = ("n_words", "hit_words", "item_ids")
-    return rows.restore(searched, **{name: F.col(name) for name in names})
+    return rows.restore(searched, **{name: F.col(name) for name in ("n_words", *_HIT_LISTS)})
 
 
 def drop_contaminated(
@@ -133,21 +134,33 @@ def _searched(
         raise ValueError("a window needs at least one word")
     items = pick(benchmark, item_id=TEXT, text=TEXT).where("text != ''").distinct()
     shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
-    searched = rows.frame.withColumns(
-        {"hit_words": F.array().cast("array<int>"), "item_ids": F.array().cast("array<string>")}
-    )
-    merged = {
-        name: F.sort_array(F.array_union(name, F.col("found")[name]))
-        for name in ("hit_words", "item_ids")
-    }
-    for shard in range(shards):
-        if shard:
-            searched = scratch.store(searched, "searched")
+
+    def search(shard: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
         found = _search(rows["text"], _matchers(part, window_words))
-        searched = searched.withColumn("found", found)
-        searched = searched.withColumns({**merged, "n_words": F.col("found.n_words")}).drop("found")
-    return searched
+        digest = F.unhex(F.sha2(or_empty(rows["text"]), 256))
+        return rows.frame.withColumns({"found": found, "digest": digest}).select("*", "found.*")
+
+    if shards == 1:
+        return search(0)
+    further = _merged_hits(map(search, range(1, shards)))
+    merged = {
+        name: F.sort_array(F.array_union(name, F.coalesce(f"further_{name}", F.array())))
+        for name in _HIT_LISTS
+    }
+    return search(0).join(further, "digest", "left").withColumns(merged)
+
+
+def _merged_hits(searches: Iterable[DataFrame]) -> DataFrame:
+    """The hits of several searches, as one row for each different text that has any."""
+
+    def stored_hits(searched: DataFrame) -> DataFrame:
+        hits = searched.where(F.size("hit_words") > 0).select("digest", *_HIT_LISTS)
+        return scratch.store(hits.distinct(), "shard-hits")
+
+    hits = reduce(DataFrame.unionByName, map(stored_hits, searches))
+    lists = [F.flatten(F.collect_list(name)).alias(f"further_{name}") for name in _HIT_LISTS]
+    return scratch.store(hits.groupBy("digest").agg(*lists), "further-hits")
 
 
 def _matchers(items: pa.Table, window_words: int) -> list[WuManber]:
@@ -187,7 +200,7 @@ def _hits(texts: pa.Array, matchers: list[WuManber]) -> pa.StructArray:
         np.searchsorted(hits, words.firsts).astype(np.int32),
         (hits - words.firsts[words.text_of(hits)]).astype(np.int32),
     )
-    item_ids = pa.array(map(list, items), pa.list_(pa.string()))
+    item_ids = pa.array(map(sorted, items), pa.list_(pa.string()))
     return pa.StructArray.from_arrays(
         [np.diff(words.firsts), hit_words, item_ids], ["n_words", "hit_words", "item_ids"]
     )
