@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,8 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     In each pass every node takes the name of the lowest-hashing node within two links of it, and
     the links are renamed to match, until none is left. A star or a clique goes in one pass, a long
-    chain shrinks by a constant factor, and no component is ever gathered in one task.
+    chain shrinks by a constant factor, and no component is ever gathered in one task. Before each
+    pass, links that lie in the same Arrow batch are combined into stars, which saves passes.
     """
     renamings = [nodes.withColumn("component", F.col("node"))]
     links, remaining = _stored_simply(links)
@@ -35,9 +39,28 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _stored_simply(links: DataFrame) -> tuple[DataFrame, int]:
-    """The links without loops or repeats, stored, and their number."""
+    """Links without loops that connect the same nodes, stored, and their number."""
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return scratch.store_and_count(ordered.where("a != b").distinct(), "links")
+    return scratch.store_and_count(_as_stars(ordered.where("a != b").distinct()), "links")
+
+
+def _as_stars(links: DataFrame) -> DataFrame:
+    """A link from each node to the least one that the links of its batch lead to."""
+
+    # Nested, so that it travels with the tasks and executors need no copy of this package.
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique(np.append(batch["a"], batch["b"]), return_inverse=True)
+            ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+            is_leaf = nodes[roots] != nodes
+            yield pa.record_batch({"a": nodes[roots[is_leaf]], "b": nodes[is_leaf]})
+
+    return links.mapInArrow(combine, links.schema)
 
 
 def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:

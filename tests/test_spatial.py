@@ -12,6 +12,7 @@ from chargegap.operators.components import with_components
 from chargegap.operators.proximity import nearby_links
 from chargegap.queries import maps as map_queries
 from chargegap.schemas import DCFC, LEVEL2
+from chargegap.session import temporary_settings
 from tests.builders import cleaned, station, tuples
 from tests.comparing import assert_same_rows, rows_of
 
@@ -58,14 +59,16 @@ def points_at(spark, rows):
     )
 
 
-def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
+@pytest.mark.parametrize("batch_links", ["1", "50", "10000"])
+def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, batch_links):
     rng = random.Random(1)
     links = [(n, n + 1) for n in range(300)] + [(400, n) for n in range(400, 500)]
     links += [(rng.randrange(500, 800), rng.randrange(500, 800)) for _ in range(150)]
     graph = spark.range(800).toDF("node"), tuples(spark, "a long, b long", links)
     found = defaultdict(set)
-    for node, component in rows_of(with_components(*graph)):
-        found[component].add(node)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_links}):
+        for node, component in rows_of(with_components(*graph)):
+            found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_of(800, links)
 
 
