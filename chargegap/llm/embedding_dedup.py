@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from chargegap.llm.cap_filters import BLOCKS, CapFilters, unit_rows
 from chargegap.llm.frames import pick, store_phase
-from chargegap.llm.linking import Tiling, link_classes, shared_buckets
+from chargegap.llm.linking import Measure, Tiling, link_classes, shared_buckets
 from chargegap.operators.components import as_nodes
 from chargegap.schemas import DOUBLE, LONG, TEXT
 
@@ -76,8 +76,7 @@ def embedding_classes(vectors: DataFrame, closeness: Closeness = Closeness()) ->
     )
     buckets = shared_buckets(store_phase(members, "filters"))
     payloads = nodes.select("node", "weight", "bytes", "label", "embedding")
-    compare = partial(_close, closeness.cosine)
-    classes = link_classes(nodes, buckets, payloads, compare, closeness.tiling)
+    classes = link_classes(nodes, buckets, payloads, _angular(closeness.cosine), closeness.tiling)
     component_id = F.coalesce("class_id", "vec_id")
     return rows.join(classes, "content", "left").select(
         "vec_id",
@@ -105,12 +104,22 @@ def _filters(
                 yield part.select(["node", "space"]).take(rows).append_column("filter", filters)
 
 
-def _close(cosine: float, tile: pa.RecordBatch) -> np.ndarray:
-    """Which vectors reach the cosine. Hashes brought them together, so labels are checked again."""
+def _angular(cosine: float) -> Measure:
+    """The angle is a distance, so a core reaches to the cosine of half the linking angle."""
+    return Measure("embedding", _cosines, _mean_direction, cosine, math.sqrt((1 + cosine) / 2))
+
+
+def _mean_direction(vectors: pa.RecordBatch) -> np.ndarray:
+    values = vectors["embedding"].flatten().to_numpy()
+    return unit_rows(values.reshape(len(vectors), -1)).mean(axis=0)
+
+
+def _cosines(tile: pa.RecordBatch) -> np.ndarray:
+    """The cosines, or -1 where a hash has brought different labels or lengths together."""
     lengths = pc.list_value_length(tile["embedding"]).to_numpy()
     labels = tile["label"].dictionary_encode().indices.to_numpy()
     vectors = np.zeros((len(tile), lengths.max()))
     vectors[np.arange(lengths.max()) < lengths[:, None]] = tile["embedding"].flatten().to_numpy()
     vectors = unit_rows(vectors)
     comparable = (labels[:, None] == labels) & (lengths[:, None] == lengths)
-    return comparable & (vectors @ vectors.T >= cosine)
+    return np.where(comparable, vectors @ vectors.T, -1.0)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chargegap.llm.batches import run_starts, slices
 from chargegap.llm.chosen_paths import Branching, shingle_sets
 from chargegap.llm.frames import Shielded, document_key, keyed_texts, store_phase
-from chargegap.llm.linking import Tiling, link_classes, shared_buckets
+from chargegap.llm.linking import Measure, Tiling, link_classes, shared_buckets
 from chargegap.operators.components import as_nodes
 from chargegap.operators.ranking import top_per_group
 
@@ -95,8 +95,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = _buckets(nodes)
     sets = _candidate_sets(texts, nodes.join(buckets, "node", "left_semi"), similarity)
     leaves = _split_crowded(buckets, sets, similarity)
-    compare = partial(_similar, similarity.threshold)
-    classes = link_classes(nodes, leaves, sets, compare, similarity.tiling)
+    classes = link_classes(nodes, leaves, sets, _jaccard(similarity.threshold), similarity.tiling)
     return rows.join(classes, "content", "left").withColumns(
         {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.zeroifnull("n_links")}
     )
@@ -168,8 +167,19 @@ def _unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(tokens, np.uint64) for tokens in batch["tokens"].to_pylist()]
 
 
-def _similar(threshold: float, tile: pa.RecordBatch) -> np.ndarray:
-    """Which sets reach the threshold. Products of the incidence matrix count shared tokens."""
+def _jaccard(threshold: float) -> Measure:
+    """One minus the similarity is a distance, so a core reaches halfway to the threshold."""
+    return Measure("tokens", _similarities, _consensus, threshold, (1 + threshold) / 2)
+
+
+def _consensus(sets: pa.RecordBatch) -> bytes:
+    """The set of the tokens that are more than half as common as the commonest."""
+    tokens, holders = np.unique(np.concatenate(_unpacked(sets)), return_counts=True)
+    return tokens[2 * holders > holders.max()].tobytes()
+
+
+def _similarities(tile: pa.RecordBatch) -> np.ndarray:
+    """The Jaccard similarities. Products of the incidence matrix count shared tokens."""
     sets = _unpacked(tile)
     sizes, tokens = np.array([len(each) for each in sets]), np.concatenate(sets)
     order = np.argsort(tokens)
@@ -184,4 +194,4 @@ def _similar(threshold: float, tile: pa.RecordBatch) -> np.ndarray:
         incidence = np.zeros((len(sets), min(width, len(holders) - base)), np.float32)
         incidence[rows[cells], columns[cells] - base] = 1
         shared += incidence @ incidence.T
-    return shared / (sizes[:, None] + sizes - shared) >= threshold
+    return shared / (sizes[:, None] + sizes - shared)

@@ -5,6 +5,10 @@ and again. Instead each node settles in its largest bucket, its home, and visits
 homes of the nodes that it shares a bucket with. So each candidate pair meets exactly once. A home
 is compared in tiles of bounded size, and a tile reports only each node's number of links and a
 spanning forest.
+
+A crowded home is mostly one large group of near copies. Its core, the nodes within half the linking
+distance of its centre, all link with each other by the triangle inequality. Those links are counted
+without comparing, so only pairs with an end in the fringe take a tile.
 """
 
 from __future__ import annotations
@@ -16,16 +20,32 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargegap.llm.batches import run_starts, whole_groups
+from chargegap.llm.batches import groups, run_starts, whole_groups
 from chargegap.llm.frames import store_phase
 from chargegap.operators.components import with_components
 
-Comparison = Callable[[pa.RecordBatch], np.ndarray]
-
 _SIZE_BITS = 20
+_VISIT = ["node", "home", "resident", "weight", "bytes"]
+_ROUNDING_MARGIN = 1e-9
+
+
+@dataclass(frozen=True)
+class Measure:
+    """How nodes are compared by the ``column`` of their payloads.
+
+    ``similarities`` gives the symmetric matrix of a batch, and nodes link from ``threshold`` on.
+    Any two that reach ``core_threshold`` with a third must be sure to link. ``centre`` gives a
+    value amid a batch of similar nodes; a poor one costs time but changes no result.
+    """
+
+    column: str
+    similarities: Callable[[pa.RecordBatch], np.ndarray]
+    centre: Callable[[pa.RecordBatch], object]
+    threshold: float
+    core_threshold: float
 
 
 @dataclass(frozen=True)
@@ -44,23 +64,17 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 
 
 def link_classes(
-    nodes: DataFrame, buckets: DataFrame, payloads: DataFrame, compare: Comparison, tiling: Tiling
+    nodes: DataFrame, buckets: DataFrame, payloads: DataFrame, measure: Measure, tiling: Tiling
 ) -> DataFrame:
     """Each node's ``content`` with its ``n_links`` and ``class_id``.
 
     A ``node`` stands for the ``weight`` rows that share a content; they link with each other, and
     their least id is ``first_id``. ``buckets`` come from ``shared_buckets``. ``payloads`` gives
-    their nodes a ``weight``, a size in ``bytes`` and the columns from which ``compare`` works out
-    the symmetric matrix of links in a tile. A class has the least id that its links reach.
+    their nodes a ``weight``, a size in ``bytes`` and the columns that ``measure`` reads. A class
+    has the least id that its links reach.
     """
-    links = store_phase(
-        _tile_seats(_visits(buckets), payloads, tiling)
-        .join(payloads.drop("bytes"), "node")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "node")
-        .mapInArrow(partial(_verified, compare), "node long, root long, links long"),
-        "links",
-    )
+    visits = _visits(buckets).join(payloads.select("node", "weight", "bytes"), "node")
+    links = _links(store_phase(visits, "visits"), payloads.drop("weight", "bytes"), measure, tiling)
     forest = links.selectExpr("node AS a", "root AS b")
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = with_components(degrees.join(nodes.select("node", "first_id"), "node"), forest)
@@ -93,23 +107,106 @@ def _visits(buckets: DataFrame) -> DataFrame:
     )
 
 
-def _tile_seats(visits: DataFrame, payloads: DataFrame, tiling: Tiling) -> DataFrame:
-    """A home's nodes are hashed into blocks, and each pair of blocks is one ``tile``."""
-    visits = store_phase(visits.join(payloads.select("node", "bytes"), "node"), "visits")
-    load = F.greatest(F.count("*") / tiling.nodes, F.sum("bytes") / tiling.bytes)
-    split = visits.groupBy("home").agg(F.ceil(load).alias("blocks")).where("blocks > 2")
-    block, other = F.col("block"), F.col("other")
-    return (
-        visits.join(store_phase(split, "split-homes"), "home", "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.xxhash64("home", F.least(block, other), F.greatest(block, other)))
-        .drop("blocks")
+def _links(visits: DataFrame, payloads: DataFrame, measure: Measure, tiling: Tiling) -> DataFrame:
+    """For each ``node``, tile by tile and core by core, its ``links`` and a ``root`` it reaches."""
+    crowds = visits.groupBy("home").agg(
+        _block_count(tiling, F.lit(True)).alias("blocks"), F.min("node").alias("first_node")
+    )
+    crowds = store_phase(crowds.where("blocks > 2"), "crowded-homes")
+    crowded = store_phase(visits.join(crowds, "home"), "crowded-visits")
+    crowded = _with_home_totals(_with_core(crowded, payloads, measure), tiling)
+    unsplit = visits.join(crowds, "home", "left_anti").selectExpr("*", "0L AS block", "0L AS other")
+    tile = F.xxhash64("home", F.least("block", "other"), F.greatest("block", "other"))
+    seats = unsplit.unionByName(_fringe_seats(crowded)).withColumn("tile", tile)
+    compared = _gathered(seats.drop("bytes").join(payloads, "node"), "tile").mapInArrow(
+        partial(_verified, measure), "node long, root long, links long"
+    )
+    return store_phase(compared.unionByName(_core_links(crowded)), "links")
+
+
+def _with_core(crowded: DataFrame, payloads: DataFrame, measure: Measure) -> DataFrame:
+    """Mark the ``core`` visits. One block of a home gives the centre, and all get a copy."""
+    nodes = crowded.withColumn("block", _block_of("node", "blocks")).join(payloads, "node")
+    sample = nodes.where(F.col("block") == _block_of("first_node", "blocks"))
+    centres = _gathered(sample, "home").mapInArrow(partial(_centres, measure), nodes.schema)
+    copies = store_phase(centres, "centres").withColumns(
+        {"node": F.lit(None), "block": _each_below(F.col("blocks"))}
+    )
+    parts = nodes.unionByName(copies).withColumn("part", F.xxhash64("home", "block"))
+    schema = crowded.select(*_VISIT, F.lit(True).alias("core")).schema
+    marked = _gathered(parts, "part").mapInArrow(partial(_cored, measure), schema)
+    return store_phase(marked, "cores")
+
+
+def _with_home_totals(crowded: DataFrame, tiling: Tiling) -> DataFrame:
+    core, weight = F.col("core"), F.col("weight")
+    resident_core = core & F.col("resident")
+    totals = crowded.groupBy("home").agg(
+        _block_count(tiling, core).alias("core_blocks"),
+        _block_count(tiling, ~core).alias("fringe_blocks"),
+        F.sum(F.when(core, weight)).alias("core_weight"),
+        F.sum(F.when(resident_core, weight)).alias("resident_weight"),
+        F.min(F.when(resident_core, F.col("node"))).alias("root"),
+    )
+    return crowded.join(store_phase(totals, "home-totals"), "home")
+
+
+def _core_links(crowded: DataFrame) -> DataFrame:
+    """The links within each core. Two visitors are left to meet in the home of one of them."""
+    others = F.col("core_weight") - F.col("weight")
+    links = F.when(F.col("resident"), others).otherwise(F.col("resident_weight"))
+    return crowded.where("core").select("node", "root", links.alias("links")).where("links > 0")
+
+
+def _fringe_seats(crowded: DataFrame) -> DataFrame:
+    """Each node's ``block`` with every ``other`` that it meets; two core blocks never do."""
+    core, fringe_blocks = F.col("core"), F.col("fringe_blocks")
+    block = F.when(core, fringe_blocks + _block_of("node", "core_blocks"))
+    partners = fringe_blocks + F.when(core, 0).otherwise(F.col("core_blocks"))
+    return crowded.where(fringe_blocks > 0).select(
+        *_VISIT,
+        block.otherwise(_block_of("node", "fringe_blocks")).alias("block"),
+        _each_below(partners).alias("other"),
     )
 
 
-def _verified(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_count(tiling: Tiling, counted: Column) -> Column:
+    total_bytes = F.sum(F.when(counted, F.col("bytes")))
+    return F.ceil(F.greatest(F.count_if(counted) / tiling.nodes, total_bytes / tiling.bytes))
+
+
+def _block_of(node: str, blocks: str) -> Column:
+    return F.pmod(F.xxhash64(node), blocks)
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _gathered(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key, "node")
+
+
+def _centres(measure: Measure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per home, holding the centre of its best-linked node and that node's partners."""
+    for sample in groups(batches, "home"):
+        linked = measure.similarities(sample) >= measure.threshold
+        np.fill_diagonal(linked, True)
+        alike = sample.filter(linked[linked.sum(axis=1).argmax()])
+        centre = alike[:1].to_pylist()[0] | {measure.column: measure.centre(alike)}
+        yield pa.RecordBatch.from_pylist([centre], sample.schema)
+
+
+def _cored(measure: Measure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The visits of each part, held against its centre, which has no node and so comes first."""
+    for part in groups(batches, "part"):
+        home = part["home"].to_numpy()
+        near = measure.similarities(part)[0] >= measure.core_threshold + _ROUNDING_MARGIN
+        marked = part.select(_VISIT).append_column("core", pa.array(near & (home == home[0])))
+        yield marked.filter(part["node"].is_valid())
+
+
+def _verified(measure: Measure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile"):
         tile, home, block, other, node, weight, resident = (
             batch[name].to_numpy(zero_copy_only=False)
@@ -122,7 +219,7 @@ def _verified(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterato
             due &= block[seats, None] == other[seats]
             np.fill_diagonal(due, False)
             if due.any():
-                linked = due & compare(batch[seats])
+                linked = due & (measure.similarities(batch[seats]) >= measure.threshold)
                 links[seats] = linked @ weight[seats]
                 roots[seats] = node[seats][_first_reachable(linked)]
         found = links > 0

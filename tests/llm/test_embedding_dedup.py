@@ -53,6 +53,7 @@ def test_classes_equal_brute_force(spark, tiling):
     for _ in range(12):
         chain.append(turned(rng, chain[-1], 0.94))
     crowd = turned(rng, np.tile(loose[1], (70, 1)), 0.965)
+    crowd = [*crowd, *turned(rng, np.tile(loose[6], (60, 1)), 0.99), turned(rng, loose[6], 0.94)]
     edges = [turned(rng, loose[2], 0.9301), turned(rng, loose[3], 0.9299), 1e300 * loose[4]]
     vectors = [vector.tolist() for vector in [*loose, *chain, *crowd, *edges, *[loose[5]] * 30]]
     rows = [(int(n), v, 1) for n, v in zip(rng.permutation(len(vectors)), vectors)]
