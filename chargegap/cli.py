@@ -19,6 +19,7 @@ from chargegap.plans import (
     feed_ingest,
     intake,
     publishing,
+    releases,
     reports,
     station_register,
     training,
@@ -48,6 +49,8 @@ JOBS = {
     "archive-snapshots": archive.archive_snapshots,
     "backfill-regions": archive.backfill_region_summaries,
     "sketch-stations": archive.store_station_sketches,
+    "release-snapshot": releases.release_snapshot,
+    "release-verdicts": releases.read_verdicts,
     "merge-snapshots": station_register.merge_snapshots,
     "superseded-versions": station_register.superseded_versions,
     "refresh-demand": demand_refresh.refresh_demand,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegap.operators import history, trends
-from chargegap.plans import archive, station_register
+from chargegap.plans import archive, releases, station_register
 from chargegap.queries import sql_text as sql
 from chargegap.queries.counties import (
     IS_KNOWN_COUNTY,
@@ -54,6 +54,12 @@ def snapshot_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.backfill_region_summaries(spark, source, scratch.new_folder(spark, "backfill"))
 
 
+def snapshot_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the newest sound snapshot for the dashboards, and return every snapshot's verdict."""
+    sources = [input_location(data_dir, name) for name in ("station_history", "feed_snapshots")]
+    return releases.release_snapshot(spark, *sources, scratch.new_folder(spark, "releases"))
+
+
 def approx_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's different stations per snapshot and overall, from stored sketches."""
     table = scratch.new_folder(spark, "station-sketches")
@@ -143,6 +149,30 @@ SNAPSHOT_BACKFILL_JOB_SQL = f"""
     SELECT snapshot_id, region, {sql.PORT_SUMS}, {sql.ROUNDED_SHARE} AS dcfc_share
     FROM ({SNAPSHOT_STATIONS_SQL}) GROUP BY snapshot_id, region"""
 
+SNAPSHOT_RELEASE_JOB_SQL = sql.using(
+    """WITH RECURSIVE judged(place, baseline_snapshot_id, status, last_released) AS (
+            SELECT 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, NULL::BIGINT
+            UNION ALL
+            SELECT own.place, judged.last_released,
+                   CASE WHEN own.stations = 0 THEN 'empty'
+                        WHEN 10 * own.stations < 9 * own.records THEN 'records_dropped'
+                        WHEN 10 * own.stations < 9 * base.stations
+                          OR 10 * own.ports_total < 9 * base.ports_total THEN 'shrunk'
+                        ELSE 'released' END AS verdict,
+                   if(verdict = 'released', own.snapshot_id, judged.last_released)
+            FROM judged JOIN figures own ON own.place = judged.place + 1
+            LEFT JOIN figures base ON base.snapshot_id = judged.last_released)
+        SELECT snapshot_id, records, stations, ports_total, baseline_snapshot_id, status,
+               snapshot_id IS NOT DISTINCT FROM max(last_released) OVER () AS is_live
+        FROM figures JOIN judged USING (place)""",
+    delivered="""SELECT snapshot_id, count(DISTINCT record_id) AS records
+        FROM feed_snapshots FULL JOIN station_history USING (snapshot_id) GROUP BY snapshot_id""",
+    figures=f"""SELECT snapshot_id, records, count(id) AS stations, {sql.PORT_SUMS},
+               row_number() OVER (ORDER BY snapshot_id) AS place
+        FROM delivered LEFT JOIN ({SNAPSHOT_STATIONS_SQL}) USING (snapshot_id)
+        GROUP BY snapshot_id, records""",
+)
+
 STATION_VERSIONS_SQL = sql.using(
     f"""SELECT id, (row_number() OVER (PARTITION BY id ORDER BY min(place)))::INT AS version_no,
                min(snapshot_id) AS from_snapshot_id,

@@ -65,6 +65,15 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def commit_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file that readers find whole or not at all."""
+    draft = f"{location}.draft"
+    write_text(spark, draft, text)
+    system, path = _resolve(spark, location)
+    if not system.rename(_resolve(spark, draft)[1], path):
+        raise OSError(f"could not commit {location}")
+
+
 class OwnFolders:
     """Remembers the folders that this run creates, and can remove those and no others."""
 
