@@ -22,6 +22,9 @@ WEIGHTS = table(token=TEXT, evidence=T.ArrayType(_EVIDENCE))
 _FIELDS = ("station_name", "ev_network", LEVEL2, DCFC)
 # Most tokens never occur with a given type, so the usual smoothing of 1 would drown rare types.
 _SMOOTHING = 0.05
+# Entries of evidence that one task sums, and that go to every executor; no answer depends on them.
+_EVIDENCE_PER_TASK = 2_000_000
+_BROADCAST_EVIDENCE = 200_000
 
 
 def labelled_stations(stations: DataFrame) -> DataFrame:
@@ -80,13 +83,9 @@ class FacilityClassifier(Model):
     def predict(self, examples: DataFrame) -> DataFrame:
         score = F.max("prior") + F.max(F.col("known") * F.col("unseen")) + F.sum("lift")
         bagged = examples.withColumn("_bag", F.xxhash64("features"))
+        bags = scratch.store(bagged.select("_bag", "features").dropDuplicates(["_bag"]), "bags")
         answers = (
-            bagged.select("_bag", "features")
-            .dropDuplicates(["_bag"])
-            .select("_bag", F.explode("features").alias("token"))
-            .join(self.weights, "token")
-            .withColumn("known", F.count("*").over(Window.partitionBy("_bag")))
-            .select("_bag", "known", F.inline("evidence"))
+            self._evidence_for(bags)
             .groupBy("_bag", "kind")
             .agg(score.alias("score"))
             .groupBy("_bag")
@@ -97,6 +96,30 @@ class FacilityClassifier(Model):
             *examples.columns, F.coalesce("_answer", F.lit(commonest)).alias(self.prediction)
         )
 
+    def _evidence_for(self, bags: DataFrame) -> DataFrame:
+        """A row per bag, token and type, with the number of the bag's tokens that are ``known``.
+
+        These rows far outnumber the bags, so their count sets the number of tasks. Common tokens
+        get their evidence last and by broadcast, so that its copies are never shuffled or sorted.
+        """
+        tokens = bags.select("_bag", F.explode("features").alias("token"))
+        used = scratch.store(tokens.groupBy("token").count().join(self.weights, "token"), "tokens")
+        entries = used.agg(F.sum(F.col("count") * F.size("evidence"))).first()[0] or 0
+        cores = bags.sparkSession.sparkContext.defaultParallelism
+
+        is_common = F.col("count") > entries / _BROADCAST_EVIDENCE
+        common = used.where(is_common).select("token", F.col("evidence").alias("common_evidence"))
+        common_tokens = F.broadcast(common.select("token"))
+        return (
+            tokens.join(common_tokens, "token", "left_anti")
+            .join(used.where(~is_common).drop("count"), "token")
+            .unionByName(tokens.join(common_tokens, "token", "left_semi"), allowMissingColumns=True)
+            .repartition(max(cores, entries // _EVIDENCE_PER_TASK + 1), "_bag")
+            .withColumn("known", F.count("*").over(Window.partitionBy("_bag")))
+            .join(F.broadcast(common), "token", "left")
+            .select("_bag", "known", F.inline(F.coalesce("evidence", "common_evidence")))
+        )
+
 
 def _fixed_log(value: Column) -> Column:
     """A logarithm in millionths, so that sums don't depend on their order."""

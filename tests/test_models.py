@@ -1,5 +1,8 @@
 """The models: held-out quality, no leaks from held-out labels, and reuse after saving."""
 
+import math
+import random
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -9,9 +12,10 @@ from chargegap import schemas
 from chargegap.models import county_locator, dcfc_propensity, facility_type
 from chargegap.plans import training
 from chargegap.queries.stations import STATIONS_CLEAN_SQL, stations_clean
+from chargegap.sources import scratch
 from chargegap.sources.tables import load_geography
-from tests.builders import station, write_parquet
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.builders import station, tuples, write_parquet
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -71,6 +75,53 @@ def test_hundreds_of_facility_types_are_all_learned(spark, tmp_path):
     assert training.read_report(spark, str(tmp_path / "model"))["accuracy"] == 1
 
 
+def facility_classifier(spark, examples, folder):
+    labelled = tuples(spark, "known_type string, features array<string>", examples)
+    facility_type.FacilityClassifier.train(labelled, str(folder / "model"))
+    return facility_type.FacilityClassifier.load(spark, str(folder / "model"))
+
+
+def test_few_stations_with_much_evidence_are_scored_in_many_tasks(spark, tmp_path, monkeypatch):
+    types, stations = 1_000, 6_000
+    model = facility_classifier(spark, [(f"T{n}", ["the", "lot"]) for n in range(types)], tmp_path)
+    store, answers_per_task = scratch.store, []
+
+    def counting_store(frame, label):
+        stored = store(frame, label)
+        if label == "answers":
+            files = stored.groupBy("_metadata.file_name").count()
+            answers_per_task.extend(count for _, count in rows_of(files))
+        return stored
+
+    monkeypatch.setattr(scratch, "store", counting_store)
+    model.predict(spark.range(stations).selectExpr("array('the', 'lot', string(id)) AS features"))
+    assert sum(answers_per_task) == stations
+    assert max(answers_per_task) * 2 * types < 2_500_000
+
+
+@pytest.mark.parametrize("broadcast_evidence", [1, 100, 1_000_000])
+def test_the_likeliest_type_wins_whichever_tokens_are_broadcast(
+    spark, tmp_path, monkeypatch, broadcast_evidence
+):
+    rng = random.Random(3)
+    bags = [["lot", rng.choice("abc"), f"w{rng.randrange(90)}"][n % 3 :] for n in range(300)]
+    examples = [(rng.choice("AABCD"), bag) for bag in bags[:150]]
+    seen = Counter((kind, token) for kind, bag in examples for token in bag)
+    priors, vocabulary = Counter(kind for kind, _ in examples), {token for _, token in seen}
+
+    def likeliest(bag):
+        known, odds = vocabulary.intersection(bag), {}
+        for kind in sorted({kind for kind, token in seen if token in known} or priors):
+            mass = sum(seen[kind, token] + 0.05 for token in vocabulary)
+            odds[kind] = priors[kind] * math.prod((seen[kind, t] + 0.05) / mass for t in known)
+        return max(odds, key=odds.get)
+
+    monkeypatch.setattr(facility_type, "_BROADCAST_EVIDENCE", broadcast_evidence)
+    stations = tuples(spark, "id long, features array<string>", enumerate(bags))
+    typed = facility_classifier(spark, examples, tmp_path).predict(stations)
+    assert_same_rows(typed.drop("features"), list(enumerate(map(likeliest, bags))))
+
+
 def test_fast_sites_are_ranked_first_with_fair_odds(spark, medium_data, unseen_stations, tmp_path):
     model = str(tmp_path / "model")
     raw = f"{medium_data}/raw_stations.parquet"
