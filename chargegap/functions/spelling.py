@@ -12,6 +12,7 @@ _BASE_LETTERS = {
     for letter in map(chr, range(0xE0, 0x180))
     if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]) != letter
 }
+_QUARTERS = 4
 
 
 def unaccented_lower(name: Column) -> Column:
@@ -54,13 +55,17 @@ def slip_patterns(word: Column, place: Column) -> Column:
 
 
 def outer_parts(word: Column) -> Column:
-    """Four hashes of the word's ends; words at most one slip apart have one of them in common.
+    """Eight hashes of the word's ends; words at most one slip apart have one of them in common.
 
-    A slip leaves the first or the last half untouched. The halves are cut both for the word's
-    own length and for one letter less.
+    Each leaves out one quarter of the word. The quarters overlap by a letter, so a slip lies within
+    one of them. They are cut both for the word's own length and for one letter less.
     """
-    parts = []
-    for length in (F.length(word), F.length(word) - 1):
-        half = ((length - 1) / 2).cast("int")
-        parts += [F.xxhash64(length, F.left(word, half)), F.xxhash64(F.right(word, half), length)]
-    return F.array(*parts)
+
+    def parts(last: Column) -> Column:
+        def without(quarter: Column) -> Column:
+            start, end = ((last * cut / _QUARTERS).cast("int") for cut in (quarter, quarter + 1))
+            return F.xxhash64(last, quarter, F.left(word, start), F.right(word, last - end))
+
+        return F.transform(F.lit(list(range(_QUARTERS))), without)
+
+    return F.flatten(F.transform(F.array(F.length(word) - 1, F.length(word) - 2), parts))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargegap.functions import spelling
@@ -20,6 +20,9 @@ from chargegap.sources import scratch
 
 _LISTING_COLUMNS = ("station_name", "latitude", "longitude", LEVEL2, DCFC)
 _RADII_PER_CELL = 8
+_RADII_PER_CELL_IN_CROWDS = 2
+# Visits to map cells that one task screens; a cell with more is shared out by name.
+_VISITS_PER_TASK = 250_000
 
 
 def match_entities(
@@ -74,27 +77,72 @@ def _comparable(listings: DataFrame) -> DataFrame:
         F.xxhash64(spelling.designators(name)).alias("marks"),
         F.struct(-station_ports(), F.col("id").isNull(), "listing_id").alias("precedence"),
     )
-    return scratch.checkpoint(described).where(F.col("letters") != "")
+    return scratch.store(described, "comparable").where(F.col("letters") != "")
 
 
 def _suspects(listings: DataFrame, radius_km: float, box: BoundingBox) -> DataFrame:
-    """The listings that have a neighbour with half the same name; all others match nothing.
+    """The listings that share three quarters of a name with a neighbour; no others can match.
 
-    This takes four keys per listing where the full comparison takes three per letter. A listing
-    visits every cell within just over half the radius, so two in reach meet midway.
+    This takes eight keys per listing where the full comparison takes three per letter. Half a name
+    would not do: in a dense town most "... Apartments" have a neighbour that ends alike.
     """
-    poleward = math.radians(max(abs(box.south), abs(box.north)))
-    radius = 1.02 * radius_km / KM_PER_DEGREE / math.cos(poleward)
-    visits = listings
-    for axis, coordinate in zip(CELL, (F.col("latitude"), F.col("longitude"))):
-        low, high = (F.floor((coordinate / radius + by) / _RADII_PER_CELL) for by in (-0.5, 0.5))
-        visits = visits.withColumn(axis, F.explode(F.sequence(low, high)))
-    visits = visits.withColumn("part", F.explode(spelling.outer_parts(F.col("letters")))).select(
-        "node", F.xxhash64("part", "marks", *CELL).alias("meeting")
+    visits = _visits(listings, radius_km, box)
+    cells = visits.groupBy("cell").count().where(F.col("count") > _VISITS_PER_TASK)
+    crowded = F.broadcast(scratch.store(cells, "crowded-cells"))
+    met = _met_cell_by_cell(visits.join(crowded, "cell", "left_anti")).union(
+        _met_in_crowds(visits.join(crowded, "cell", "left_semi"))
     )
-    meetings = scratch.store(visits.groupBy("meeting").count().where("count > 1"), "meetings")
-    met = visits.join(meetings, "meeting", "left_semi").select("node").distinct()
-    return scratch.checkpoint(listings.join(met, "node", "left_semi"))
+    suspects = scratch.store(met.distinct(), "suspects")
+    return scratch.checkpoint(listings.join(suspects, "node", "left_semi"))
+
+
+def _visits(listings: DataFrame, radius_km: float, box: BoundingBox) -> DataFrame:
+    """Each listing in every ``cell`` within just over half the radius; two in reach meet midway.
+
+    ``y`` and ``x`` are scaled so that two in reach differ by at most 1 in each.
+    """
+    narrowing = math.cos(math.radians(max(abs(box.south), abs(box.north))))
+    radius = 1.02 * radius_km / KM_PER_DEGREE
+    scaled = {"y": F.col("latitude") / radius, "x": F.col("longitude") * narrowing / radius}
+    visits = _in_cells(listings.withColumns(scaled), _RADII_PER_CELL)
+    return visits.select("node", "letters", "marks", *scaled, F.xxhash64(*CELL).alias("cell"))
+
+
+def _in_cells(points: DataFrame, radii_per_cell: int) -> DataFrame:
+    for axis, coordinate in zip(CELL, (F.col("y"), F.col("x"))):
+        low, high = (F.floor((coordinate + by) / radii_per_cell) for by in (-0.5, 0.5))
+        points = points.withColumn(axis, F.explode(F.sequence(low, high)))
+    return points
+
+
+def _met_cell_by_cell(visits: DataFrame) -> DataFrame:
+    """The nodes that may have another of a meeting in reach; the keys are never shuffled.
+
+    Northwards and southwards, either the next one is in reach or the one after it still could be.
+    """
+    northwards = Window.partitionBy("meeting", "cell").orderBy("y")
+
+    def is_near(axis: str, steps: int) -> Column:
+        return F.abs(F.lead(axis, steps).over(northwards) - F.col(axis)) <= 1
+
+    north, south = ((is_near("y", by) & is_near("x", by)) | is_near("y", 2 * by) for by in (1, -1))
+    cores = visits.sparkSession.sparkContext.defaultParallelism
+    dealt = visits.repartition(max(cores, visits.count() // _VISITS_PER_TASK + 1), "cell")
+    return _meetings(dealt).withColumn("met", north | south).where("met").select("node")
+
+
+def _met_in_crowds(visits: DataFrame) -> DataFrame:
+    """The nodes that share a meeting on a finer grid; no task gathers a cell or a meeting."""
+    finer = _in_cells(visits, _RADII_PER_CELL_IN_CROWDS)
+    meetings = _meetings(finer.withColumn("cell", F.xxhash64("cell", *CELL)))
+    shared = scratch.store(meetings.groupBy("meeting").count().where("count > 1"), "meetings")
+    return meetings.join(shared, "meeting", "left_semi").select("node")
+
+
+def _meetings(visits: DataFrame) -> DataFrame:
+    """Each visit once per ``meeting``: a key that similar names in one cell have in common."""
+    parts = visits.withColumn("part", F.explode(spelling.outer_parts(F.col("letters"))))
+    return parts.withColumn("meeting", F.xxhash64("part", "marks", "cell"))
 
 
 def _memberships(suspects: DataFrame, links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from chargegap.operators import entities, gap_cells, hubs, maps, nearest
 from chargegap.operators.components import with_components
+from chargegap.operators.name_blocks import with_name_blocks
 from chargegap.operators.proximity import nearby_links
 from chargegap.queries import maps as map_queries
 from chargegap.schemas import DCFC, LEVEL2
@@ -279,3 +281,46 @@ def test_entities_are_the_chains_that_comparing_all_listings_finds(spark):
     for listing in entities.match_entities(cleaned(spark, rows)).collect():
         found[listing.entity_id].add(int(listing.id))
     assert set(map(frozenset, found.values())) == groups_of(len(rows), links)
+
+
+@pytest.mark.parametrize("visits_per_task", [None, 20])
+def test_neighbours_that_share_only_a_common_word_are_not_compared_by_letter(
+    spark, monkeypatch, visits_per_task
+):
+    rng = random.Random(8)
+    # Made-up names; the first 19 are listed again 90 metres away, each with another letter lost.
+    names = ["".join(rng.choices(string.ascii_lowercase, k=9)) + "apartments" for _ in range(300)]
+    places = scatter(rng, 300, 35, -120, 1_500)
+    names += [names[n][:n] + names[n][n + 1 :] for n in range(19)]
+    places += [(north + 90 * METRE, east) for north, east in places[:19]]
+    rows = [
+        station(n, station_name=name, latitude=north, longitude=east)
+        for n, (name, (north, east)) in enumerate(zip(names, places))
+    ]
+    compared = []
+
+    def counting_blocks(listings, *columns):
+        compared.append(listings.count())
+        return with_name_blocks(listings, *columns)
+
+    monkeypatch.setattr(entities, "with_name_blocks", counting_blocks)
+    if visits_per_task:
+        monkeypatch.setattr(entities, "_VISITS_PER_TASK", visits_per_task)
+    found = defaultdict(set)
+    for listing in entities.match_entities(cleaned(spark, rows)).collect():
+        found[listing.entity_id].add(int(listing.id))
+    links = [(n, 300 + n) for n in range(19)]
+    assert set(map(frozenset, found.values())) == groups_of(len(rows), links)
+    assert compared == [2 * len(links)]
+
+
+def test_distant_namesakes_between_two_listings_do_not_keep_them_apart(spark):
+    def listing(id, lot, north, east):
+        latitude, longitude = 35 + lot / 7 + north * METRE, -120 + lot / 7 + east * METRE
+        return station(f"{id}{lot}", station_name="Depot", latitude=latitude, longitude=longitude)
+
+    layout = {"a": (0, 0, "a"), "b": (30, 250, "b"), "c": (60, -250, "c"), "d": (90, 0, "a")}
+    rows = [listing(id, lot, *place) for id, (*place, _) in layout.items() for lot in range(20)]
+    expected = [(f"{id}{lot}", f"{layout[id][2]}{lot}") for id in layout for lot in range(20)]
+    matched = entities.match_entities(cleaned(spark, rows))
+    assert_same_rows(matched.select("id", "entity_id"), expected)
