Shuffle the station history once in snapshot_changes

Symptom: snapshot_changes shuffled 296 MB to compare 29 MB of station history.
Evidence: Full rows moved twice: 114 MB by snapshot and id to drop repeats, then, after a scratch table, 182 MB by id to compare neighbours.
Fix: One shuffle by id serves both steps. A scan of the keys supplies the snapshots and finds hot ids and replayed snapshots, which are still cut down before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 430 s, shuffle 3.06 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.39 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2084 -> 1283 s, shuffle 18.43 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.37 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 602 -> 371 s, shuffle 3.03 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.39 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,7 +1,7 @@
 """Stations over time: latest records, versions, changes and follow-ups.
 
-Records are first reduced to one per station and snapshot, in a step that drops surplus rows
-before its shuffle. A window over one station therefore holds at most a row per snapshot,
+Records are first reduced to one per station and snapshot, and masses of surplus rows are dropped
+before any shuffle. A window over one station therefore holds at most a row per snapshot,
 however often the feed repeated that station.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chargegap.functions.metrics import BusyWeights
 from chargegap.functions.text import network_key
 from chargegap.operators.cleaning import clean_stations
-from chargegap.operators.lookups import broadcast_if_small
+from chargegap.operators.lookups import SMALL_TABLE_ROWS, broadcast_if_small
 from chargegap.operators.periods import succession
 from chargegap.operators.ranking import latest_per_key
 from chargegap.operators.shortlists import is_upgrade_candidate
@@ -28,6 +28,11 @@ TRACKED_COLUMNS = ("station_name", "ev_network", "zip", LEVEL2, DCFC)
 
 _COMPARED_COLUMNS = tuple(name for name in STATION_COLUMNS if name != "id")
 
+# Repeats are worth a shuffle of their own if one id's would add this much to an average task,
+# or if a whole snapshot has this many records per station.
+_CROWDED_SHARE_OF_TASK = 0.25
+_REPLAYED_RECORDS_PER_STATION = 1.5
+
 
 def clean_records(history: DataFrame) -> DataFrame:
     """The mappable records of the history, cleaned, with their record and snapshot ids."""
@@ -61,9 +66,13 @@ def port_counts(records: DataFrame, weights: BusyWeights = BusyWeights()) -> Dat
     return figures.withColumnRenamed("total_ports", "ports_total")
 
 
-def snapshot_stations(records: DataFrame) -> DataFrame:
-    """The newest record of each station within each snapshot."""
-    latest = latest_per_key(identified(records), ["snapshot_id", "id"], ["record_id"])
+def snapshot_stations(records: DataFrame, by_station: bool = False) -> DataFrame:
+    """The newest record of each station within each snapshot.
+
+    With ``by_station`` tasks sort by id first, which spares a window over each station its sort.
+    """
+    keys = ["id", "snapshot_id"] if by_station else ["snapshot_id", "id"]
+    latest = latest_per_key(identified(records), keys, ["record_id"])
     return latest.select(*RECENCY, *[name for name in records.columns if name not in RECENCY])
 
 
@@ -94,7 +103,7 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     before, level2, dcfc = F.col("before"), F.col(LEVEL2), F.col(DCFC)
     differing = [F.when(~before[name].eqNullSafe(F.col(name)), name) for name in _COMPARED_COLUMNS]
     compared = (
-        _listings_in_succession(records, _COMPARED_COLUMNS)
+        _listings_in_succession(records, _COMPARED_COLUMNS, shuffle_once=True)
         .withColumns(
             {
                 "before": F.lag(F.struct(*_COMPARED_COLUMNS)).over(station),
@@ -222,11 +231,59 @@ def merge_into_register(
     )
 
 
-def _listings_in_succession(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``snapshot_stations`` with the snapshots that come before and after each row's own."""
+def _listings_in_succession(
+    records: DataFrame, columns: Sequence[str], shuffle_once: bool = False
+) -> DataFrame:
+    """``snapshot_stations`` with the snapshots that come before and after each row's own.
+
+    Stored listings are shuffled again by a window over each station. For wide rows it is cheaper
+    to ``shuffle_once``, by station, and learn the snapshots from an extra scan of the keys.
+    """
     needed = records.select(*RECENCY, "id", *columns)
-    listings = scratch.store(snapshot_stations(needed), "listings")
-    return listings.join(broadcast_if_small(succession(listings, "snapshot_id")), "snapshot_id")
+    if shuffle_once:
+        listed = identified(needed)
+        snapshots = scratch.store(_repeats_per_snapshot(listed), "snapshots")
+        listings = snapshot_stations(_gathered_by_station(listed, snapshots), by_station=True)
+    else:
+        snapshots = listings = scratch.store(snapshot_stations(needed), "listings")
+    return listings.join(broadcast_if_small(succession(snapshots, "snapshot_id")), "snapshot_id")
+
+
+def _repeats_per_snapshot(records: DataFrame) -> DataFrame:
+    """Each snapshot, with estimates of whether it ``is_replayed`` and of its ``crowded_ids``."""
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_crowds = min(int(partitions / _CROWDED_SHARE_OF_TASK), SMALL_TABLE_ROWS)
+    crowd_size = F.col("records") / most_crowds
+    # A sketch that follows six times as many ids as there can be crowds misses none of them.
+    counted = records.groupBy("snapshot_id").agg(
+        F.count("*").alias("records"),
+        F.approx_count_distinct("id").alias("stations"),
+        F.expr(f"approx_top_k(id, {most_crowds}, {6 * most_crowds})").alias("frequent"),
+    )
+    crowds = F.filter("frequent", lambda found: found["count"] - 1 > crowd_size)
+    return counted.select(
+        "snapshot_id",
+        (F.col("records") > _REPLAYED_RECORDS_PER_STATION * F.col("stations")).alias("is_replayed"),
+        crowds["item"].alias("crowded_ids"),
+    )
+
+
+def _gathered_by_station(records: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The records partitioned by id, with the masses that ``repeats`` names cut down first.
+
+    Only surplus records are dropped here, so no listing depends on which masses are found.
+    """
+
+    def among(name: str, values: DataFrame) -> Column:
+        return F.col(name).isin([value for (value,) in values.dropna().take(SMALL_TABLE_ROWS)])
+
+    replayed = repeats.where("is_replayed").select("snapshot_id")
+    crowded = repeats.where("NOT is_replayed").select(F.explode("crowded_ids")).distinct()
+    in_mass = among("snapshot_id", replayed) | among("id", crowded)
+    thinned = snapshot_stations(records.where(in_mass))
+    # Side by side, the records of a station compress to little more than one.
+    others = records.where(~in_mass).sortWithinPartitions("id")
+    return others.unionByName(thinned).repartition("id")
 
 
 def _station_timeline() -> WindowSpec:
