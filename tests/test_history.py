@@ -124,3 +124,32 @@ def test_changes_of_odd_records(spark, copies):
 @pytest.mark.parametrize("rows", [[], [record(1, 1), record(2, 2, None)]])
 def test_no_changes_without_two_snapshots_that_list_stations(spark, rows):
     assert history.snapshot_changes(records_of(spark, rows)).collect() == []
+
+
+def test_a_task_sends_on_only_its_newest_record_of_each_station(spark):
+    newest = history.one_row_per_station(numbered_records(spark, LISTINGS))
+    assert shuffled_rows(newest) == TASKS * STATIONS
+    kept = [(number,) for number in range(LISTINGS - STATIONS, LISTINGS)]
+    assert_same_rows(newest.select("record_id"), kept)
+
+
+def test_newest_of_odd_records(spark):
+    rows = [
+        record(9, 1, "late", 1),
+        record(2, 2, "late", 2),
+        record(2, 2, "late", 2),
+        record(3, 3, "late", 3, latitude=None),
+        record(4, 1, "tied", 5),
+        record(4, 1, "tied", 4),
+        record(5, 1, "undated", 6),
+        record(6, None, "undated", 7),
+        record(None, None, "unnumbered", 8),
+        *[record(7, 1, None, 9)] * 3,
+        *[record(None, None, "N/A", 10)] * 2,
+    ]
+    newest = history.one_row_per_station(records_of(spark, rows))
+    assert newest.columns == schemas.CLEAN_RECORDS.names
+    named = [("late", 2), ("tied", 4), ("undated", 6), ("unnumbered", 8)]
+    assert_same_rows(newest.select("id", LEVEL2), named + [(None, 9)] * 3 + [(None, 10)] * 2)
+    assert_same_rows(history.one_row_per_station(newest), newest)
+    assert history.one_row_per_station(records_of(spark, [])).collect() == []
